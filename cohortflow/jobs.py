@@ -8,6 +8,8 @@ classes, notes of the same admission).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ from cohortflow.operators.temporal import asof_join, has_prior, prior_pairs, ran
 from cohortflow.plans import cohort, reports
 from cohortflow.plans.clinical import (
     DEFAULT_CARE_UNIT, EVENT_SCORES, HORIZON_DAYS, LABS, RACE_TO_ETHNICITY, VITALS)
+from cohortflow.session import scratch_path
 from cohortflow.sources.tables import Tables
+from cohortflow.streaming import queries as streams
 
 LABEL = "readmitted_next"
 DEFAULT_SEED = 20240101
@@ -320,3 +324,43 @@ def balanced_classes(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -
 def balanced_class_counts(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
     narrow = feature_table(spark, root).select("stay_id", "note_id", LABEL)
     return count_by(balance_classes(narrow, LABEL, seed), [LABEL])
+
+
+# --------------------------------------------------------------------------
+# Streams: each run gets its own folder under the shared checkpoint folder,
+# processes every row available now, and returns the result it maintained.
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_path(spark, "streams", f"{name}-{uuid.uuid4().hex}")
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def notes_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _stream_paths(spark, "notes_dedup")
+    streams.start_notes_dedup(spark, root, out, ck).awaitTermination()
+    return streams.read_notes_dedup(spark, out)
+
+
+def vitals_stream_summary(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _stream_paths(spark, "vitals_summary")
+    streams.start_vitals_summary(spark, root, out, ck).awaitTermination()
+    return streams.read_vitals_summary(spark, out)
+
+
+def vitals_stream_last_observed(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _stream_paths(spark, "vitals_last_observed")
+    streams.start_vitals_last_observed(spark, root, out, ck).awaitTermination()
+    return streams.read_vitals_last_observed(spark, out)
+
+
+def labelled_stays_stream(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _stream_paths(spark, "labelled_stays")
+    streams.start_labelled_stays(spark, root, out, ck).awaitTermination()
+    return streams.read_labelled_stays(spark, out)
+
+
+def cohort_features_stream(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _stream_paths(spark, "cohort_features")
+    streams.start_cohort_features(spark, root, out, ck).awaitTermination()
+    return streams.read_cohort_features(spark, out)

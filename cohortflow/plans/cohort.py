@@ -110,7 +110,7 @@ def stay_blocks(t: Tables) -> DataFrame:
     return (vitals.join(labs, "stay_id").join(scores, "stay_id").join(body, "stay_id"))
 
 
-def _note_rows(t: Tables, source: str, horizon_days: int, day_mode: str) -> DataFrame:
+def note_rows(t: Tables, source: str, horizon_days: int, day_mode: str) -> DataFrame:
     """Discharge-note rows projected to the feature-table columns, grouped to
     distinct rows with ``copies`` = how many source rows each stands for.
 
@@ -133,7 +133,7 @@ def _note_rows(t: Tables, source: str, horizon_days: int, day_mode: str) -> Data
                  .groupBy(*_NOTE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
 
 
-def _stay_frame(t: Tables, horizon_days: int, day_mode: str) -> DataFrame:
+def stay_frame(t: Tables, horizon_days: int, day_mode: str) -> DataFrame:
     """Labelled stays with patient, per-stay blocks and admission values, plus
     the two exclusion flags. One row per stay that has every block."""
     stays = labelled_stays(t("admissions", ["hadm_id", "admission_type"]),
@@ -157,7 +157,7 @@ def _stay_frame(t: Tables, horizon_days: int, day_mode: str) -> DataFrame:
                         .join(charlson, "hadm_id"))
 
 
-def _attach_notes(stay_frame: DataFrame, notes: DataFrame) -> DataFrame:
+def pair_with_notes(stay_frame: DataFrame, notes: DataFrame) -> DataFrame:
     """Pair stays with the note rows of their admission and patient.
 
     Joined on the admission only, with the patient compared afterwards, so the
@@ -183,10 +183,10 @@ def cohort_features(t: Tables, label=None, notes: str = "same_admission",
     notes are deduplicated on the output columns before the join, so no
     wide ``DISTINCT`` over the note text is needed afterwards.
     """
-    stays = _stay_frame(t, horizon_days, day_mode)
+    stays = stay_frame(t, horizon_days, day_mode)
     kept = with_label(stays.where(F.col("_alive") & F.col("_uncensored")),
                       "readmitted_next", label)
-    return _attach_notes(kept, _note_rows(t, notes, horizon_days, day_mode)).select(
+    return pair_with_notes(kept, note_rows(t, notes, horizon_days, day_mode)).select(
         *FEATURE_COLUMNS)
 
 
@@ -207,8 +207,8 @@ def cohort_attrition(t: Tables, horizon_days: int = HORIZON_DAYS,
                       F.count_distinct("stay_id").alias("n_stays"),
                       F.count_distinct("subject_id").alias("n_subjects")).select(
         F.lit(1).alias("stage_order"), F.lit("emergency_stays").alias("stage"), "*")
-    joined = _attach_notes(_stay_frame(t, horizon_days, day_mode),
-                           _note_rows(t, "same_admission", horizon_days, day_mode))
+    joined = pair_with_notes(stay_frame(t, horizon_days, day_mode),
+                           note_rows(t, "same_admission", horizon_days, day_mode))
     s3 = F.col("_alive")
     s4 = F.col("_alive") & F.col("_uncensored")
 

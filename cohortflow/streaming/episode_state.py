@@ -1,0 +1,106 @@
+"""Per-patient state of the streaming readmission labels.
+
+The functions here run inside Python workers. The module registers itself to
+be pickled by value, so executors need only pandas and NumPy, not this
+package.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("stay_id", T.ArrayType(T.LongType())),
+    T.StructField("hadm_id", T.ArrayType(T.LongType())),
+    T.StructField("intime_us", T.ArrayType(T.LongType())),
+    T.StructField("outtime_us", T.ArrayType(T.LongType())),
+    T.StructField("los", T.ArrayType(T.DoubleType())),
+])
+
+_DAY_US = 86_400_000_000
+
+
+def _micros(series: pd.Series) -> pd.Series:
+    """Timestamps as nullable microseconds since the epoch."""
+    ts = pd.to_datetime(series)
+    out = pd.Series(ts.values.astype("datetime64[us]").astype("int64"), index=series.index,
+                    dtype="Int64")
+    return out.mask(ts.isna())
+
+
+def _day_gap(start: pd.Series, end: pd.Series, day_mode: str) -> pd.Series:
+    """Signed whole days from start to end (microseconds); NULL if either is."""
+    if day_mode == "elapsed":
+        d = end - start
+        return np.sign(d) * (d.abs() // _DAY_US)
+    return (end // _DAY_US) - (start // _DAY_US)
+
+
+def label_patient_stays(stays: pd.DataFrame, horizon_days: int, day_mode: str) -> pd.DataFrame:
+    """Labels of one patient's cohort stays (columns stay_id, hadm_id,
+    intime_us, outtime_us, los; times in microseconds), as in
+    :func:`cohortflow.operators.episodes.sequence_episodes`."""
+    s = stays.sort_values(["intime_us", "stay_id"], kind="mergesort").reset_index(drop=True)
+    s["next_us"] = s["intime_us"].shift(-1)
+    s["prev_us"] = s["outtime_us"].shift(1)
+    s["days_between_admissions"] = _day_gap(s["outtime_us"], s["next_us"], day_mode)
+    s["days_since_last_admission"] = _day_gap(s["prev_us"], s["intime_us"], day_mode)
+    s["readmitted_next"] = (s["days_between_admissions"] < horizon_days).fillna(False).astype("int64")
+    s["is_readmission"] = (s["days_since_last_admission"] < horizon_days).fillna(False).astype("int64")
+    s["prior_admissions"] = np.arange(len(s), dtype="int64")
+    order = s.assign(_null=s["outtime_us"].isna()).sort_values(
+        ["_null", "outtime_us", "stay_id"], ascending=[True, False, False], kind="mergesort")
+    s.loc[order.index, "rn"] = np.arange(1, len(s) + 1)
+    s["rn"] = s["rn"].astype("int64")
+    return s
+
+
+def labels_fn(horizon_days: int, day_mode: str):
+    def fn(key, batches, state):
+        subject = int(key[0])
+        frames = []
+        if state.exists:
+            ids, hadms, ins, outs, los = state.get
+            frames.append(pd.DataFrame({
+                "stay_id": pd.Series(ids, dtype="int64"),
+                "hadm_id": pd.Series(hadms, dtype="int64"),
+                "intime_us": pd.Series(ins, dtype="Int64"),
+                "outtime_us": pd.Series(outs, dtype="Int64"),
+                "los": pd.Series(los, dtype="float64")}))
+        for pdf in batches:
+            frames.append(pd.DataFrame({
+                "stay_id": pdf["stay_id"].astype("int64"),
+                "hadm_id": pdf["hadm_id"].astype("int64"),
+                "intime_us": _micros(pdf["intime"]),
+                "outtime_us": _micros(pdf["outtime"]),
+                "los": pdf["los"].astype("float64")}))
+        stays = pd.concat(frames, ignore_index=True).drop_duplicates("stay_id", keep="last")
+        state.update((
+            stays["stay_id"].tolist(), stays["hadm_id"].tolist(),
+            [None if pd.isna(v) else int(v) for v in stays["intime_us"]],
+            [None if pd.isna(v) else int(v) for v in stays["outtime_us"]],
+            [None if pd.isna(v) else float(v) for v in stays["los"]]))
+        s = label_patient_stays(stays, horizon_days, day_mode)
+
+        def ts(col):
+            return pd.to_datetime(s[col].astype("float64"), unit="us")
+
+        yield pd.DataFrame({
+            "stay_id": s["stay_id"], "subject_id": subject,
+            "intime": ts("intime_us"), "outtime": ts("outtime_us"),
+            "next_intime": ts("next_us"), "prev_outtime": ts("prev_us"),
+            "days_between_admissions": s["days_between_admissions"].astype("Int64"),
+            "days_since_last_admission": s["days_since_last_admission"].astype("Int64"),
+            "readmitted_next": s["readmitted_next"], "is_readmission": s["is_readmission"],
+            "prior_admissions": s["prior_admissions"], "rn": s["rn"],
+            "hadm_id": s["hadm_id"], "los": s["los"]})
+    return fn
+
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
