@@ -44,6 +44,17 @@ def feature_table(spark: SparkSession, root: str, label=None,
     return cohort.cohort_features(Tables(spark, root), label=label, notes=notes)
 
 
+def cohort_features_prior_note(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table with each stay's latest earlier note of the patient
+    (as-of join, ties kept) as the note source."""
+    return feature_table(spark, root, notes="prior")
+
+
+def cohort_features_without_readmission(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table restricted to stays not followed by a readmission."""
+    return feature_table(spark, root, label=0)
+
+
 # --------------------------------------------------------------------------
 # Cohort
 
