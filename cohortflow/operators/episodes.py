@@ -102,6 +102,11 @@ def with_label(df: DataFrame, label: str, value) -> DataFrame:
     return df.where(F.col(label) == F.lit(value))
 
 
+def for_subject(df: DataFrame, subject_id: int, column: str = "subject_id") -> DataFrame:
+    """Rows of one patient; an equality filter that reaches the Parquet scan."""
+    return df.where(F.col(column) == F.lit(subject_id))
+
+
 def visited_unit(df: DataFrame, transfers: DataFrame, unit: str,
                  key: str = "hadm_id", unit_col: str = "careunit") -> DataFrame:
     """Rows whose ``key`` has at least one transfer through ``unit``."""

@@ -130,6 +130,13 @@ def rate_report(df: DataFrame, breakdowns: Sequence[tuple], label: str = "readmi
                          (F.avg(label) * F.lit(100.0)).alias("rate_pct")))
 
 
+def rate_by_bins(df: DataFrame, column: str, edges: Sequence,
+                 label: str = "readmitted_next") -> DataFrame:
+    """Rate in percent per right-closed range of rounded-up ``column``
+    values; ranges without rows are absent."""
+    return rate_report(df, [(column, column, list(edges))], label).drop("feature")
+
+
 def labelled_bins(df: DataFrame, column: str, edges: Sequence, keep: Sequence[str]) -> DataFrame:
     """Each non-NULL value with its right-closed range over rounded-up values."""
     v = F.nanvl(F.col(column).cast("double"), F.lit(None).cast("double"))

@@ -15,8 +15,8 @@ Plan shape: the stay-level frame is small next to the measurement tables.
 Measurement tables are reduced per stay with map-side partial aggregation
 before they are joined, so no raw measurement row is shuffled. The exclusions
 only use stay and patient columns and run before the wide joins. Note text is
-the widest column: notes are partitioned once by admission, deduplicated
-there, and joined last on the same partitioning.
+the widest column: notes are partitioned once by (admission, patient),
+deduplicated there, and joined last on the same partitioning.
 """
 
 from __future__ import annotations
@@ -114,8 +114,8 @@ def note_rows(t: Tables, source: str, horizon_days: int, day_mode: str) -> DataF
     """Discharge-note rows projected to the feature-table columns, grouped to
     distinct rows with ``copies`` = how many source rows each stands for.
 
-    Rows are partitioned by admission first, so deduplication and the later
-    join on admission share one exchange of the note text.
+    Rows are partitioned by (admission, patient) first, so deduplication and
+    the later join on the same keys share one exchange of the note text.
     """
     discharge = t("discharge", list(_NOTE_COLUMNS))
     if source == "same_admission":
@@ -129,7 +129,7 @@ def note_rows(t: Tables, source: str, horizon_days: int, day_mode: str) -> DataF
         notes = prior.select(*_NOTE_COLUMNS)
     else:
         raise ValueError(f"notes must be one of {NOTE_SOURCES}, got {source!r}")
-    return (notes.repartition("hadm_id")
+    return (notes.repartition("hadm_id", "subject_id")
                  .groupBy(*_NOTE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
 
 
@@ -160,13 +160,10 @@ def stay_frame(t: Tables, horizon_days: int, day_mode: str) -> DataFrame:
 def pair_with_notes(stay_frame: DataFrame, notes: DataFrame) -> DataFrame:
     """Pair stays with the note rows of their admission and patient.
 
-    Joined on the admission only, with the patient compared afterwards, so the
-    join reuses the notes' partitioning by admission.
+    The notes arrive hash-partitioned on (admission, patient) from
+    :func:`note_rows`, so only the narrow stay frame is shuffled for this join.
     """
-    renamed = notes.withColumnRenamed("subject_id", "_note_subject")
-    return (stay_frame.join(renamed, "hadm_id")
-                      .where(F.col("_note_subject") == F.col("subject_id"))
-                      .drop("_note_subject"))
+    return stay_frame.join(notes, ["hadm_id", "subject_id"])
 
 
 def cohort_features(t: Tables, label=None, notes: str = "same_admission",
