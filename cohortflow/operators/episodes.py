@@ -1,9 +1,9 @@
 """Episode operators: cohort restriction, sequencing, labels and exclusions.
 
 An *episode* is a row with an entity key (a patient), a start and an end time
-(an ICU stay). Sequencing numbers a patient's episodes and looks at neighbours;
-all window work shares one ``Window.partitionBy(entity)`` so it runs after a
-single shuffle on the entity key.
+(an ICU stay). Sequencing numbers a patient's episodes and looks at
+neighbours. Its windows run per (entity, time bucket), so a single entity
+with very many episodes does not land whole in one task.
 """
 
 from __future__ import annotations
@@ -30,8 +30,24 @@ def restrict_to(df: DataFrame, cohort: DataFrame, keys: str | Sequence[str]) ->
     return df.join(cohort.select(*keys), on=keys, how="left_semi")
 
 
+# Width of the time buckets that split one entity's timeline for sequencing.
+DEFAULT_BUCKET_SECONDS = 30 * 24 * 3600
+
+# Largest number of episodes of one entity that a single window task takes
+# whole; an entity above it has its timeline split into time buckets.
+HOT_ENTITY_ROWS = 200_000
+
+
+def _time_bucket(c: str, bucket_seconds: int):
+    width = F.lit(int(bucket_seconds) * 1_000_000)
+    return F.floor(F.unix_micros(F.col(c).cast("timestamp")) / width).cast("bigint")
+
+
 def sequence_episodes(df: DataFrame, entity: str, start: str, end: str, id_col: str,
-                      horizon_days: int, day_mode: str = "elapsed") -> DataFrame:
+                      horizon_days: int, day_mode: str = "elapsed",
+                      bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS,
+                      split: bool | str = "auto",
+                      hot_entity_rows: int = HOT_ENTITY_ROWS) -> DataFrame:
     """Add neighbour times, day gaps, readmission labels and history counts.
 
     Per ``entity``, episodes are ordered by ``start`` then ``id_col``:
@@ -47,20 +63,34 @@ def sequence_episodes(df: DataFrame, entity: str, start: str, end: str, id_col:
     - ``rn``: 1 for the episode that ends last (NULL ends last, ties by larger
       id first).
 
-    Both orderings share the partitioning on ``entity``, so the plan has one
-    exchange.
+    Whole-entity windows need one exchange but put each entity in one task.
+    When split, no window spans a whole entity: the windows run per (entity,
+    time bucket of ``bucket_seconds``), and the neighbours and counts that
+    cross bucket boundaries come from per-bucket summaries, which have one row
+    per (entity, bucket) and are windowed per entity cheaply; one entity
+    holding a large share of all episodes is then spread over many tasks.
+    ``split="auto"`` first measures the largest entity (one aggregation with
+    map-side partial counts) and splits only when it exceeds
+    ``hot_entity_rows``.
     """
-    by_start = Window.partitionBy(entity).orderBy(F.col(start).asc(), F.col(id_col).asc())
-    by_end = Window.partitionBy(entity).orderBy(F.col(end).desc_nulls_last(),
-                                                F.col(id_col).desc())
     next_start, prev_end = f"next_{start}", f"prev_{end}"
-    sequenced = (
-        df.withColumn(next_start, F.lead(start).over(by_start))
-          .withColumn(prev_end, F.lag(end).over(by_start))
-          .withColumn("prior_admissions",
-                      (F.row_number().over(by_start) - 1).cast("bigint"))
-          .withColumn("rn", F.row_number().over(by_end).cast("bigint"))
-    )
+    if split == "auto":
+        largest = df.groupBy(entity).count().agg(F.max("count")).first()[0] or 0
+        split = largest > hot_entity_rows
+    if not split or bucket_seconds is None:
+        by_start = Window.partitionBy(entity).orderBy(F.col(start).asc(), F.col(id_col).asc())
+        by_end = Window.partitionBy(entity).orderBy(F.col(end).desc_nulls_last(),
+                                                    F.col(id_col).desc())
+        sequenced = (
+            df.withColumn(next_start, F.lead(start).over(by_start))
+              .withColumn(prev_end, F.lag(end).over(by_start))
+              .withColumn("prior_admissions",
+                          (F.row_number().over(by_start) - 1).cast("bigint"))
+              .withColumn("rn", F.row_number().over(by_end).cast("bigint"))
+        )
+    else:
+        sequenced = _sequence_by_buckets(df, entity, start, end, id_col, next_start, prev_end,
+                                         bucket_seconds)
     return (
         sequenced
         .withColumn("days_between_admissions", gap_days(end, next_start, day_mode))
@@ -70,6 +100,70 @@ def sequence_episodes(df: DataFrame, entity: str, start: str, end: str, id_col:
     )
 
 
+def _join_null_safe(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys`` where NULL matches NULL (a NULL time forms its
+    own bucket)."""
+    renamed = summary.select(*[F.col(k).alias(f"_r{k}") for k in keys],
+                             *[c for c in summary.columns if c not in keys])
+    cond = [rows[k].eqNullSafe(renamed[f"_r{k}"]) for k in keys]
+    return rows.join(renamed, cond, "left").drop(*[f"_r{k}" for k in keys])
+
+
+def _sequence_by_buckets(df: DataFrame, entity: str, start: str, end: str, id_col: str,
+                         next_start: str, prev_end: str, bucket_seconds: int) -> DataFrame:
+    """Neighbours, prior count and recency rank from bucketed windows.
+
+    Start order: rows are windowed per (entity, start bucket). A bucket's
+    first row takes its previous end from the last row of the nearest earlier
+    non-empty bucket, its last row takes its next start from the first row of
+    the nearest later one, and the prior count adds the rows of all earlier
+    buckets. End order (for ``rn``) is handled the same way with end buckets,
+    NULL ends forming the last bucket.
+    """
+    cols = df.columns
+    sb, eb = "_sb", "_eb"
+    rows = df.withColumn(sb, _time_bucket(start, bucket_seconds)).withColumn(
+        eb, _time_bucket(end, bucket_seconds))
+
+    # Start order within (entity, start bucket).
+    w_start = Window.partitionBy(entity, sb).orderBy(F.col(start).asc(), F.col(id_col).asc())
+    local = (rows.withColumn("_lead", F.lead(start).over(w_start))
+                 .withColumn("_lag", F.lag(end).over(w_start))
+                 .withColumn("_pos", F.row_number().over(w_start)))
+    order = F.struct(F.col(start), F.col(id_col))
+    start_summary = rows.groupBy(entity, sb).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by(F.col(start), order).alias("_first_start"),
+        F.max_by(F.col(end), order).alias("_last_end"))
+    across = Window.partitionBy(entity).orderBy(F.col(sb).asc_nulls_first())
+    start_summary = start_summary.select(
+        entity, sb, "_n",
+        F.lead("_first_start").over(across).alias("_next_first_start"),
+        F.lag("_last_end").over(across).alias("_prev_last_end"),
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"))
+    by_start = _join_null_safe(local, start_summary, [entity, sb]).select(
+        *cols, eb,
+        F.when(F.col("_pos") == F.col("_n"), F.col("_next_first_start"))
+         .otherwise(F.col("_lead")).alias(next_start),
+        F.when(F.col("_pos") == 1, F.col("_prev_last_end")).otherwise(F.col("_lag")).alias(prev_end),
+        (F.col("_pos") - 1 + F.col("_before")).cast("bigint").alias("prior_admissions"))
+
+    # End order (latest end first, NULL ends last) within (entity, end bucket).
+    w_end = Window.partitionBy(entity, eb).orderBy(F.col(end).desc_nulls_last(),
+                                                   F.col(id_col).desc())
+    ranked = by_start.withColumn("_epos", F.row_number().over(w_end))
+    end_summary = rows.groupBy(entity, eb).agg(F.count(F.lit(1)).alias("_en"))
+    later = Window.partitionBy(entity).orderBy(F.col(eb).desc_nulls_last())
+    end_summary = end_summary.select(
+        entity, eb,
+        F.coalesce(F.sum("_en").over(later.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_after"))
+    return (_join_null_safe(ranked, end_summary, [entity, eb])
+                  .withColumn("rn", (F.col("_epos") + F.col("_after")).cast("bigint"))
+                  .select(*cols, next_start, prev_end, "prior_admissions", "rn"))
+
+
 def exclude_terminal(df: DataFrame, event: str, end: str) -> DataFrame:
     """Drop episodes that ended after the terminal event (a death in the stay).
 

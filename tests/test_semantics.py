@@ -25,8 +25,12 @@ STAY_SCHEMA = "stay_id bigint, subject_id bigint, intime timestamp_ntz, outtime
 
 def sequenced(spark, rows, day_mode="elapsed"):
     df = spark.createDataFrame(rows, STAY_SCHEMA)
-    out = sequence_episodes(df, "subject_id", "intime", "outtime", "stay_id", 30, day_mode)
-    return {r["stay_id"]: r for r in out.collect()}
+    whole = sequence_episodes(df, "subject_id", "intime", "outtime", "stay_id", 30, day_mode,
+                              split=False)
+    split = sequence_episodes(df, "subject_id", "intime", "outtime", "stay_id", 30, day_mode,
+                              bucket_seconds=3600, split=True)
+    assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in split.collect())
+    return {r["stay_id"]: r for r in whole.collect()}
 
 
 def test_gap_elapsed_versus_calendar(spark):
@@ -227,3 +231,16 @@ def test_resample_is_exact_and_reproducible(spark):
 def test_feature_slice_positions():
     assert FEATURE_COLUMNS[63:88][0] == "last_spo2" and FEATURE_COLUMNS[63:88][-1] == "ck_cpk"
     assert len(FEATURE_COLUMNS) == 97 and len(FEATURE_COLUMNS[63:88]) == 25
+
+
+def test_bucketed_sequencing_equals_whole_entity_windows(spark):
+    from conftest import data_dir
+    root = data_dir("odd")
+    stays = spark.read.parquet(f"{root}/icustays.parquet").select(
+        "stay_id", "subject_id", "intime", "outtime")
+    whole = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id", 30,
+                              split=False)
+    for width in (3600, 7 * 24 * 3600, 365 * 24 * 3600):
+        split = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id", 30,
+                                  bucket_seconds=width, split=True)
+        assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in whole.collect())
