@@ -2,7 +2,7 @@
 tables and returns a DataFrame.
 
 These are the entry points a scheduler or notebook calls. Parameters default
-to the study's choices (30-day horizon, elapsed days, both readmission
+to the cohort definition (30-day horizon, elapsed days, both readmission
 classes, notes of the same admission).
 """
 

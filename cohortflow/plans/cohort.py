@@ -1,6 +1,6 @@
 """The readmission cohort and its feature table.
 
-Build order matters and is kept as the study defines it:
+Build order matters:
 
 1. emergency admissions -> their ICU stays (the cohort);
 2. per patient, sequence the cohort stays and label 30-day readmissions, before
