@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions import as_timestamp, gap_days, within_horizon
+from cohortflow.functions import as_timestamp, day_bucket, gap_days, within_horizon
 
 
 def keep_values(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
@@ -30,22 +30,17 @@ def restrict_to(df: DataFrame, cohort: DataFrame, keys: str | Sequence[str]) ->
     return df.join(cohort.select(*keys), on=keys, how="left_semi")
 
 
-# Width of the time buckets that split one entity's timeline for sequencing.
-DEFAULT_BUCKET_SECONDS = 30 * 24 * 3600
+# Width in days of the time buckets that split one entity's timeline.
+DEFAULT_BUCKET_DAYS = 30
 
 # Largest number of episodes of one entity that a single window task takes
 # whole; an entity above it has its timeline split into time buckets.
 HOT_ENTITY_ROWS = 200_000
 
 
-def _time_bucket(c: str, bucket_seconds: int):
-    width = F.lit(int(bucket_seconds) * 1_000_000)
-    return F.floor(F.unix_micros(F.col(c).cast("timestamp")) / width).cast("bigint")
-
-
 def sequence_episodes(df: DataFrame, entity: str, start: str, end: str, id_col: str,
                       horizon_days: int, day_mode: str = "elapsed",
-                      bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS,
+                      bucket_days: int | None = DEFAULT_BUCKET_DAYS,
                       split: bool | str = "auto",
                       hot_entity_rows: int = HOT_ENTITY_ROWS) -> DataFrame:
     """Add neighbour times, day gaps, readmission labels and history counts.
@@ -65,7 +60,7 @@ def sequence_episodes(df: DataFrame, entity: str, start: str, end: str, id_col:
 
     Whole-entity windows need one exchange but put each entity in one task.
     When split, no window spans a whole entity: the windows run per (entity,
-    time bucket of ``bucket_seconds``), and the neighbours and counts that
+    time bucket of ``bucket_days``), and the neighbours and counts that
     cross bucket boundaries come from per-bucket summaries, which have one row
     per (entity, bucket) and are windowed per entity cheaply; one entity
     holding a large share of all episodes is then spread over many tasks.
@@ -77,7 +72,7 @@ def sequence_episodes(df: DataFrame, entity: str, start: str, end: str, id_col:
     if split == "auto":
         largest = df.groupBy(entity).count().agg(F.max("count")).first()[0] or 0
         split = largest > hot_entity_rows
-    if not split or bucket_seconds is None:
+    if not split or bucket_days is None:
         by_start = Window.partitionBy(entity).orderBy(F.col(start).asc(), F.col(id_col).asc())
         by_end = Window.partitionBy(entity).orderBy(F.col(end).desc_nulls_last(),
                                                     F.col(id_col).desc())
@@ -90,7 +85,7 @@ def sequence_episodes(df: DataFrame, entity: str, start: str, end: str, id_col:
         )
     else:
         sequenced = _sequence_by_buckets(df, entity, start, end, id_col, next_start, prev_end,
-                                         bucket_seconds)
+                                         bucket_days)
     return (
         sequenced
         .withColumn("days_between_admissions", gap_days(end, next_start, day_mode))
@@ -110,7 +105,7 @@ def _join_null_safe(rows: DataFrame, summary: DataFrame, keys: list[str]) -> Dat
 
 
 def _sequence_by_buckets(df: DataFrame, entity: str, start: str, end: str, id_col: str,
-                         next_start: str, prev_end: str, bucket_seconds: int) -> DataFrame:
+                         next_start: str, prev_end: str, bucket_days: int) -> DataFrame:
     """Neighbours, prior count and recency rank from bucketed windows.
 
     Start order: rows are windowed per (entity, start bucket). A bucket's
@@ -122,8 +117,8 @@ def _sequence_by_buckets(df: DataFrame, entity: str, start: str, end: str, id_co
     """
     cols = df.columns
     sb, eb = "_sb", "_eb"
-    rows = df.withColumn(sb, _time_bucket(start, bucket_seconds)).withColumn(
-        eb, _time_bucket(end, bucket_seconds))
+    rows = df.withColumn(sb, day_bucket(start, bucket_days)).withColumn(
+        eb, day_bucket(end, bucket_days))
 
     # Start order within (entity, start bucket).
     w_start = Window.partitionBy(entity, sb).orderBy(F.col(start).asc(), F.col(id_col).asc())

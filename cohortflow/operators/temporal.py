@@ -17,8 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of the time buckets that split one key's timeline: 30 days.
-DEFAULT_BUCKET_SECONDS = 30 * 24 * 3600
+from cohortflow.functions import day_bucket
+
+# Width in days of the time buckets that split one key's timeline.
+DEFAULT_BUCKET_DAYS = 30
 
 
 def _keys(by: str | Sequence[str]) -> list[str]:
@@ -48,7 +50,7 @@ def rank_latest(df: DataFrame, key: str | Sequence[str], ts: str,
 def latest_prior_time(left: DataFrame, right: DataFrame, by: str | Sequence[str],
                       left_ts: str, right_ts: str, left_id: str,
                       out: str = "_asof_ts",
-                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                      bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
     """Add ``out``: the greatest ``right_ts`` of the same ``by`` strictly
     before each left row's ``left_ts`` (NULL if none). ``left_id`` must
     identify left rows uniquely.
@@ -60,10 +62,9 @@ def latest_prior_time(left: DataFrame, right: DataFrame, by: str | Sequence[str]
     has one row per (key, bucket) and is cheap to window per key.
     """
     keys = _keys(by)
-    width = F.lit(int(bucket_seconds) * 1_000_000)
 
     def bucket(c):
-        return F.floor(F.unix_micros(F.col(c).cast("timestamp")) / width).cast("bigint")
+        return day_bucket(c, bucket_days)
 
     # Right side reduced to distinct times: duplicates add nothing to a maximum.
     right_times = (right.where(F.col(right_ts).isNotNull())
@@ -110,7 +111,7 @@ def _carry_in(within: DataFrame, per_bucket: DataFrame, keys: list[str]) -> Data
 
 def asof_join(left: DataFrame, right: DataFrame, by: str | Sequence[str],
               left_ts: str, right_ts: str, left_id: str,
-              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+              bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
     """Backward as-of join keeping ties.
 
     Each left row is paired with every right row of the same ``by`` whose
@@ -120,7 +121,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: str | Sequence[str],
     """
     keys = _keys(by)
     with_time = latest_prior_time(left, right, keys, left_ts, right_ts, left_id,
-                                  "_asof_ts", bucket_seconds)
+                                  "_asof_ts", bucket_days)
     matched = with_time.where(F.col("_asof_ts").isNotNull())
     return (matched.join(right.withColumnRenamed(right_ts, "_asof_ts"),
                          on=[*keys, "_asof_ts"], how="inner")

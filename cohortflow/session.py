@@ -15,7 +15,9 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC session time zone so that zone-less
 # timestamps compare as written, adaptive execution for runtime re-planning
 # (partition coalescing, skew-join splitting, broadcast conversion based on
-# measured sizes), and Arrow for the few pandas hand-offs.
+# measured sizes), Arrow for the few pandas hand-offs, and the RocksDB state
+# store so streaming state (seen note rows, per-stay aggregates, per-patient
+# stay lists) lives off the JVM heap and is checkpointed incrementally.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +25,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -28,7 +28,7 @@ def sequenced(spark, rows, day_mode="elapsed"):
     whole = sequence_episodes(df, "subject_id", "intime", "outtime", "stay_id", 30, day_mode,
                               split=False)
     split = sequence_episodes(df, "subject_id", "intime", "outtime", "stay_id", 30, day_mode,
-                              bucket_seconds=3600, split=True)
+                              bucket_days=1, split=True)
     assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in split.collect())
     return {r["stay_id"]: r for r in whole.collect()}
 
@@ -240,7 +240,7 @@ def test_bucketed_sequencing_equals_whole_entity_windows(spark):
         "stay_id", "subject_id", "intime", "outtime")
     whole = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id", 30,
                               split=False)
-    for width in (3600, 7 * 24 * 3600, 365 * 24 * 3600):
+    for width in (1, 7, 365):
         split = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id", 30,
-                                  bucket_seconds=width, split=True)
+                                  bucket_days=width, split=True)
         assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in whole.collect())
