@@ -93,6 +93,38 @@ def score_means(anchor: DataFrame, events: DataFrame, key: str, anchor_col: str,
     return means.drop("_has_anchor")
 
 
+def stack_reduce(key: str, sources: Mapping[str, DataFrame], aggregates: Sequence[Column],
+                 required: Sequence[str] = ()) -> DataFrame:
+    """Reduce several keyed tables in one aggregation instead of joining them.
+
+    Each source is tagged with its name in ``_src`` and all are stacked by
+    column name (missing columns NULL), then grouped once by ``key``:
+    ``aggregates`` pick each source's values with ``when(_src == name, ...)``.
+    A key appears when it has a row in every source named in ``required`` (as
+    an inner join would demand); other sources are optional (as a left join).
+    For sources with one row per key (their first column unique), ``max`` of
+    the tagged value is that row's value.
+
+    One shuffle of the narrow stacked rows replaces one exchange and join per
+    source.
+    """
+    stacked = None
+    for name, df in sources.items():
+        tagged = df.withColumn("_src", F.lit(name))
+        stacked = tagged if stacked is None else stacked.unionByName(tagged, allowMissingColumns=True)
+    flags = [F.max((F.col("_src") == F.lit(name)).cast("int")).alias(f"_has_{name}")
+             for name in required]
+    reduced = stacked.groupBy(key).agg(*aggregates, *flags)
+    for name in required:
+        reduced = reduced.where(F.col(f"_has_{name}") == 1)
+    return reduced.drop(*[f"_has_{name}" for name in required])
+
+
+def from_source(name: str, column: str) -> Column:
+    """The value of ``column`` on rows of source ``name`` (for stack_reduce)."""
+    return F.when(F.col("_src") == F.lit(name), F.col(column))
+
+
 def lab_midpoints(df: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     """``(<name>_min + <name>_max) / 2`` per row for each analyte."""
     cols = [f"{n}_{side}" for n in names for side in ("min", "max")]

@@ -24,16 +24,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions import as_timestamp, gap_days
+from cohortflow.functions import as_timestamp, body_mass_index, gap_days, midpoint
 from cohortflow.operators.episodes import (
     exclude_censored, exclude_terminal, keep_values, restrict_to, sequence_episodes,
     with_label)
-from cohortflow.operators.features import (
-    body_measures, lab_midpoints, measurement_block, score_means)
+from cohortflow.operators.features import from_source, measurement_block, stack_reduce
 from cohortflow.operators.temporal import asof_join
 from cohortflow.plans.clinical import (
     EMERGENCY_ADMISSION_TYPES, EVENT_SCORES, FEATURE_SCORES, HORIZON_DAYS, LABS, VITALS)
-from cohortflow.sources.tables import Tables
+from cohortflow.sources.tables import Tables, nan_to_null
 
 LABELLED_STAY_COLUMNS = (
     "stay_id", "subject_id", "intime", "outtime", "next_intime", "prev_outtime",
@@ -94,20 +93,55 @@ def labelled_stays(admissions: DataFrame, icustays: DataFrame,
 
 
 def stay_blocks(t: Tables) -> DataFrame:
-    """All per-stay feature blocks joined on ``stay_id``: vitals (mean, max,
-    min, last), lab midpoints, the OASIS-anchored score panel and body
-    measures. A stay needs a row in each source to appear."""
+    """All per-stay features keyed by ``stay_id``: vitals (mean, max, min,
+    last), lab midpoints, OASIS and the timed score means, weight, height and
+    BMI. A stay needs vital-sign, lab, OASIS, weight and height rows to
+    appear (their values may be NULL); timed scores are optional.
+
+    Vitals are reduced in their own pass (the large table). The narrow
+    per-stay sources are stacked and reduced by one aggregation; the two
+    results are both partitioned by ``stay_id`` and join without a further
+    exchange.
+    """
     vitals = measurement_block(t("vitalsign", ["stay_id", "charttime", *VITALS]),
                                "stay_id", "charttime", VITALS)
-    labs = lab_midpoints(
-        t("first_day_lab", ["stay_id", *[f"{n}_{s}" for n in LABS for s in ("min", "max")]]),
-        "stay_id", LABS)
-    scores = score_means(t("oasis", ["stay_id", "oasis"]),
-                         t("score_events", ["stay_id", "score_name", "score_value"]),
-                         "stay_id", "oasis", EVENT_SCORES, anchored=True)
-    body = body_measures(t("first_day_weight", ["stay_id", "weight"]),
-                         t("first_day_height", ["stay_id", "height"]))
-    return (vitals.join(labs, "stay_id").join(scores, "stay_id").join(body, "stay_id"))
+    lab_cols = [f"{n}_{side}" for n in LABS for side in ("min", "max")]
+    sources = {
+        "lab": nan_to_null(t("first_day_lab", ["stay_id", *lab_cols])),
+        "weight": nan_to_null(t("first_day_weight", ["stay_id", "weight"])),
+        "height": nan_to_null(t("first_day_height", ["stay_id", "height"])),
+        "oasis": t("oasis", ["stay_id", "oasis"]).select(
+            "stay_id", F.col("oasis").cast("double").alias("oasis")),
+        "score": nan_to_null(t("score_events", ["stay_id", "score_name", "score_value"])
+                             .where(F.col("score_name").isin(list(EVENT_SCORES.values())))),
+    }
+    aggregates = ([F.max(from_source("lab", c)).alias(c) for c in lab_cols]
+                  + [F.max(from_source("weight", "weight")).alias("weight"),
+                     F.max(from_source("height", "height")).alias("height"),
+                     F.avg(from_source("oasis", "oasis")).alias("oasis")]
+                  + [F.avg(F.when((F.col("_src") == "score") & (F.col("score_name") == name),
+                                  F.col("score_value"))).alias(out)
+                     for out, name in EVENT_SCORES.items()])
+    narrow = stack_reduce("stay_id", sources, aggregates,
+                          required=("lab", "weight", "height", "oasis"))
+    narrow = narrow.select(
+        "stay_id", *[midpoint(f"{n}_min", f"{n}_max").alias(n) for n in LABS],
+        *FEATURE_SCORES, "weight", "height",
+        body_mass_index("weight", "height").alias("bmi"))
+    return vitals.join(narrow, "stay_id")
+
+
+def admission_values(t: Tables) -> DataFrame:
+    """Admission type, race, insurance and Charlson index per admission with
+    rows in both tables, from one stacked aggregation."""
+    sources = {
+        "admission": t("admissions", ["hadm_id", "admission_type", "race", "insurance"]),
+        "charlson": t("charlson", ["hadm_id", "charlson_comorbidity_index"]),
+    }
+    aggregates = [F.max(from_source("admission", c)).alias(c)
+                  for c in ("admission_type", "race", "insurance")]
+    aggregates.append(F.max(from_source("charlson", "charlson_comorbidity_index")).alias("charlson"))
+    return stack_reduce("hadm_id", sources, aggregates, required=("admission", "charlson"))
 
 
 def note_rows(t: Tables, source: str, horizon_days: int, day_mode: str) -> DataFrame:
@@ -149,12 +183,8 @@ def stay_frame(t: Tables, horizon_days: int, day_mode: str) -> DataFrame:
     with_patient = (stays.join(patients, "subject_id")
                          .withColumn("_alive", F.coalesce(alive, F.lit(False)))
                          .withColumn("_uncensored", F.coalesce(uncensored, F.lit(False))))
-    admissions = t("admissions", ["hadm_id", "admission_type", "race", "insurance"])
-    charlson = t("charlson", ["hadm_id", "charlson_comorbidity_index"]).select(
-        "hadm_id", F.col("charlson_comorbidity_index").alias("charlson"))
     return (with_patient.join(stay_blocks(t), "stay_id")
-                        .join(admissions, "hadm_id")
-                        .join(charlson, "hadm_id"))
+                        .join(admission_values(t), "hadm_id"))
 
 
 def pair_with_notes(stay_frame: DataFrame, notes: DataFrame) -> DataFrame:

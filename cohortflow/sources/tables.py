@@ -52,11 +52,19 @@ def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
 
 
 class Tables:
-    """Lazy access to the source tables under one root folder."""
+    """Lazy access to the source tables under one root folder.
+
+    Each table's relation is created once (one file listing and footer read)
+    and projected per use; projections still prune the scan's columns.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._relations: dict[str, DataFrame] = {}
 
     def __call__(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
-        return load_table(self.spark, self.root, name, columns)
+        if name not in self._relations:
+            self._relations[name] = load_table(self.spark, self.root, name)
+        df = self._relations[name]
+        return df.select(*columns) if columns is not None else df
