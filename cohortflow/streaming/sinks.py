@@ -1,15 +1,19 @@
 """Stream sources and a replay-safe keyed sink.
 
 A streaming aggregation in update mode emits, per micro-batch, the new value
-of every key that changed. :class:`KeyedChangelog` stores each batch under its
-own ``epoch=<id>`` folder, overwriting that folder if the batch is replayed
-after a failure, so a batch is stored exactly once. The current table is, per
-key, the row of the latest epoch; reading it is one aggregation, and
+of every key that changed. :class:`KeyedChangelog` stores each batch under
+``epoch=<id>/attempt=<uuid>``; nothing is ever overwritten or deleted. A batch
+replayed after a failure is recomputed from the same input and state version,
+so a second complete attempt holds the same rows, and an attempt that failed
+mid-write left only hidden temporary files that readers skip. The current
+table is, per key, the row of the latest epoch; reading it is one aggregation
+(identical rows of repeated attempts collapse there), and
 :meth:`KeyedChangelog.compact` can fold old epochs into a snapshot.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,17 +63,21 @@ class KeyedChangelog:
         self.schema = schema
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """``foreachBatch`` callback: store the batch's rows as one epoch."""
-        (batch.select(*self.schema.fieldNames())
-              .write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch_id)}"))
+        """``foreachBatch`` callback: store the batch's rows as one attempt of
+        its epoch."""
+        target = f"{self.path}/epoch={int(epoch_id)}/attempt={uuid.uuid4().hex}"
+        batch.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(target)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current table: per key, the row from the latest epoch."""
         if not _exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
-        stored = T.StructType(list(self.schema.fields) + [T.StructField("epoch", T.LongType())])
+        stored = T.StructType(list(self.schema.fields) + [T.StructField("epoch", T.LongType()),
+                                                          T.StructField("attempt", T.StringType())])
         raw = spark.read.schema(stored).parquet(self.path)
         values = [c for c in self.schema.fieldNames() if c not in self.key]
+        # Ties on the epoch come only from repeated attempts of one batch,
+        # whose rows are equal, so max_by's choice among them is immaterial.
         latest = raw.groupBy(*self.key).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col("epoch")).alias("_v"))
         return latest.select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in values]).select(

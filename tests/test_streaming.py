@@ -116,3 +116,16 @@ def test_notes_dedup_across_batches_and_restart(spark):
     arrive(staged[2:])
     sq.start_notes_dedup(spark, root, out, ck).awaitTermination()
     same_rows(sq.read_notes_dedup(spark, out), jobs.distinct_discharge_notes(spark, src))
+
+
+def test_changelog_replayed_epoch_keeps_latest_rows_once(spark):
+    from pyspark.sql import types as T
+    from cohortflow.streaming.sinks import KeyedChangelog
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.DoubleType())])
+    sink = KeyedChangelog(os.path.join(tempfile.mkdtemp(prefix="changelog-"), "out"), ["k"], schema)
+    sink.write_batch(spark.createDataFrame([(1, 1.0), (2, 2.0)], schema), 0)
+    second = spark.createDataFrame([(2, 5.0), (3, 3.0)], schema)
+    sink.write_batch(second, 1)
+    sink.write_batch(second, 1)  # the same batch again, as after a restart
+    got = sorted(tuple(r) for r in sink.read(spark).collect())
+    assert got == [(1, 1.0), (2, 5.0), (3, 3.0)]
