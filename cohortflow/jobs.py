@@ -18,7 +18,7 @@ from cohortflow.operators import features as feat
 from cohortflow.operators import stats
 from cohortflow.operators.episodes import exclude_censored, exclude_terminal, visited_unit
 from cohortflow.operators.sampling import balance_classes, count_by, resample
-from cohortflow.operators.temporal import asof_join, has_prior, prior_pairs, rank_latest
+from cohortflow.operators.temporal import asof_join, has_prior, prior_pairs, rank_prior_pairs
 from cohortflow.plans import cohort, reports
 from cohortflow.plans.clinical import (
     DEFAULT_CARE_UNIT, EVENT_SCORES, HORIZON_DAYS, LABS, RACE_TO_ETHNICITY, VITALS)
@@ -158,7 +158,10 @@ def prior_note_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def note_rank(spark: SparkSession, root: str) -> DataFrame:
-    return rank_latest(_prior_pairs(spark, root), "stay_id", "charttime").select(
+    t = Tables(spark, root)
+    stays = _stays(spark, root).select("stay_id", "hadm_id", "subject_id", "intime")
+    notes = t("discharge", ["subject_id", "note_id", "charttime"])
+    return rank_prior_pairs(stays, notes, "subject_id", "intime", "charttime", "stay_id").select(
         "stay_id", "note_id", "charttime", "note_rank")
 
 

@@ -47,6 +47,56 @@ def rank_latest(df: DataFrame, key: str | Sequence[str], ts: str,
     return df.withColumn(rank_col, F.rank().over(w).cast("int"))
 
 
+def count_at_or_before(events: DataFrame, by: str | Sequence[str], ts: str,
+                       out: str = "_at_or_before",
+                       bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+    """For each key and each distinct event time, the number of the key's
+    events at or before that time (repeated rows counted).
+
+    Events are first counted per (key, time); a running sum runs per (key,
+    day bucket), and the events of earlier buckets come from per-bucket
+    totals windowed per key (one row per bucket), so no task holds a whole
+    key's timeline.
+    """
+    keys = _keys(by)
+    per_time = (events.where(F.col(ts).isNotNull())
+                      .groupBy(*keys, ts).agg(F.count(F.lit(1)).alias("_c"))
+                      .withColumn("_b", day_bucket(ts, bucket_days)))
+    running = Window.partitionBy(*keys, "_b").orderBy(ts).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    within = per_time.withColumn("_run", F.sum("_c").over(running))
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = (per_time.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bt"))
+                      .withColumn("_prev", F.coalesce(F.sum("_bt").over(earlier), F.lit(0)))
+                      .drop("_bt"))
+    return (within.join(before, [*keys, "_b"])
+                  .select(*keys, ts, (F.col("_run") + F.col("_prev")).alias(out)))
+
+
+def rank_prior_pairs(left: DataFrame, right: DataFrame, by: str | Sequence[str],
+                     left_ts: str, right_ts: str, left_id: str,
+                     rank_col: str = "note_rank",
+                     bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+    """:func:`prior_pairs` with each pair ranked newest first within its left
+    row: 1 + the number of the left row's pairs with a strictly later right
+    time (ties share a rank, gaps follow).
+
+    Computed from counts instead of a window over each left row's pairs: the
+    pairs of a left row are the key's right rows before ``left_ts``, so the
+    rank is 1 + (pairs of the left row) - (the key's right rows at or before
+    the pair's time). Both counts are aggregations, so a left row with very
+    many pairs is never sorted in one task.
+    """
+    keys = _keys(by)
+    pairs = prior_pairs(left, right, keys, left_ts, right_ts)
+    per_left = pairs.groupBy(left_id).agg(F.count(F.lit(1)).alias("_pairs"))
+    at_or_before = count_at_or_before(right, keys, right_ts, "_le", bucket_days)
+    return (pairs.join(per_left, left_id)
+                 .join(at_or_before, [*keys, right_ts])
+                 .withColumn(rank_col, (F.lit(1) + F.col("_pairs") - F.col("_le")).cast("int"))
+                 .drop("_pairs", "_le"))
+
+
 def latest_prior_time(left: DataFrame, right: DataFrame, by: str | Sequence[str],
                       left_ts: str, right_ts: str, left_id: str,
                       out: str = "_asof_ts",

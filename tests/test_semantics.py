@@ -244,3 +244,26 @@ def test_bucketed_sequencing_equals_whole_entity_windows(spark):
         split = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id", 30,
                                   bucket_days=width, split=True)
         assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in whole.collect())
+
+
+def test_pair_ranks_from_counts_equal_window_ranks(spark):
+    from cohortflow.operators.temporal import prior_pairs, rank_latest, rank_prior_pairs
+    stays = spark.createDataFrame(
+        [(1, 7, ts("2130-03-01 10:00")), (2, 7, ts("2130-01-10 00:00")), (3, 8, ts("2130-01-01 00:00"))],
+        "stay_id bigint, subject_id bigint, intime timestamp_ntz")
+    # Repeated rows and equal times on purpose.
+    notes = spark.createDataFrame(
+        [(7, "a", ts("2130-01-01 08:00")), (7, "b", ts("2130-02-01 09:00")),
+         (7, "b", ts("2130-02-01 09:00")), (7, "c", ts("2130-02-01 09:00")),
+         (7, "d", ts("2130-03-01 10:00")), (7, "e", ts("2129-06-01 00:00")),
+         (8, "f", ts("2130-01-02 00:00"))],
+        "subject_id bigint, note_id string, charttime timestamp_ntz")
+    by_window = rank_latest(prior_pairs(stays, notes, "subject_id", "intime", "charttime"),
+                            "stay_id", "charttime")
+    by_counts = rank_prior_pairs(stays, notes, "subject_id", "intime", "charttime", "stay_id",
+                                 bucket_days=7)
+    cols = ["stay_id", "note_id", "charttime", "note_rank"]
+    assert sorted(tuple(r) for r in by_counts.select(cols).collect()) == \
+        sorted(tuple(r) for r in by_window.select(cols).collect())
+    ranks = sorted((r["note_id"], r["note_rank"]) for r in by_counts.where("stay_id = 1").collect())
+    assert ranks == [("a", 4), ("b", 1), ("b", 1), ("c", 1), ("e", 5)]
