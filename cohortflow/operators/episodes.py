@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions import as_timestamp, day_bucket, gap_days, within_horizon
@@ -159,29 +159,36 @@ def _sequence_by_buckets(df: DataFrame, entity: str, start: str, end: str, id_co
                   .select(*cols, next_start, prev_end, "prior_admissions", "rn"))
 
 
-def exclude_terminal(df: DataFrame, event: str, end: str) -> DataFrame:
-    """Drop episodes that ended after the terminal event (a death in the stay).
-
-    Keeps a row when ``event`` (a DATE, read as midnight) is NULL or not
-    before ``end``; a NULL ``end`` with a known event is dropped.
-    """
+def alive_at_end(event: str, end: str) -> Column:
+    """True when ``event`` (a DATE, read as midnight) is NULL or not before
+    ``end``; a NULL ``end`` with a known event is False."""
     ev = F.col(event)
-    return df.where(ev.isNull() | (as_timestamp(ev) >= F.col(end)))
+    return F.coalesce(ev.isNull() | (as_timestamp(ev) >= F.col(end)), F.lit(False))
 
 
-def exclude_censored(df: DataFrame, event: str, end: str, recency: str = "rn",
-                     horizon_days: int = 30, day_mode: str = "elapsed") -> DataFrame:
-    """Drop an entity's last episode when the terminal event follows too soon.
-
-    Keeps a row when ``event`` is NULL, the episode is not the last one
-    (``recency > 1``), or more than ``horizon_days`` whole days pass from
-    ``end`` to the event. Day ``horizon_days`` itself is dropped. ``recency`` is
-    taken as computed before any filtering.
-    """
+def label_uncensored(event: str, end: str, recency: str = "rn", horizon_days: int = 30,
+                     day_mode: str = "elapsed") -> Column:
+    """True unless this is the entity's last episode (``recency`` 1) and the
+    terminal event follows ``end`` within ``horizon_days`` whole days (day
+    ``horizon_days`` itself included); a NULL ``end`` with a known event on
+    the last episode is False."""
     ev = F.col(event)
     gap = gap_days(F.col(end), as_timestamp(ev), day_mode)
     keep = ev.isNull() | (F.col(recency) > 1) | (gap > F.lit(horizon_days))
-    return df.where(F.coalesce(keep, F.lit(False)))
+    return F.coalesce(keep, F.lit(False))
+
+
+def exclude_terminal(df: DataFrame, event: str, end: str) -> DataFrame:
+    """Drop episodes that ended after the terminal event (a death in the stay)."""
+    return df.where(alive_at_end(event, end))
+
+
+def exclude_censored(df: DataFrame, event: str, end: str, recency: str = "rn",
+                     horizon_days: int = 30, day_mode: str = "elapsed") -> DataFrame:
+    """Drop an entity's last episode when the terminal event follows too soon,
+    since its readmission label is censored. ``recency`` is taken as computed
+    before any filtering."""
+    return df.where(label_uncensored(event, end, recency, horizon_days, day_mode))
 
 
 def with_label(df: DataFrame, label: str, value) -> DataFrame:

@@ -75,10 +75,16 @@ def resample(df: DataFrame, n: int, seed: int, draw_col: str = "draw_index",
 
 def balance_classes(df: DataFrame, label: str, seed: int, majority=0, minority=1) -> DataFrame:
     """All ``majority`` rows plus as many draws with replacement from the
-    ``minority`` rows; the draws replace the original minority rows."""
-    base = df.where(F.col(label) == F.lit(majority))
+    ``minority`` rows; the draws replace the original minority rows.
+
+    ``df`` is checkpointed once, so the count, the draw source and the kept
+    rows all read the same materialised rows instead of recomputing ``df``.
+    """
+    checkpoint_root(df.sparkSession)
+    fixed = df.checkpoint()
+    base = fixed.where(F.col(label) == F.lit(majority))
     n = base.count()
-    drawn = resample(df.where(F.col(label) == F.lit(minority)), n, seed).drop("draw_index")
+    drawn = resample(fixed.where(F.col(label) == F.lit(minority)), n, seed).drop("draw_index")
     return base.unionByName(drawn)
 
 

@@ -24,10 +24,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions import as_timestamp, body_mass_index, gap_days, midpoint
+from cohortflow.functions import body_mass_index, midpoint
 from cohortflow.operators.episodes import (
-    exclude_censored, exclude_terminal, keep_values, restrict_to, sequence_episodes,
-    with_label)
+    HOT_ENTITY_ROWS, alive_at_end, keep_values, label_uncensored, restrict_to,
+    sequence_episodes, with_label)
 from cohortflow.operators.features import from_source, measurement_block, stack_reduce
 from cohortflow.operators.temporal import asof_join
 from cohortflow.plans.clinical import (
@@ -87,8 +87,12 @@ def labelled_stays(admissions: DataFrame, icustays: DataFrame,
     ``day_mode`` chooses elapsed 24-hour periods or calendar-date differences.
     """
     stays = cohort_stays(admissions, icustays, types)
+    # The most stays any patient has in the whole table bounds the cohort's
+    # largest patient; measuring it needs no join.
+    largest = icustays.groupBy("subject_id").count().agg(F.max("count")).first()[0] or 0
     labelled = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id",
-                                 horizon_days, day_mode)
+                                 horizon_days, day_mode,
+                                 split=largest > HOT_ENTITY_ROWS)
     return labelled.select(*LABELLED_STAY_COLUMNS)
 
 
@@ -176,13 +180,10 @@ def stay_frame(t: Tables, horizon_days: int, day_mode: str) -> DataFrame:
                            horizon_days, day_mode)
     patients = t("patients", ["subject_id", "anchor_age", "gender", "dod"]).select(
         "subject_id", F.col("anchor_age").alias("age"), "gender", "dod")
-    dod = as_timestamp("dod")
-    alive = F.col("dod").isNull() | (dod >= F.col("outtime"))
-    uncensored = (F.col("dod").isNull() | (F.col("rn") > 1)
-                  | (gap_days(F.col("outtime"), dod, day_mode) > F.lit(horizon_days)))
     with_patient = (stays.join(patients, "subject_id")
-                         .withColumn("_alive", F.coalesce(alive, F.lit(False)))
-                         .withColumn("_uncensored", F.coalesce(uncensored, F.lit(False))))
+                         .withColumn("_alive", alive_at_end("dod", "outtime"))
+                         .withColumn("_uncensored", label_uncensored("dod", "outtime", "rn",
+                                                                     horizon_days, day_mode)))
     return (with_patient.join(stay_blocks(t), "stay_id")
                         .join(admission_values(t), "hadm_id"))
 
