@@ -32,15 +32,6 @@ def gap_days(start, end, day_mode: str = "elapsed") -> Column:
     raise ValueError(f"day_mode must be one of {DAY_MODES}, got {day_mode!r}")
 
 
-def day_bucket(c, bucket_days: int) -> Column:
-    """Number of the ``bucket_days``-wide block of calendar days holding the
-    value, counted from 1970-01-01. Calendar dates of a zone-less timestamp do
-    not depend on the session time zone, and the bucket never decreases as
-    time increases. NULL stays NULL."""
-    days = F.datediff(F.to_date(_col(c)), F.lit("1970-01-01").cast("date"))
-    return F.floor(days / F.lit(int(bucket_days))).cast("bigint")
-
-
 def within_horizon(gap, days: int) -> Column:
     """1 if the gap is below ``days`` (negative included), else 0 (NULL too)."""
     return F.when(_col(gap) < F.lit(days), F.lit(1)).otherwise(F.lit(0)).cast("bigint")

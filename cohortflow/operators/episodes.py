@@ -2,8 +2,8 @@
 
 An *episode* is a row with an entity key (a patient), a start and an end time
 (an ICU stay). Sequencing numbers a patient's episodes and looks at
-neighbours. Its windows run per (entity, time bucket), so a single entity
-with very many episodes does not land whole in one task.
+neighbours. For an entity with very many episodes its windows run per
+(entity, range piece), so the entity does not land whole in one task.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions import as_timestamp, day_bucket, gap_days, within_horizon
+from cohortflow.functions import as_timestamp, gap_days, within_horizon
+from cohortflow.operators.ranges import order_pieces
 
 
 def keep_values(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
@@ -30,18 +31,14 @@ def restrict_to(df: DataFrame, cohort: DataFrame, keys: str | Sequence[str]) ->
     return df.join(cohort.select(*keys), on=keys, how="left_semi")
 
 
-# Width in days of the time buckets that split one entity's timeline.
-DEFAULT_BUCKET_DAYS = 30
-
 # Largest number of episodes of one entity that a single window task takes
-# whole; an entity above it has its timeline split into time buckets.
+# whole; an entity above it is sequenced in range pieces.
 HOT_ENTITY_ROWS = 200_000
 
 
 def sequence_episodes(df: DataFrame, entity: str, start: str, end: str, id_col: str,
                       horizon_days: int, day_mode: str = "elapsed",
-                      bucket_days: int | None = DEFAULT_BUCKET_DAYS,
-                      split: bool | str = "auto",
+                      split: bool | str = "auto", pieces: int | None = None,
                       hot_entity_rows: int = HOT_ENTITY_ROWS) -> DataFrame:
     """Add neighbour times, day gaps, readmission labels and history counts.
 
@@ -59,20 +56,20 @@ def sequence_episodes(df: DataFrame, entity: str, start: str, end: str, id_col:
       id first).
 
     Whole-entity windows need one exchange but put each entity in one task.
-    When split, no window spans a whole entity: the windows run per (entity,
-    time bucket of ``bucket_days``), and the neighbours and counts that
-    cross bucket boundaries come from per-bucket summaries, which have one row
-    per (entity, bucket) and are windowed per entity cheaply; one entity
-    holding a large share of all episodes is then spread over many tasks.
-    ``split="auto"`` first measures the largest entity (one aggregation with
-    map-side partial counts) and splits only when it exceeds
-    ``hot_entity_rows``.
+    When split, no window spans a whole entity: rows are cut into range
+    pieces of the order (see :mod:`cohortflow.operators.ranges`), windows run
+    per (entity, piece), and the neighbours and counts that cross piece
+    boundaries come from per-piece summaries. An entity holding a large share
+    of all episodes, even at a single start time, is then spread over many
+    tasks. ``split="auto"`` first measures the largest entity (one
+    aggregation with map-side partial counts) and splits only when it exceeds
+    ``hot_entity_rows``. ``pieces`` defaults to the shuffle partition count.
     """
     next_start, prev_end = f"next_{start}", f"prev_{end}"
     if split == "auto":
         largest = df.groupBy(entity).count().agg(F.max("count")).first()[0] or 0
         split = largest > hot_entity_rows
-    if not split or bucket_days is None:
+    if not split:
         by_start = Window.partitionBy(entity).orderBy(F.col(start).asc(), F.col(id_col).asc())
         by_end = Window.partitionBy(entity).orderBy(F.col(end).desc_nulls_last(),
                                                     F.col(id_col).desc())
@@ -84,8 +81,8 @@ def sequence_episodes(df: DataFrame, entity: str, start: str, end: str, id_col:
               .withColumn("rn", F.row_number().over(by_end).cast("bigint"))
         )
     else:
-        sequenced = _sequence_by_buckets(df, entity, start, end, id_col, next_start, prev_end,
-                                         bucket_days)
+        sequenced = _sequence_by_pieces(df, entity, start, end, id_col, next_start, prev_end,
+                                        pieces)
     return (
         sequenced
         .withColumn("days_between_admissions", gap_days(end, next_start, day_mode))
@@ -96,65 +93,64 @@ def sequence_episodes(df: DataFrame, entity: str, start: str, end: str, id_col:
 
 
 def _join_null_safe(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on ``keys`` where NULL matches NULL (a NULL time forms its
-    own bucket)."""
+    """Left join on ``keys`` where NULL matches NULL (a NULL entity is one
+    entity, as in a window partition)."""
     renamed = summary.select(*[F.col(k).alias(f"_r{k}") for k in keys],
                              *[c for c in summary.columns if c not in keys])
     cond = [rows[k].eqNullSafe(renamed[f"_r{k}"]) for k in keys]
     return rows.join(renamed, cond, "left").drop(*[f"_r{k}" for k in keys])
 
 
-def _sequence_by_buckets(df: DataFrame, entity: str, start: str, end: str, id_col: str,
-                         next_start: str, prev_end: str, bucket_days: int) -> DataFrame:
-    """Neighbours, prior count and recency rank from bucketed windows.
+def _sequence_by_pieces(df: DataFrame, entity: str, start: str, end: str, id_col: str,
+                        next_start: str, prev_end: str, pieces: int | None) -> DataFrame:
+    """Neighbours, prior count and recency rank from windows per range piece.
 
-    Start order: rows are windowed per (entity, start bucket). A bucket's
-    first row takes its previous end from the last row of the nearest earlier
-    non-empty bucket, its last row takes its next start from the first row of
-    the nearest later one, and the prior count adds the rows of all earlier
-    buckets. End order (for ``rn``) is handled the same way with end buckets,
-    NULL ends forming the last bucket.
+    Start order: rows are cut into range pieces of (entity, start, id) and
+    windowed per (entity, piece). A piece's first row of an entity takes its
+    previous end from the last row of the entity's nearest earlier piece, its
+    last row takes its next start from the first row of the nearest later
+    one, and the prior count adds the entity's rows in all earlier pieces.
+    End order (for ``rn``) is handled the same way with pieces of (entity,
+    end descending with NULL last, id descending).
     """
     cols = df.columns
-    sb, eb = "_sb", "_eb"
-    rows = df.withColumn(sb, day_bucket(start, bucket_days)).withColumn(
-        eb, day_bucket(end, bucket_days))
+    start_order = [F.col(start).asc_nulls_first(), F.col(id_col).asc()]
+    rows = order_pieces(df, entity, start_order, pieces, "_sb")
 
-    # Start order within (entity, start bucket).
-    w_start = Window.partitionBy(entity, sb).orderBy(F.col(start).asc(), F.col(id_col).asc())
+    w_start = Window.partitionBy(entity, "_sb").orderBy(*start_order)
     local = (rows.withColumn("_lead", F.lead(start).over(w_start))
                  .withColumn("_lag", F.lag(end).over(w_start))
                  .withColumn("_pos", F.row_number().over(w_start)))
     order = F.struct(F.col(start), F.col(id_col))
-    start_summary = rows.groupBy(entity, sb).agg(
+    start_summary = rows.groupBy(entity, "_sb").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min_by(F.col(start), order).alias("_first_start"),
         F.max_by(F.col(end), order).alias("_last_end"))
-    across = Window.partitionBy(entity).orderBy(F.col(sb).asc_nulls_first())
+    across = Window.partitionBy(entity).orderBy(F.col("_sb").asc())
     start_summary = start_summary.select(
-        entity, sb, "_n",
+        entity, "_sb", "_n",
         F.lead("_first_start").over(across).alias("_next_first_start"),
         F.lag("_last_end").over(across).alias("_prev_last_end"),
         F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_before"))
-    by_start = _join_null_safe(local, start_summary, [entity, sb]).select(
-        *cols, eb,
+    by_start = _join_null_safe(local, start_summary, [entity, "_sb"]).select(
+        *cols,
         F.when(F.col("_pos") == F.col("_n"), F.col("_next_first_start"))
          .otherwise(F.col("_lead")).alias(next_start),
         F.when(F.col("_pos") == 1, F.col("_prev_last_end")).otherwise(F.col("_lag")).alias(prev_end),
         (F.col("_pos") - 1 + F.col("_before")).cast("bigint").alias("prior_admissions"))
 
-    # End order (latest end first, NULL ends last) within (entity, end bucket).
-    w_end = Window.partitionBy(entity, eb).orderBy(F.col(end).desc_nulls_last(),
-                                                   F.col(id_col).desc())
-    ranked = by_start.withColumn("_epos", F.row_number().over(w_end))
-    end_summary = rows.groupBy(entity, eb).agg(F.count(F.lit(1)).alias("_en"))
-    later = Window.partitionBy(entity).orderBy(F.col(eb).desc_nulls_last())
-    end_summary = end_summary.select(
-        entity, eb,
-        F.coalesce(F.sum("_en").over(later.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_after"))
-    return (_join_null_safe(ranked, end_summary, [entity, eb])
+    # End order: latest end first, NULL ends last, larger id first.
+    end_order = [F.col(end).desc_nulls_last(), F.col(id_col).desc()]
+    by_end = order_pieces(by_start, entity, end_order, pieces, "_eb")
+    w_end = Window.partitionBy(entity, "_eb").orderBy(*end_order)
+    ranked = by_end.withColumn("_epos", F.row_number().over(w_end))
+    earlier = Window.partitionBy(entity).orderBy(F.col("_eb").asc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    end_summary = (by_end.groupBy(entity, "_eb").agg(F.count(F.lit(1)).alias("_en"))
+                         .select(entity, "_eb",
+                                 F.coalesce(F.sum("_en").over(earlier), F.lit(0)).alias("_after")))
+    return (_join_null_safe(ranked, end_summary, [entity, "_eb"])
                   .withColumn("rn", (F.col("_epos") + F.col("_after")).cast("bigint"))
                   .select(*cols, next_start, prev_end, "prior_admissions", "rn"))
 

@@ -6,8 +6,10 @@ left time, ties kept. It never forms all (left, right) pairs: both sides are
 stacked and a running maximum carries the latest right time forward.
 
 A key can hold a large share of all rows, so the running maximum is computed
-in two levels: within (key, time bucket) partitions, and across buckets from a
-small per-bucket summary. No single task has to sort all rows of a hot key.
+in two levels: within (key, range piece) partitions (see
+:mod:`cohortflow.operators.ranges`), and across pieces from a small per-piece
+summary. No single task has to sort all rows of a hot key, even when they
+share one instant.
 """
 
 from __future__ import annotations
@@ -17,10 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions import day_bucket
-
-# Width in days of the time buckets that split one key's timeline.
-DEFAULT_BUCKET_DAYS = 30
+from cohortflow.operators.ranges import order_pieces
 
 
 def _keys(by: str | Sequence[str]) -> list[str]:
@@ -48,20 +47,20 @@ def rank_latest(df: DataFrame, key: str | Sequence[str], ts: str,
 
 
 def count_at_or_before(events: DataFrame, by: str | Sequence[str], ts: str,
-                       out: str = "_at_or_before",
-                       bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+                       out: str = "_at_or_before", pieces: int | None = None) -> DataFrame:
     """For each key and each distinct event time, the number of the key's
     events at or before that time (repeated rows counted).
 
-    Events are first counted per (key, time); a running sum runs per (key,
-    day bucket), and the events of earlier buckets come from per-bucket
-    totals windowed per key (one row per bucket), so no task holds a whole
-    key's timeline.
+    Events are first counted per (key, time) with partial aggregation; the
+    counts are cut into range pieces of (key, time), a running sum runs per
+    (key, piece), and the events of earlier pieces come from per-piece totals
+    windowed per key (one row per piece), so no task holds a whole key's
+    timeline.
     """
     keys = _keys(by)
     per_time = (events.where(F.col(ts).isNotNull())
-                      .groupBy(*keys, ts).agg(F.count(F.lit(1)).alias("_c"))
-                      .withColumn("_b", day_bucket(ts, bucket_days)))
+                      .groupBy(*keys, ts).agg(F.count(F.lit(1)).alias("_c")))
+    per_time = order_pieces(per_time, keys, [F.col(ts).asc()], pieces, "_b")
     running = Window.partitionBy(*keys, "_b").orderBy(ts).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     within = per_time.withColumn("_run", F.sum("_c").over(running))
@@ -76,7 +75,7 @@ def count_at_or_before(events: DataFrame, by: str | Sequence[str], ts: str,
 def rank_prior_pairs(left: DataFrame, right: DataFrame, by: str | Sequence[str],
                      left_ts: str, right_ts: str, left_id: str,
                      rank_col: str = "note_rank",
-                     bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+                     pieces: int | None = None) -> DataFrame:
     """:func:`prior_pairs` with each pair ranked newest first within its left
     row: 1 + the number of the left row's pairs with a strictly later right
     time (ties share a rank, gaps follow).
@@ -90,7 +89,7 @@ def rank_prior_pairs(left: DataFrame, right: DataFrame, by: str | Sequence[str],
     keys = _keys(by)
     pairs = prior_pairs(left, right, keys, left_ts, right_ts)
     per_left = pairs.groupBy(left_id).agg(F.count(F.lit(1)).alias("_pairs"))
-    at_or_before = count_at_or_before(right, keys, right_ts, "_le", bucket_days)
+    at_or_before = count_at_or_before(right, keys, right_ts, "_le", pieces)
     return (pairs.join(per_left, left_id)
                  .join(at_or_before, [*keys, right_ts])
                  .withColumn(rank_col, (F.lit(1) + F.col("_pairs") - F.col("_le")).cast("int"))
@@ -99,23 +98,19 @@ def rank_prior_pairs(left: DataFrame, right: DataFrame, by: str | Sequence[str],
 
 def latest_prior_time(left: DataFrame, right: DataFrame, by: str | Sequence[str],
                       left_ts: str, right_ts: str, left_id: str,
-                      out: str = "_asof_ts",
-                      bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+                      out: str = "_asof_ts", pieces: int | None = None) -> DataFrame:
     """Add ``out``: the greatest ``right_ts`` of the same ``by`` strictly
     before each left row's ``left_ts`` (NULL if none). ``left_id`` must
     identify left rows uniquely.
 
     Left and right times are stacked; at equal times left rows sort first, so
-    a right row at exactly ``left_ts`` does not count. Within each (key, time
-    bucket) a running maximum gives the latest earlier right time; the latest
-    right time of all earlier buckets comes from a per-bucket maximum, which
-    has one row per (key, bucket) and is cheap to window per key.
+    a right row at exactly ``left_ts`` does not count. The stacked rows are
+    cut into range pieces of (key, time, kind, left id); within each (key,
+    piece) a running maximum gives the latest earlier right time, and the
+    latest right time of all earlier pieces comes from a per-piece maximum,
+    which has one row per (key, piece) and is cheap to window per key.
     """
     keys = _keys(by)
-
-    def bucket(c):
-        return day_bucket(c, bucket_days)
-
     # Right side reduced to distinct times: duplicates add nothing to a maximum.
     right_times = (right.where(F.col(right_ts).isNotNull())
                         .select(*keys, F.col(right_ts).alias("_t"))
@@ -127,16 +122,17 @@ def latest_prior_time(left: DataFrame, right: DataFrame, by: str | Sequence[str]
                          F.col("_row"))
         .unionByName(right_times.select(*keys, "_t", F.lit(1).alias("_kind"),
                                         F.lit(None).cast(left.schema[left_id].dataType).alias("_row")))
-        .withColumn("_bucket", bucket("_t"))
     )
-    running = Window.partitionBy(*keys, "_bucket").orderBy("_t", "_kind").rowsBetween(
+    order = [F.col("_t").asc(), F.col("_kind").asc(), F.col("_row").asc()]
+    stacked = order_pieces(stacked, keys, order, pieces, "_bucket")
+    running = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     within = (stacked
               .withColumn("_within", F.max(F.when(F.col("_kind") == 1, F.col("_t"))).over(running))
               .where(F.col("_kind") == 0)
               .select(*keys, "_bucket", "_row", "_within"))
-    per_bucket = (right_times.withColumn("_bucket", bucket("_t"))
-                             .groupBy(*keys, "_bucket").agg(F.max("_t").alias("_bmax")))
+    per_bucket = (stacked.where(F.col("_kind") == 1)
+                         .groupBy(*keys, "_bucket").agg(F.max("_t").alias("_bmax")))
     carry = _carry_in(within, per_bucket, keys)
     resolved = (within.join(carry, on=[*keys, "_bucket"], how="left")
                       .select("_row", F.greatest("_within", "_carry").alias(out)))
@@ -144,11 +140,11 @@ def latest_prior_time(left: DataFrame, right: DataFrame, by: str | Sequence[str]
 
 
 def _carry_in(within: DataFrame, per_bucket: DataFrame, keys: list[str]) -> DataFrame:
-    """Latest right time in buckets before each left bucket.
+    """Latest right time in pieces before each left piece.
 
-    Left buckets (which may hold no right time) are stacked with the per-bucket
-    maxima; a running maximum over earlier buckets of the key gives the
-    carry-in. The relation has at most one row per (key, bucket).
+    Left pieces (which may hold no right time) are stacked with the per-piece
+    maxima; a running maximum over earlier pieces of the key gives the
+    carry-in. The relation has at most one row per (key, piece).
     """
     left_b = (within.select(*keys, "_bucket").distinct()
                     .withColumn("_bmax", F.lit(None).cast(per_bucket.schema["_bmax"].dataType)))
@@ -161,7 +157,7 @@ def _carry_in(within: DataFrame, per_bucket: DataFrame, keys: list[str]) -> Data
 
 def asof_join(left: DataFrame, right: DataFrame, by: str | Sequence[str],
               left_ts: str, right_ts: str, left_id: str,
-              bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+              pieces: int | None = None) -> DataFrame:
     """Backward as-of join keeping ties.
 
     Each left row is paired with every right row of the same ``by`` whose
@@ -171,7 +167,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: str | Sequence[str],
     """
     keys = _keys(by)
     with_time = latest_prior_time(left, right, keys, left_ts, right_ts, left_id,
-                                  "_asof_ts", bucket_days)
+                                  "_asof_ts", pieces)
     matched = with_time.where(F.col("_asof_ts").isNotNull())
     return (matched.join(right.withColumnRenamed(right_ts, "_asof_ts"),
                          on=[*keys, "_asof_ts"], how="inner")

@@ -15,8 +15,9 @@ Plan shape: the stay-level frame is small next to the measurement tables.
 Measurement tables are reduced per stay with map-side partial aggregation
 before they are joined, so no raw measurement row is shuffled. The exclusions
 only use stay and patient columns and run before the wide joins. Note text is
-the widest column: notes are partitioned once by (admission, patient),
-deduplicated there, and joined last on the same partitioning.
+the widest column: notes are deduplicated with map-side partial aggregation
+(copies collapse before the shuffle) and joined last, on a planner-inserted
+exchange that adaptive execution may split when one admission is hot.
 """
 
 from __future__ import annotations
@@ -152,8 +153,9 @@ def note_rows(t: Tables, source: str, horizon_days: int, day_mode: str) -> DataF
     """Discharge-note rows projected to the feature-table columns, grouped to
     distinct rows with ``copies`` = how many source rows each stands for.
 
-    Rows are partitioned by (admission, patient) first, so deduplication and
-    the later join on the same keys share one exchange of the note text.
+    The grouping runs with partial aggregation, so repeated copies of a note
+    collapse within each input task before any note text is shuffled; a note
+    copied very many times never reaches one task whole.
     """
     discharge = t("discharge", list(_NOTE_COLUMNS))
     if source == "same_admission":
@@ -167,8 +169,7 @@ def note_rows(t: Tables, source: str, horizon_days: int, day_mode: str) -> DataF
         notes = prior.select(*_NOTE_COLUMNS)
     else:
         raise ValueError(f"notes must be one of {NOTE_SOURCES}, got {source!r}")
-    return (notes.repartition("hadm_id", "subject_id")
-                 .groupBy(*_NOTE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")))
+    return notes.groupBy(*_NOTE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def stay_frame(t: Tables, horizon_days: int, day_mode: str) -> DataFrame:
@@ -191,8 +192,9 @@ def stay_frame(t: Tables, horizon_days: int, day_mode: str) -> DataFrame:
 def pair_with_notes(stay_frame: DataFrame, notes: DataFrame) -> DataFrame:
     """Pair stays with the note rows of their admission and patient.
 
-    The notes arrive hash-partitioned on (admission, patient) from
-    :func:`note_rows`, so only the narrow stay frame is shuffled for this join.
+    Both sides are shuffled on (admission, patient) by the planner, so
+    adaptive execution can split an admission holding a large share of all
+    notes into several tasks (each paired with that admission's stays).
     """
     return stay_frame.join(notes, ["hadm_id", "subject_id"])
 

@@ -35,15 +35,32 @@ def test_scans_read_only_needed_columns(spark):
     assert "subject_id" not in plan
 
 
-def test_note_text_is_shuffled_once(spark):
+def test_note_copies_collapse_before_the_shuffle(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         df = jobs.feature_table(spark, data_dir("sf0.01"))
-        plan = df._jdf.queryExecution().executedPlan()
-        exchanges = [n for n in plan.toString().splitlines() if "Exchange hashpartitioning" in n]
-        assert len([n for n in exchanges if "REPARTITION_BY_COL" in n]) == 1
-        assert not any("_note_subject" in n for n in exchanges)
+        plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # No user-fixed partitioning: every exchange may be split by adaptive execution.
+    assert "REPARTITION_BY_COL" not in plan
+    lines = plan.splitlines()
+    text_exchanges = [i for i, n in enumerate(lines) if "Exchange hashpartitioning" in n and "text#" in n]
+    assert text_exchanges
+    for i in text_exchanges:
+        assert "HashAggregate(keys=[" in lines[i + 1], "note rows reach the shuffle undeduplicated"
+
+
+def test_hot_patient_sequencing_uses_range_pieces(spark):
+    from cohortflow.operators.episodes import sequence_episodes
+    stays = spark.read.parquet(data_dir("sf0.01") + "/icustays.parquet").select(
+        "stay_id", "subject_id", "intime", "outtime")
+    df = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id", 30,
+                           split="auto", hot_entity_rows=1)
+    plan = physical_plan(df)
+    # The start-order pieces are already checkpointed into the end-order
+    # input; the remaining windows run per (patient, end-order piece).
+    windows = [n for n in plan.splitlines() if "Window [" in n]
+    assert windows and any("_eb#" in n.split("windowspecdefinition")[-1] for n in windows)

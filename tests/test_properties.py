@@ -28,7 +28,7 @@ def test_sequencing_properties(spark, stays):
                                      "outtime timestamp_ntz")
     whole = sequence_episodes(df, "subject_id", "intime", "outtime", "stay_id", 30, split=False)
     split = sequence_episodes(df, "subject_id", "intime", "outtime", "stay_id", 30,
-                              bucket_days=3, split=True)
+                              pieces=3, split=True)
     got = sorted(tuple(r) for r in whole.collect())
     assert got == sorted(tuple(r) for r in split.collect())
     by_patient = {}

@@ -28,7 +28,7 @@ def sequenced(spark, rows, day_mode="elapsed"):
     whole = sequence_episodes(df, "subject_id", "intime", "outtime", "stay_id", 30, day_mode,
                               split=False)
     split = sequence_episodes(df, "subject_id", "intime", "outtime", "stay_id", 30, day_mode,
-                              bucket_days=1, split=True)
+                              pieces=4, split=True)
     assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in split.collect())
     return {r["stay_id"]: r for r in whole.collect()}
 
@@ -233,16 +233,16 @@ def test_feature_slice_positions():
     assert len(FEATURE_COLUMNS) == 97 and len(FEATURE_COLUMNS[63:88]) == 25
 
 
-def test_bucketed_sequencing_equals_whole_entity_windows(spark):
+def test_pieced_sequencing_equals_whole_entity_windows(spark):
     from conftest import data_dir
     root = data_dir("odd")
     stays = spark.read.parquet(f"{root}/icustays.parquet").select(
         "stay_id", "subject_id", "intime", "outtime")
     whole = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id", 30,
                               split=False)
-    for width in (1, 7, 365):
+    for pieces in (2, 5, 16):
         split = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id", 30,
-                                  bucket_days=width, split=True)
+                                  pieces=pieces, split=True)
         assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in whole.collect())
 
 
@@ -261,9 +261,25 @@ def test_pair_ranks_from_counts_equal_window_ranks(spark):
     by_window = rank_latest(prior_pairs(stays, notes, "subject_id", "intime", "charttime"),
                             "stay_id", "charttime")
     by_counts = rank_prior_pairs(stays, notes, "subject_id", "intime", "charttime", "stay_id",
-                                 bucket_days=7)
+                                 pieces=3)
     cols = ["stay_id", "note_id", "charttime", "note_rank"]
     assert sorted(tuple(r) for r in by_counts.select(cols).collect()) == \
         sorted(tuple(r) for r in by_window.select(cols).collect())
     ranks = sorted((r["note_id"], r["note_rank"]) for r in by_counts.where("stay_id = 1").collect())
     assert ranks == [("a", 4), ("b", 1), ("b", 1), ("c", 1), ("e", 5)]
+
+
+def test_hot_instant_of_one_patient_spans_pieces(spark):
+    from cohortflow.operators.ranges import order_pieces
+    # One patient with 60 stays starting at the same instant, a few others.
+    rows = [(i, 1, ts("2130-01-01 00:00"), ts("2130-01-02 00:00") if i % 7 else None)
+            for i in range(60)]
+    rows += [(100 + i, 2 + i % 2, ts("2130-01-0%d 00:00" % (i + 1)), ts("2130-01-0%d 12:00" % (i + 1)))
+             for i in range(5)]
+    df = spark.createDataFrame(rows, STAY_SCHEMA)
+    cut = order_pieces(df, "subject_id", [F.col("intime").asc_nulls_first(), F.col("stay_id").asc()],
+                       8, "_p")
+    assert cut.where("subject_id = 1").select("_p").distinct().count() > 1
+    got = sequenced(spark, rows)
+    assert sorted(got[i]["prior_admissions"] for i in range(60)) == list(range(60))
+    assert sorted(got[i]["rn"] for i in range(60)) == list(range(1, 61))
