@@ -18,6 +18,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quoted(name: str) -> str:
+    """A column name quoted for a SQL expression string."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def gap_days(start, end, day_mode: str = "elapsed") -> Column:
     """Signed whole days from ``start`` to ``end``; NULL if either is NULL.
 
@@ -44,6 +49,9 @@ def as_timestamp(c) -> Column:
 
 def midpoint(low, high) -> Column:
     """``(low + high) / 2``; NULL if either end is NULL."""
+    if isinstance(low, str) and isinstance(high, str):
+        # One expression string: a single call to build, same plan.
+        return F.expr(f"({quoted(low)} + {quoted(high)}) / 2.0")
     return (_col(low) + _col(high)) / F.lit(2.0)
 
 

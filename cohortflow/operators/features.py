@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.functions import body_mass_index, midpoint
+from cohortflow.functions import body_mass_index, midpoint, quoted
 from cohortflow.sources.tables import nan_to_null
 
 
@@ -32,11 +32,10 @@ def last_observed_columns(ts: str, cols: Sequence[str], prefix: str = "last_") -
     picks the latest time and, among readings at that time, the largest
     value. Each column is resolved independently.
     """
-    out = []
-    for c in cols:
-        latest = F.max(F.when(F.col(c).isNotNull(), F.struct(F.col(ts).alias("t"), F.col(c).alias("v"))))
-        out.append(latest.getField("v").alias(f"{prefix}{c}"))
-    return out
+    t = quoted(ts)
+    return [F.expr(f"max(CASE WHEN {quoted(c)} IS NOT NULL "
+                   f"THEN named_struct('t', {t}, 'v', {quoted(c)}) END).v").alias(f"{prefix}{c}")
+            for c in cols]
 
 
 def summarize(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
@@ -122,7 +121,7 @@ def stack_reduce(key: str, sources: Mapping[str, DataFrame], aggregates: Sequenc
 
 def from_source(name: str, column: str) -> Column:
     """The value of ``column`` on rows of source ``name`` (for stack_reduce)."""
-    return F.when(F.col("_src") == F.lit(name), F.col(column))
+    return F.expr(f"CASE WHEN _src = '{name}' THEN {quoted(column)} END")
 
 
 def lab_midpoints(df: DataFrame, key: str, names: Sequence[str]) -> DataFrame:

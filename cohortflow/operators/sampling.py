@@ -5,10 +5,13 @@ run. Here the source rows get a dense index 0..m-1 and draw i picks row
 ``hash(seed, i) mod m``: exactly n rows, reproducible for a seed, and every
 draw independent and uniform (up to a bias below m / 2**63).
 
-The dense index needs no global sort or single-partition window: the source
-is checkpointed (so its partitions are fixed), rows are numbered within their
-partition by ``monotonically_increasing_id`` and shifted by the row count of
-all earlier partitions. Only the per-partition counts reach the driver.
+The dense index follows a total order of the rows' contents -- a hash of the
+row, then its values -- so the same rows get the same indices whatever order
+shuffles deliver them in. The order is a distributed sort (range partitioned,
+the hash spreading any hot value); the sorted source is checkpointed, rows are
+numbered within their partition by ``monotonically_increasing_id`` and shifted
+by the row count of all earlier partitions. Only the per-partition counts
+reach the driver; no single-partition window is used.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions import quoted
 from cohortflow.session import checkpoint_root
 
 # Below this many source rows the indexed source (narrow projections only) is
@@ -29,10 +33,13 @@ _ROW_BITS = 33
 
 
 def dense_index(df: DataFrame, out: str = "_idx") -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` and number its rows 0..m-1; returns (indexed, m)."""
+    """Checkpoint ``df`` in content order and number its rows 0..m-1;
+    returns (indexed, m). Equal rows are interchangeable, so the numbering
+    depends only on the multiset of rows."""
     spark = df.sparkSession
     checkpoint_root(spark)
-    fixed = df.checkpoint()
+    values = [F.col(quoted(c)) for c in df.columns]
+    fixed = df.orderBy(F.xxhash64(*values), *values).checkpoint()
     with_id = fixed.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright("_mid", _ROW_BITS)
     counts = sorted((r["_p"], r["c"]) for r in

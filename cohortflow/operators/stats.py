@@ -6,7 +6,8 @@ class or per bin) used as parameters of the next pass.
 
 Exact quantiles never gather a column into one task: :func:`exact_quantiles`
 narrows each target rank with bucket counts over the value range, pass after
-pass, and collects values only once a rank's candidate window is small.
+pass, and picks the value on the executors once a rank's candidate window is
+small; each pass returns one row per open rank.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,16 +48,17 @@ def to_long(df: DataFrame, cols: Sequence[str], value_type: str = "double",
     decimals); otherwise values are cast to ``value_type`` and NaN becomes
     NULL.
     """
+    if not as_text:
+        # One cast per column in a single projection, then Spark's unpivot.
+        casts = [f"CAST(`{c}` AS {value_type}) AS `{c}`" for c in cols]
+        long = df.selectExpr(*[f"`{k}`" for k in keep], *casts).unpivot(
+            list(keep), list(cols), "column", "value")
+        return nan_to_null(long, ["value"]) if value_type == "double" else long
     types = {f.name: f.dataType for f in df.schema.fields}
-    cells = []
-    for c in cols:
-        v = value_text(F.col(c), types[c]) if as_text else F.col(c).cast(value_type)
-        cells.append(F.struct(F.lit(c).alias("column"), v.alias("value")))
-    long = df.select(*keep, F.explode(F.array(*cells)).alias("_cell")).select(
+    cells = [F.struct(F.lit(c).alias("column"), value_text(F.col(c), types[c]).alias("value"))
+             for c in cols]
+    return df.select(*keep, F.explode(F.array(*cells)).alias("_cell")).select(
         *keep, "_cell.column", "_cell.value")
-    if not as_text and value_type == "double":
-        long = nan_to_null(long, ["value"])
-    return long
 
 
 # --------------------------------------------------------------------------
@@ -172,9 +174,11 @@ def exact_quantiles(spark: SparkSession, long: DataFrame, key: str, value: str,
     hold it and the count of values below the window. Each pass counts the
     values of every open window in ``buckets`` equal-width buckets (with their
     actual min and max) in one aggregation, and the window shrinks to the
-    bucket holding the rank. A window whose values are all equal is resolved;
-    one with at most ``gather_limit`` values is read directly. Every pass
-    returns at most (ranks x buckets) rows to the driver.
+    bucket holding the rank; the bucket is picked on the executors by a
+    running count over that rank's bucket rows. A window whose values are all
+    equal is resolved; one with at most ``gather_limit`` values is ordered
+    in one task and the value at the rank is picked there. Every pass returns
+    one row per open rank to the driver.
 
     ``long`` is scanned once per pass; callers should pass materialised data.
     Returns {(key, p): quantile}; keys without values are absent.
@@ -195,7 +199,18 @@ def exact_quantiles(spark: SparkSession, long: DataFrame, key: str, value: str,
     found = {}
     key_type = long.schema[key].dataType
     schema = T.StructType([T.StructField("_t", T.IntegerType()), T.StructField("_k", key_type),
-                           T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())])
+                           T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType()),
+                           T.StructField("_off", T.LongType())])
+
+    def in_windows(open_windows):
+        # Bounded: one row per open rank, broadcast to the scan.
+        ids = {t: i for i, t in enumerate(open_windows)}
+        rows = [(ids[t], t[0], w[0], w[1], t[1] - w[2]) for t, w in open_windows.items()]
+        tdf = spark.createDataFrame(rows, schema)
+        inside = (clean.join(F.broadcast(tdf), "_k")
+                       .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))))
+        return ids, inside
+
     while windows:
         for tgt, (lo, hi, below, n) in list(windows.items()):
             if lo == hi:
@@ -205,41 +220,35 @@ def exact_quantiles(spark: SparkSession, long: DataFrame, key: str, value: str,
             break
         small = {t: w for t, w in windows.items() if w[3] <= gather_limit}
         large = {t: w for t, w in windows.items() if w[3] > gather_limit}
-        ids = {t: i for i, t in enumerate(list(small) + list(large))}
         if small:
-            rows = [(ids[t], t[0], w[0], w[1]) for t, w in small.items()]
-            tdf = spark.createDataFrame(rows, schema)
-            # Bounded: one row per open rank; values gathered are at most
-            # gather_limit per rank.
-            got = (clean.join(F.broadcast(tdf), "_k")
-                        .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-                        .groupBy("_t").agg(F.sort_array(F.collect_list("_v")).alias("vals"))
-                        .collect())
-            by_id = {r["_t"]: r["vals"] for r in got}
-            for t, (lo, hi, below, n) in small.items():
-                found[t] = by_id[ids[t]][t[1] - below]
+            ids, inside = in_windows(small)
+            # At most gather_limit values per rank are ordered in one task.
+            order = Window.partitionBy("_t").orderBy("_v")
+            got = (inside.withColumn("_i", F.row_number().over(order) - 1)
+                         .where(F.col("_i") == F.col("_off"))
+                         .select("_t", "_v").collect())
+            by_id = {r["_t"]: r["_v"] for r in got}
+            for t in small:
+                found[t] = by_id[ids[t]]
                 del windows[t]
         if large:
-            rows = [(ids[t], t[0], w[0], w[1]) for t, w in large.items()]
-            tdf = spark.createDataFrame(rows, schema)
+            ids, inside = in_windows(large)
             width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
             b = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
-            got = (clean.join(F.broadcast(tdf), "_k")
-                        .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-                        .groupBy("_t", b.alias("_b"))
-                        .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"),
-                             F.max("_v").alias("mx"))
-                        .collect())
-            per = {}
-            for r in got:
-                per.setdefault(r["_t"], []).append((r["_b"], r["c"], r["mn"], r["mx"]))
+            counted = (inside.groupBy("_t", "_off", b.alias("_b"))
+                             .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"),
+                                  F.max("_v").alias("mx")))
+            # At most ``buckets`` rows per rank are ordered in one task.
+            before = Window.partitionBy("_t").orderBy("_b").rowsBetween(
+                Window.unboundedPreceding, -1)
+            got = (counted.withColumn("_acc", F.coalesce(F.sum("c").over(before), F.lit(0)))
+                          .where((F.col("_acc") <= F.col("_off"))
+                                 & (F.col("_off") < F.col("_acc") + F.col("c")))
+                          .select("_t", "mn", "mx", "_acc", "c").collect())
+            by_id = {r["_t"]: r for r in got}
             for t, (lo, hi, below, n) in large.items():
-                acc = below
-                for _, c, mn, mx in sorted(per[ids[t]]):
-                    if t[1] < acc + c:
-                        windows[t] = (mn, mx, acc, c)
-                        break
-                    acc += c
+                r = by_id[ids[t]]
+                windows[t] = (r["mn"], r["mx"], below + r["_acc"], r["c"])
     out = {}
     for (g, p), (a, b, frac) in targets.items():
         va, vb = found[(g, a)], found[(g, b)]

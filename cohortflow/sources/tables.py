@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = (
@@ -42,13 +41,15 @@ def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
     targets = set(columns) if columns is not None else None
     out = []
     for field in df.schema.fields:
-        name = field.name
+        name = "`" + field.name.replace("`", "``") + "`"
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)) and (
-                targets is None or name in targets):
-            out.append(F.nanvl(F.col(name), F.lit(None).cast(field.dataType)).alias(name))
+                targets is None or field.name in targets):
+            out.append(f"nanvl({name}, CAST(NULL AS {field.dataType.simpleString()})) AS {name}")
         else:
-            out.append(F.col(name))
-    return df.select(*out)
+            out.append(name)
+    # One projection built from expression strings: a single call however
+    # wide the table.
+    return df.selectExpr(*out)
 
 
 class Tables:
