@@ -10,9 +10,11 @@ log) and must stay the same across restarts of one logical stream. Each
   distinct rows exactly once.
 - vitals: per-stay streaming aggregations (mean, max, min, last observed) in
   update mode; changed stays go to a :class:`KeyedChangelog`.
-- labelled stays: the state of a patient is the list of their cohort stays;
-  when a stay arrives, every stay of that patient is relabelled and emitted,
-  since a later stay changes the labels, gaps and ranks of earlier ones.
+- labelled stays: each micro-batch appends its cohort stays to a stay log
+  (a keyed changelog on shared storage) and re-sequences, with the batch
+  operator, every stay of the patients it touched, since a later stay changes
+  the labels, gaps and ranks of earlier ones. No patient's stays are held in
+  one state row or one task.
 - feature table: note rows stream in and are joined with the per-stay
   feature frame computed from the current tables when the query starts.
 """
@@ -23,14 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from cohortflow.operators.episodes import sequence_episodes
 from cohortflow.operators.features import last_observed_columns, summary_columns
 from cohortflow.plans import cohort
 from cohortflow.plans.clinical import EMERGENCY_ADMISSION_TYPES, HORIZON_DAYS, VITALS
 from cohortflow.session import checkpoint_root
 from cohortflow.sources.tables import Tables, nan_to_null
-from cohortflow.streaming import episode_state
 from cohortflow.streaming.sinks import KeyedChangelog, stream_table
 
 NOTE_COLUMNS = ("note_id", "subject_id", "hadm_id", "note_type", "note_seq", "charttime",
@@ -130,25 +131,62 @@ LABELLED_SCHEMA = T.StructType([
     T.StructField("los", T.DoubleType()),
 ])
 
+STAY_LOG_SCHEMA = T.StructType([
+    T.StructField("stay_id", T.LongType()),
+    T.StructField("hadm_id", T.LongType()),
+    T.StructField("subject_id", T.LongType()),
+    T.StructField("intime", T.TimestampNTZType()),
+    T.StructField("outtime", T.TimestampNTZType()),
+    T.StructField("los", T.DoubleType()),
+])
+
+
+class RelabelTouchedPatients:
+    """``foreachBatch`` callback keeping readmission labels current.
+
+    A batch's stays are stored as that epoch in the stay log; then all logged
+    stays of the patients present in the batch are sequenced again by
+    :func:`~cohortflow.operators.episodes.sequence_episodes` (which splits a
+    patient with very many stays over many tasks) and stored as that epoch in
+    the label changelog. A replayed batch writes the same rows again under a
+    new attempt, which readers collapse.
+    """
+
+    def __init__(self, stay_log: str, labels: str, horizon_days: int, day_mode: str):
+        self.log = KeyedChangelog(stay_log, ["stay_id"], STAY_LOG_SCHEMA)
+        self.labels = KeyedChangelog(labels, ["stay_id"], LABELLED_SCHEMA)
+        self.horizon_days = horizon_days
+        self.day_mode = day_mode
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        self.log.write_batch(batch, epoch_id)
+        touched = batch.select("subject_id").distinct()
+        stays = self.log.read(spark, within=touched)
+        labelled = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id",
+                                     self.horizon_days, self.day_mode)
+        self.labels.write_batch(labelled, epoch_id)
+
+
 def start_labelled_stays(spark: SparkSession, root: str, output: str, checkpoint: str,
                          horizon_days: int = HORIZON_DAYS, day_mode: str = "elapsed",
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         stay_log: str | None = None) -> StreamingQuery:
     """Readmission labels kept current while ICU stays stream in; admissions
-    are read as a table."""
+    are read as a table. ``stay_log`` (default: a folder inside
+    ``checkpoint``) holds every cohort stay seen and must persist with the
+    checkpoint."""
     emergency = (Tables(spark, root)("admissions", ["hadm_id", "admission_type"])
                  .where(F.col("admission_type").isin(list(EMERGENCY_ADMISSION_TYPES)))
                  .select("hadm_id"))
     stays = (stream_table(spark, root, "icustays", max_files_per_trigger)
-             .select("stay_id", "hadm_id", "subject_id", "intime", "outtime", "los")
+             .select(*STAY_LOG_SCHEMA.fieldNames())
              .join(emergency, "hadm_id", "left_semi"))
-    labelled = stays.groupBy("subject_id").applyInPandasWithState(
-        episode_state.labels_fn(horizon_days, day_mode), LABELLED_SCHEMA, episode_state.STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout)
-    sink = KeyedChangelog(output, ["stay_id"], LABELLED_SCHEMA)
-    writer = (labelled.writeStream.outputMode("update").foreachBatch(sink.write_batch)
-                      .option("checkpointLocation", checkpoint))
+    relabel = RelabelTouchedPatients(stay_log or f"{checkpoint.rstrip('/')}/stay_log", output,
+                                     horizon_days, day_mode)
+    writer = (stays.writeStream.foreachBatch(relabel)
+                   .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 

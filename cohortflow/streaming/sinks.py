@@ -68,13 +68,19 @@ class KeyedChangelog:
         target = f"{self.path}/epoch={int(epoch_id)}/attempt={uuid.uuid4().hex}"
         batch.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(target)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current table: per key, the row from the latest epoch."""
+    def read(self, spark: SparkSession, within: DataFrame | None = None) -> DataFrame:
+        """Current table: per key, the row from the latest epoch.
+
+        ``within`` (a relation of values of some stored columns) keeps only
+        rows matching it, applied as a semi-join before the aggregation.
+        """
         if not _exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
         stored = T.StructType(list(self.schema.fields) + [T.StructField("epoch", T.LongType()),
                                                           T.StructField("attempt", T.StringType())])
         raw = spark.read.schema(stored).parquet(self.path)
+        if within is not None:
+            raw = raw.join(within, within.columns, "left_semi")
         values = [c for c in self.schema.fieldNames() if c not in self.key]
         # Ties on the epoch come only from repeated attempts of one batch,
         # whose rows are equal, so max_by's choice among them is immaterial.
