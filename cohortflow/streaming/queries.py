@@ -5,9 +5,9 @@ Each ``start_*`` function starts a query and returns the ``StreamingQuery``;
 log) and must stay the same across restarts of one logical stream. Each
 ``read_*`` function returns the current result from the query's output.
 
-- notes: ``dropDuplicates`` over whole rows keeps one copy of each distinct
-  note row, with the seen rows in the state store; a file sink appends new
-  distinct rows exactly once.
+- notes: ``dropDuplicates`` keeps one copy of each distinct note row, with a
+  compact key per seen row (text as a SHA-256 digest) in the state store; a
+  file sink appends new distinct rows exactly once.
 - vitals: per-stay streaming aggregations (mean, max, min, last observed) in
   update mode; changed stays go to a :class:`KeyedChangelog`.
 - labelled stays: each micro-batch appends its cohort stays to a stay log
@@ -49,9 +49,16 @@ def _trigger(writer, available_now: bool):
 def start_notes_dedup(spark: SparkSession, root: str, output: str, checkpoint: str,
                       max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Keep each distinct discharge-note row once across all batches."""
+    """Keep each distinct discharge-note row once across all batches.
+
+    The state store keeps one key per distinct row: the row with its text
+    replaced by the text's SHA-256 digest and length, so state grows with the
+    number of notes rather than with their text.
+    """
     notes = stream_table(spark, root, "discharge", max_files_per_trigger).select(*NOTE_COLUMNS)
-    writer = (notes.dropDuplicates(list(NOTE_COLUMNS))
+    digest = {"_text_sha256": F.sha2("text", 256), "_text_length": F.length("text")}
+    key = [c for c in NOTE_COLUMNS if c != "text"] + list(digest)
+    writer = (notes.withColumns(digest).dropDuplicates(key).drop(*digest)
                    .writeStream.format("parquet").outputMode("append")
                    .option("path", output).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
