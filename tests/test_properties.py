@@ -1,4 +1,4 @@
-"""Properties of per-patient sequencing on generated stay histories."""
+"""Properties of per-patient sequencing and the as-of join on generated histories."""
 
 import datetime as dt
 
@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from cohortflow.operators.episodes import sequence_episodes
+from cohortflow.operators.temporal import asof_join
 
 BASE = dt.datetime(2130, 1, 1)
 
@@ -44,3 +45,28 @@ def test_sequencing_properties(spark, stays):
             assert a["readmitted_next"] == b["is_readmission"]
             assert (a["intime"], a["stay_id"]) < (b["intime"], b["stay_id"])
         assert seq[-1]["next_intime"] is None and seq[0]["prev_outtime"] is None
+
+
+# Times on a coarse grid (whole days), so equal times and ties are common.
+event = st.tuples(st.integers(min_value=1, max_value=3), st.integers(min_value=0, max_value=6))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(event, min_size=1, max_size=20), st.lists(event, min_size=0, max_size=20),
+       st.integers(min_value=1, max_value=6))
+def test_asof_join_equals_brute_force(spark, lefts, rights, pieces):
+    left = spark.createDataFrame(
+        [(i, k, BASE + dt.timedelta(days=d)) for i, (k, d) in enumerate(lefts)],
+        "stay_id bigint, subject_id bigint, intime timestamp_ntz")
+    right_rows = [(k, f"n{j}", BASE + dt.timedelta(days=d)) for j, (k, d) in enumerate(rights)]
+    right = spark.createDataFrame(right_rows,
+                                  "subject_id bigint, note_id string, charttime timestamp_ntz")
+    got = sorted((r["stay_id"], r["note_id"]) for r in asof_join(
+        left, right, "subject_id", "intime", "charttime", "stay_id", pieces=pieces).collect())
+    want = []
+    for i, (k, d) in enumerate(lefts):
+        earlier = [(t, n) for (kk, n, t) in right_rows if kk == k and t < BASE + dt.timedelta(days=d)]
+        if earlier:
+            latest = max(t for t, _ in earlier)
+            want += [(i, n) for t, n in earlier if t == latest]
+    assert got == sorted(want)
