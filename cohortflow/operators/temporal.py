@@ -41,7 +41,12 @@ def prior_pairs(left: DataFrame, right: DataFrame, by: str | Sequence[str],
 def rank_latest(df: DataFrame, key: str | Sequence[str], ts: str,
                 rank_col: str = "note_rank") -> DataFrame:
     """Rank rows of each ``key`` newest first; equal times share a rank and
-    leave gaps (1, 1, 3)."""
+    leave gaps (1, 1, 3).
+
+    One window per key: each key is sorted in one task. For ranks over the
+    (stay, earlier note) pairs, where one stay may have very many pairs, use
+    :func:`rank_prior_pairs`, which gets the same ranks from counts.
+    """
     w = Window.partitionBy(*_keys(key)).orderBy(F.col(ts).desc())
     return df.withColumn(rank_col, F.rank().over(w).cast("int"))
 
