@@ -43,8 +43,25 @@ def _narrow(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return nan_to_null(df.select(*cols)).checkpoint()
 
 
-def _value_summary(df: DataFrame, column: str, by: str | None = None) -> dict:
-    """count, min, max and sample std of a column, per class if ``by``."""
+def _memoized(memo: dict | None, key: tuple, compute):
+    """``compute()``, remembered in ``memo`` under ``key`` when a memo is
+    given (reports that ask for the same summary of the same data)."""
+    if memo is None:
+        return compute()
+    if key not in memo:
+        memo[key] = compute()
+    return memo[key]
+
+
+def _value_summary(df: DataFrame, column: str, by: str | None = None,
+                   memo: dict | None = None, scope: str | None = None) -> dict:
+    """count, min, max and sample std of a column, per class if ``by``.
+    ``scope`` names the class column ``df`` was restricted to (for ``memo``)."""
+    return _memoized(memo, ("summary", scope, column, by),
+                     lambda: _compute_value_summary(df, column, by))
+
+
+def _compute_value_summary(df: DataFrame, column: str, by: str | None) -> dict:
     vals = df.where(F.col(column).isNotNull())
     keys = [by] if by else []
     if by:
@@ -56,10 +73,17 @@ def _value_summary(df: DataFrame, column: str, by: str | None = None) -> dict:
     return {(r[by] if by else None): (r["n"], r["lo"], r["hi"], r["std"]) for r in rows}
 
 
-def _auto_bins(df: DataFrame, column: str) -> tuple[float, float, int]:
+def _auto_bins(df: DataFrame, column: str, memo: dict | None = None,
+               scope: str | None = None) -> tuple[float, float, int]:
     """Edges and bin count of the automatic rule over all non-NULL values."""
+    return _memoized(memo, ("auto_bins", scope, column),
+                     lambda: _compute_auto_bins(df, column, memo, scope))
+
+
+def _compute_auto_bins(df: DataFrame, column: str, memo: dict | None,
+                       scope: str | None) -> tuple[float, float, int]:
     spark = df.sparkSession
-    summary = _value_summary(df, column)
+    summary = _value_summary(df, column, None, memo, scope)
     if not summary:
         return 0.0, 1.0, 1
     n, lo, hi, _ = summary[None]
@@ -70,8 +94,9 @@ def _auto_bins(df: DataFrame, column: str) -> tuple[float, float, int]:
     return lo, hi, k
 
 
-def _fixed_bins(df: DataFrame, column: str, k: int) -> tuple[float, float, int]:
-    summary = _value_summary(df, column)
+def _fixed_bins(df: DataFrame, column: str, k: int, memo: dict | None = None,
+                scope: str | None = None) -> tuple[float, float, int]:
+    summary = _value_summary(df, column, None, memo, scope)
     if not summary:
         return 0.0, 1.0, k
     _, lo, hi, _ = summary[None]
@@ -79,25 +104,34 @@ def _fixed_bins(df: DataFrame, column: str, k: int) -> tuple[float, float, int]:
     return lo, hi, k
 
 
+def _prepared(features: DataFrame, cols: Sequence[str], narrowed: bool) -> DataFrame:
+    """``features`` itself when the caller already narrowed and checkpointed
+    it, else its narrowed checkpoint."""
+    return features if narrowed else _narrow(features, cols)
+
+
 def histogram_fixed(features: DataFrame, column: str = "age",
-                    bins: int = AGE_HISTOGRAM_BINS) -> DataFrame:
-    data = _narrow(features, [column])
-    lo, hi, k = _fixed_bins(data, column, bins)
+                    bins: int = AGE_HISTOGRAM_BINS, *, narrowed: bool = False,
+                    memo: dict | None = None) -> DataFrame:
+    data = _prepared(features, [column], narrowed)
+    lo, hi, k = _fixed_bins(data, column, bins, memo)
     return stats.histogram(data, column, lo, hi, k)
 
 
-def histogram_auto(features: DataFrame, column: str = "los") -> DataFrame:
-    data = _narrow(features, [column])
-    lo, hi, k = _auto_bins(data, column)
+def histogram_auto(features: DataFrame, column: str = "los", *, narrowed: bool = False,
+                   memo: dict | None = None) -> DataFrame:
+    data = _prepared(features, [column], narrowed)
+    lo, hi, k = _auto_bins(data, column, memo)
     return stats.histogram(data, column, lo, hi, k)
 
 
-def histogram_by_class(features: DataFrame, column: str = "los", by: str = LABEL) -> DataFrame:
+def histogram_by_class(features: DataFrame, column: str = "los", by: str = LABEL, *,
+                       narrowed: bool = False, memo: dict | None = None) -> DataFrame:
     """Per-class histograms on edges computed over both classes together."""
-    data = _narrow(features, [column, by]).where(
+    data = _prepared(features, [column, by], narrowed).where(
         F.col(column).isNotNull() & F.col(by).isNotNull())
-    lo, hi, k = _auto_bins(data, column)
-    classes = sorted(_value_summary(data, column, by))
+    lo, hi, k = _auto_bins(data, column, memo, by)
+    classes = sorted(_value_summary(data, column, by, memo, by))
     return stats.histogram(data, column, lo, hi, k, by=by, classes=classes)
 
 
@@ -120,16 +154,17 @@ def _empty(spark, schema: str) -> DataFrame:
 
 
 def density_overlay(features: DataFrame, column: str = "age",
-                    bins: int = AGE_HISTOGRAM_BINS) -> DataFrame:
+                    bins: int = AGE_HISTOGRAM_BINS, *, narrowed: bool = False,
+                    memo: dict | None = None) -> DataFrame:
     """Density of ``column`` scaled to the counts of a ``bins``-bin histogram
     (``bins=None``: the automatic bin count)."""
     schema = "grid_index int, x double, density double, count_density double"
-    data = _narrow(features, [column])
-    summary = _value_summary(data, column)
+    data = _prepared(features, [column], narrowed)
+    summary = _value_summary(data, column, None, memo)
     if bins is None:
-        lo, hi, k = _auto_bins(data, column)
+        lo, hi, k = _auto_bins(data, column, memo)
     else:
-        lo, hi, k = _fixed_bins(data, column, bins)
+        lo, hi, k = _fixed_bins(data, column, bins, memo)
     dens, _ = _kde(data, column, summary, lambda c, s, h: (s[1], s[2]), None)
     if dens is None:
         return _empty(features.sparkSession, schema)
@@ -139,13 +174,14 @@ def density_overlay(features: DataFrame, column: str = "age",
                        (F.col("density") * F.lit(float(n) * width)).alias("count_density"))
 
 
-def density_by_class(features: DataFrame, column: str = "age", by: str = LABEL) -> DataFrame:
+def density_by_class(features: DataFrame, column: str = "age", by: str = LABEL, *,
+                     narrowed: bool = False, memo: dict | None = None) -> DataFrame:
     """Per-class density over each class's range widened by three bandwidths,
     weighted by the class's share of rows."""
     schema = f"{by} bigint, grid_index int, x double, density double, weighted_density double"
-    data = _narrow(features, [column, by]).where(
+    data = _prepared(features, [column, by], narrowed).where(
         F.col(column).isNotNull() & F.col(by).isNotNull())
-    summary = _value_summary(data, column, by)
+    summary = _value_summary(data, column, by, memo, by)
     total = sum(s[0] for s in summary.values())
     dens, _ = _kde(data, column, summary,
                    lambda c, s, h: (s[1] - 3 * h, s[2] + 3 * h), by)
@@ -160,19 +196,20 @@ def density_by_class(features: DataFrame, column: str = "age", by: str = LABEL)
                        (F.col("density") * share).alias("weighted_density"))
 
 
-def density_by_class_on_bins(features: DataFrame, column: str = "los", by: str = LABEL) -> DataFrame:
+def density_by_class_on_bins(features: DataFrame, column: str = "los", by: str = LABEL, *,
+                             narrowed: bool = False, memo: dict | None = None) -> DataFrame:
     """Per-class density on the shared overall range, scaled to each class's
     counts in the shared automatic bins."""
     schema = f"{by} bigint, grid_index int, x double, density double, count_density double"
-    data = _narrow(features, [column, by]).where(
+    data = _prepared(features, [column, by], narrowed).where(
         F.col(column).isNotNull() & F.col(by).isNotNull())
-    overall = _value_summary(data, column)
+    overall = _value_summary(data, column, None, memo, by)
     if not overall:
         return _empty(features.sparkSession, schema)
     _, lo_all, hi_all, _ = overall[None]
-    lo, hi, k = _auto_bins(data, column)
+    lo, hi, k = _auto_bins(data, column, memo, by)
     width = (hi - lo) / k
-    summary = _value_summary(data, column, by)
+    summary = _value_summary(data, column, by, memo, by)
     dens, _ = _kde(data, column, summary, lambda c, s, h: (lo_all, hi_all), by)
     if dens is None:
         return _empty(features.sparkSession, schema)
@@ -244,16 +281,20 @@ def distribution_report(features: DataFrame) -> DataFrame:
     """
     df = _narrow(with_ethnicity(features),
                  ["age", "gender", "los", "ethnicity", "prior_admissions", LABEL])
+    # One checkpoint serves every part; each summary and bin rule is computed once.
+    shared = {"narrowed": True, "memo": {}}
     parts = [
-        _hist_rows(histogram_fixed(df, "age"), "age", None),
-        _density_rows(density_overlay(df, "age"), "age", None, "count_density"),
-        _hist_rows(histogram_auto(df, "los"), "los", None),
-        _density_rows(density_overlay(df, "los", bins=None), "los", None, "count_density"),
+        _hist_rows(histogram_fixed(df, "age", **shared), "age", None),
+        _density_rows(density_overlay(df, "age", **shared), "age", None, "count_density"),
+        _hist_rows(histogram_auto(df, "los", **shared), "los", None),
+        _density_rows(density_overlay(df, "los", bins=None, **shared), "los", None,
+                      "count_density"),
         _count_rows(stats.value_counts(df, ["gender", "ethnicity", "prior_admissions"]), None),
         _count_rows(stats.value_counts(df, ["gender", "prior_admissions"], by=LABEL), LABEL),
-        _hist_rows(histogram_by_class(df, "los"), "los", LABEL),
-        _density_rows(density_by_class_on_bins(df, "los"), "los", LABEL, "count_density"),
-        _density_rows(density_by_class(df, "age"), "age", LABEL, "weighted_density"),
+        _hist_rows(histogram_by_class(df, "los", **shared), "los", LABEL),
+        _density_rows(density_by_class_on_bins(df, "los", **shared), "los", LABEL,
+                      "count_density"),
+        _density_rows(density_by_class(df, "age", **shared), "age", LABEL, "weighted_density"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -268,12 +309,15 @@ def balanced_distribution_report(features: DataFrame, seed: int = 0) -> DataFram
                              LABEL)
     balanced = _narrow(balance_classes(narrow, LABEL, seed),
                        ["age", "gender", "los", "prior_admissions", LABEL])
+    shared = {"narrowed": True, "memo": {}}
     parts = [
-        _hist_rows(histogram_by_class(balanced, "age"), "age", LABEL),
-        _density_rows(density_by_class_on_bins(balanced, "age"), "age", LABEL, "count_density"),
+        _hist_rows(histogram_by_class(balanced, "age", **shared), "age", LABEL),
+        _density_rows(density_by_class_on_bins(balanced, "age", **shared), "age", LABEL,
+                      "count_density"),
         _count_rows(stats.value_counts(balanced, ["gender", "prior_admissions"], by=LABEL), LABEL),
-        _hist_rows(histogram_by_class(balanced, "los"), "los", LABEL),
-        _density_rows(density_by_class_on_bins(balanced, "los"), "los", LABEL, "count_density"),
+        _hist_rows(histogram_by_class(balanced, "los", **shared), "los", LABEL),
+        _density_rows(density_by_class_on_bins(balanced, "los", **shared), "los", LABEL,
+                      "count_density"),
     ]
     out = parts[0]
     for p in parts[1:]:
