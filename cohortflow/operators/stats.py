@@ -167,7 +167,8 @@ def _interpolation_targets(counts: Mapping, probs: Sequence[float]):
 
 def exact_quantiles(spark: SparkSession, long: DataFrame, key: str, value: str,
                     probs: Sequence[float], buckets: int = QUANTILE_BUCKETS,
-                    gather_limit: int = QUANTILE_GATHER_LIMIT) -> dict:
+                    gather_limit: int = QUANTILE_GATHER_LIMIT,
+                    summary: Mapping | None = None) -> dict:
     """Linearly interpolated quantiles of ``value`` per ``key``, exactly.
 
     For every needed rank the search keeps a value window [lo, hi] known to
@@ -181,21 +182,26 @@ def exact_quantiles(spark: SparkSession, long: DataFrame, key: str, value: str,
     one row per open rank to the driver.
 
     ``long`` is scanned once per pass; callers should pass materialised data.
-    Returns {(key, p): quantile}; keys without values are absent.
+    ``summary`` ({key: (count, min, max)} of the non-missing values) saves
+    the first pass when the caller has it. Returns {(key, p): quantile}; keys
+    without values are absent.
     """
     clean = long.select(F.col(key).alias("_k"), F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    stats = clean.groupBy("_k").agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"),
-                                    F.max("_v").alias("hi")).collect()
-    counts = {r["_k"]: r["n"] for r in stats}
+    if summary is None:
+        summary = {r["_k"]: (r["n"], r["lo"], r["hi"]) for r in clean.groupBy("_k").agg(
+            F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"),
+            F.max("_v").alias("hi")).collect()}
+    summary = {k: v for k, v in summary.items() if v[0]}
+    counts = {k: v[0] for k, v in summary.items()}
     targets = _interpolation_targets(counts, probs)
     ranks = sorted({(g, r) for (g, _), (a, b, _) in targets.items() for r in (a, b)},
                    key=lambda x: (str(x[0]), x[1]))
     windows = {}
-    for r in stats:
-        for (g, rank) in ranks:
-            if g == r["_k"]:
-                windows[(g, rank)] = (r["lo"], r["hi"], 0, r["n"])
+    for g, (n, lo, hi) in summary.items():
+        for (g2, rank) in ranks:
+            if g2 == g:
+                windows[(g, rank)] = (lo, hi, 0, n)
     found = {}
     key_type = long.schema[key].dataType
     schema = T.StructType([T.StructField("_t", T.IntegerType()), T.StructField("_k", key_type),
@@ -284,13 +290,16 @@ def numeric_profile(spark: SparkSession, df: DataFrame, cols: Sequence[str] | No
     else:
         checkpoint_root(spark)
         long = long.checkpoint()
-        prof = long.groupBy("column").agg(*base_aggs)
-        quant = exact_quantiles(spark, long, "column", "value", probs)
-        qrows = [(c, quant.get((c, 0.25)), quant.get((c, 0.5)), quant.get((c, 0.75)))
-                 for c in cols]
-        qdf = spark.createDataFrame(qrows, "column string, q25 double, q50 double, q75 double")
-        prof = prof.join(F.broadcast(qdf), "column", "left").select(
-            "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+        # One row per column; its count, min and max start the quantile search.
+        base = long.groupBy("column").agg(*base_aggs).collect()
+        quant = exact_quantiles(spark, long, "column", "value", probs,
+                                summary={r["column"]: (r["count"], r["min"], r["max"]) for r in base})
+        rows = [(r["column"], r["count"], r["mean"], r["std"], r["min"],
+                 quant.get((r["column"], 0.25)), quant.get((r["column"], 0.5)),
+                 quant.get((r["column"], 0.75)), r["max"]) for r in base]
+        prof = spark.createDataFrame(rows, "column string, count bigint, mean double, std double, "
+                                           "min double, q25 double, q50 double, q75 double, "
+                                           "max double")
     return prof.select("column", F.col("count").cast("bigint"), "mean", "std", "min", "q25",
                        "q50", "q75", "max")
 
