@@ -226,8 +226,9 @@ def cohort_attrition(t: Tables, horizon_days: int = HORIZON_DAYS,
 
     Stages: 1 emergency_stays (labelled stays), 2 joined (note, patient and
     block joins, repeated note rows counted), 3 alive_at_discharge,
-    4 uncensored, 5 distinct (the feature table). Stages 2-5 come from one
-    pass over the joined rows, using each distinct note row's copy count.
+    4 uncensored, 5 distinct (the feature table). Stages 2-5 come from the
+    joined rows reduced per stay and then per patient, using each distinct
+    note row's copy count.
     """
     stays = labelled_stays(t("admissions", ["hadm_id", "admission_type"]),
                            t("icustays", ["stay_id", "hadm_id", "subject_id", "intime",
@@ -239,20 +240,31 @@ def cohort_attrition(t: Tables, horizon_days: int = HORIZON_DAYS,
         F.lit(1).alias("stage_order"), F.lit("emergency_stays").alias("stage"), "*")
     joined = pair_with_notes(stay_frame(t, horizon_days, day_mode),
                            note_rows(t, "same_admission", horizon_days, day_mode))
-    s3 = F.col("_alive")
-    s4 = F.col("_alive") & F.col("_uncensored")
-
-    def when(cond, c):
-        return F.when(cond, F.col(c)) if cond is not None else F.col(c)
-
-    aggs = []
-    for i, cond in ((2, None), (3, s3), (4, s4)):
-        rows = F.sum(when(cond, "copies")) if cond is not None else F.sum("copies")
-        aggs += [F.coalesce(rows, F.lit(0)).cast("bigint").alias(f"r{i}"),
-                 F.count_distinct(when(cond, "stay_id")).alias(f"s{i}"),
-                 F.count_distinct(when(cond, "subject_id")).alias(f"p{i}")]
-    aggs += [F.count(F.when(s4, F.lit(1))).alias("r5")]
-    counts = joined.agg(*aggs)
+    # The stage conditions are per-stay values, so the joined rows reduce to
+    # one row per stay (partial aggregation), then to one row per patient;
+    # the stage counts are sums over those, with no distinct-count expansion
+    # of the joined rows.
+    alive = F.col("_alive")
+    kept = F.col("_alive") & F.col("_uncensored")
+    per_stay = joined.groupBy("stay_id", "subject_id").agg(
+        F.sum("copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+        F.max(alive.cast("int")).alias("_a"), F.max(kept.cast("int")).alias("_k"))
+    per_subject = per_stay.groupBy("subject_id").agg(
+        F.sum("_rows").alias("_rows"), F.sum(F.col("_rows") * F.col("_a")).alias("_rows_a"),
+        F.sum(F.col("_rows") * F.col("_k")).alias("_rows_k"),
+        F.sum(F.col("_distinct") * F.col("_k")).alias("_distinct_k"),
+        F.count(F.lit(1)).alias("_stays"), F.sum("_a").alias("_stays_a"),
+        F.sum("_k").alias("_stays_k"), F.max("_a").alias("_a"), F.max("_k").alias("_k"))
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    counts = per_subject.agg(
+        total("_rows").alias("r2"), total("_stays").alias("s2"),
+        F.count(F.lit(1)).alias("p2"),
+        total("_rows_a").alias("r3"), total("_stays_a").alias("s3"), total("_a").alias("p3"),
+        total("_rows_k").alias("r4"), total("_stays_k").alias("s4"), total("_k").alias("p4"),
+        total("_distinct_k").alias("r5"))
     names = {2: "joined", 3: "alive_at_discharge", 4: "uncensored", 5: "distinct"}
     later = counts.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("stage_order"), F.lit(names[i]).alias("stage"),
