@@ -234,10 +234,15 @@ def cohort_attrition(t: Tables, horizon_days: int = HORIZON_DAYS,
                            t("icustays", ["stay_id", "hadm_id", "subject_id", "intime",
                                           "outtime", "los"]),
                            horizon_days, day_mode)
-    first = stays.agg(F.count(F.lit(1)).alias("n_rows"),
-                      F.count_distinct("stay_id").alias("n_stays"),
-                      F.count_distinct("subject_id").alias("n_subjects")).select(
-        F.lit(1).alias("stage_order"), F.lit("emergency_stays").alias("stage"), "*")
+    # Rows and distinct stays per patient, then totals (no distinct-count expansion).
+    first = (stays.groupBy("subject_id", "stay_id").agg(F.count(F.lit(1)).alias("_rows"))
+                  .groupBy("subject_id").agg(F.sum("_rows").alias("_rows"),
+                                             F.count(F.lit(1)).alias("_stays"))
+                  .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("n_rows"),
+                       F.coalesce(F.sum("_stays"), F.lit(0)).alias("n_stays"),
+                       F.count(F.lit(1)).alias("n_subjects"))
+                  .select(F.lit(1).alias("stage_order"), F.lit("emergency_stays").alias("stage"),
+                          "*"))
     joined = pair_with_notes(stay_frame(t, horizon_days, day_mode),
                            note_rows(t, "same_admission", horizon_days, day_mode))
     # The stage conditions are per-stay values, so the joined rows reduce to
