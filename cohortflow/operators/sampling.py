@@ -24,11 +24,6 @@ from pyspark.sql import functions as F
 from cohortflow.functions import quoted
 from cohortflow.session import checkpoint_root
 
-# Below this many source rows the indexed source (narrow projections only) is
-# broadcast to the draws; above it the draws and rows meet in a shuffle join,
-# which spreads evenly because draws fall uniformly on indices.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 _ROW_BITS = 33
 
 
@@ -76,8 +71,11 @@ def resample(df: DataFrame, n: int, seed: int, draw_col: str = "draw_index",
     draws = spark.range(0, n, numPartitions=parts).select(
         F.col("id").alias(draw_col),
         F.pmod(F.xxhash64(F.lit(int(seed)), F.col("id")), F.lit(max(m, 1))).alias("_idx"))
-    source = F.broadcast(indexed) if m <= BROADCAST_ROW_LIMIT else indexed
-    return draws.join(source, "_idx").select(draw_col, *cols)
+    # No broadcast hint: the rows may be wide (note text), so adaptive
+    # execution decides from the measured size of each side. Draws fall
+    # uniformly on indices; when the source is tiny and one index draws very
+    # many rows, adaptive execution splits that partition of the draws.
+    return draws.join(indexed, "_idx").select(draw_col, *cols)
 
 
 def balance_classes(df: DataFrame, label: str, seed: int, majority=0, minority=1) -> DataFrame:
