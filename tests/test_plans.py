@@ -64,3 +64,20 @@ def test_hot_patient_sequencing_uses_range_pieces(spark):
     # input; the remaining windows run per (patient, end-order piece).
     windows = [n for n in plan.splitlines() if "Window [" in n]
     assert windows and any("_eb#" in n.split("windowspecdefinition")[-1] for n in windows)
+
+
+def test_balancing_never_hints_a_broadcast_of_wide_rows(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = physical_plan(jobs.balanced_classes(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # With size-based broadcasting off, only explicit hints could broadcast;
+    # the rows carrying note text must reach the draws by a shuffle join.
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            below = "\n".join(lines[i:i + 12])
+            assert "text#" not in below, below
