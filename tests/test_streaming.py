@@ -129,3 +129,16 @@ def test_changelog_replayed_epoch_keeps_latest_rows_once(spark):
     sink.write_batch(second, 1)  # the same batch again, as after a restart
     got = sorted(tuple(r) for r in sink.read(spark).collect())
     assert got == [(1, 1.0), (2, 5.0), (3, 3.0)]
+
+
+def test_changelog_read_within_keeps_latest_rows_of_matching_groups(spark):
+    from cohortflow.streaming.sinks import KeyedChangelog
+    schema = "stay_id bigint, subject_id bigint, v string"
+    log = KeyedChangelog(os.path.join(tempfile.mkdtemp(prefix="stay-log-"), "log"), ["stay_id"],
+                         spark.createDataFrame([], schema).schema)
+    log.write_batch(spark.createDataFrame([(1, 10, "a"), (2, 10, "b"), (3, 20, "c")], schema), 0)
+    log.write_batch(spark.createDataFrame([(2, 10, "b2"), (4, 30, "d")], schema), 1)
+    touched = spark.createDataFrame([(10,), (10,)], "subject_id bigint")
+    got = sorted(tuple(r) for r in log.read(spark, within=touched).collect())
+    assert got == [(1, 10, "a"), (2, 10, "b2")]
+    assert sorted(r[0] for r in log.read(spark).collect()) == [1, 2, 3, 4]
