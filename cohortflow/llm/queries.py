@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.llm import decontaminate, mixing, simhash, token_store, toxicity
+from cohortflow.llm import (
+    decontaminate, language, line_quality, main_text, mixing, personal_data, simhash, token_store, toxicity,
+)
 from cohortflow.sources.tables import load_table
 
 
@@ -35,3 +37,23 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Which documents to read in which pass so that small sources gain weight."""
     return mixing.mixture(load_table(spark, root, "documents"))
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Junk signs of each document, and whether it is worth keeping."""
+    return line_quality.quality_report(load_table(spark, root, "documents"), load_table(spark, root, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return personal_data.personal_data_report(load_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.page_texts(load_table(spark, root, "pages"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document."""
+    return language.language_report(load_table(spark, root, "documents"))

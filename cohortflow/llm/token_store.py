@@ -42,27 +42,55 @@ REMEMBERED = 1_000_000
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
+# Signs that are a piece of their own after a letter.
+_CLOSING = frozenset(".,;:!?")
+
 BLOCK = ("shard int, start bigint, tokens bigint, dictionary string, first_id bigint, "
          "doc_ids array<bigint>, n_tokens array<bigint>, offsets array<bigint>, frames binary")
 
 
-class Encoder(dict):
-    """Token ids of text pieces, as little-endian integers, remembered once seen."""
+class _Pieces(dict):
+    """Packed token ids of text pieces, each after ``before``, remembered once seen."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, encode, before: str = ""):
         super().__init__()
-        self.tokenizer = tokenizer
-        self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.encode, self.before = encode, before
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self[piece] = packed = np.array(ids, f"<u{self.width}").tobytes()
+        if piece[-1:] in _CLOSING and piece[-2:-1].isalpha():
+            packed = self[piece[:-1]] + self.encode(piece[-1])
+        else:
+            packed = self.encode(self.before + piece)
+        self[piece] = packed
         return packed
 
+
+class Encoder:
+    """Encodes texts as packed little-endian token ids, word by word."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.pieces, self.spaced = _Pieces(self._ids), _Pieces(self._ids, " ")
+        self.newline = self._ids("\n")
+
+    def _ids(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, f"<u{self.width}").tobytes()
+
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _PIECES.findall(text)))
+        lines = text.split("\n")
+        # With single spaces and line ends only, plain splitting finds the same pieces.
+        if ("  " in text or " \n" in text or "\n " in text or "\n\n" in text
+                or text[:1].isspace() or text[-1:].isspace() or not all(map(str.isprintable, lines))):
+            return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
+        packed = []
+        for line in lines:
+            first, *rest = line.split(" ")
+            packed.append(self.pieces[first] + b"".join(map(self.spaced.__getitem__, rest)))
+        return self.newline.join(packed)
 
 
 @lru_cache(maxsize=1)
