@@ -3,8 +3,10 @@
 A page is cut into blocks at block-level tags. The first pass labels blocks by
 length, share of stop words and share of linked text, and by the part of the
 page that they stand in; short or unclear blocks stay undecided. The second
-pass gives those the label of their nearest decided neighbour, within the same
-element if there is one.
+pass gives those the label of their nearest decided neighbours, within the same
+element if it has any; if the two sides differ, the label of most of the text
+there. Neighbours beside the main text do not count, and a block without decided
+neighbours is kept.
 """
 
 from __future__ import annotations
@@ -66,8 +68,9 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def split_blocks(html: str) -> list[tuple[str, int, int, bool]]:
-    """(text, linked characters, enclosing element, beside the main text) of each block."""
+def split_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
+    """(text, linked characters, enclosing element, beside the main text, in an
+    article) of each block."""
     blocks, parts, linked = [], [], 0
     # Open elements that may hold blocks: (name, number, beside the main text).
     stack, number, links, position = [("", 0, False)], 0, 0, 0
@@ -75,7 +78,8 @@ def split_blocks(html: str) -> list[tuple[str, int, int, bool]]:
     def close_block():
         nonlocal parts, linked
         if text := " ".join(unescape("".join(parts)).split()):
-            blocks.append((text, linked, stack[-1][1], stack[-1][2]))
+            blocks.append((text, linked, stack[-1][1], stack[-1][2],
+                           any(x[0] in ("article", "main") for x in stack)))
         parts, linked = [], 0
 
     while True:
@@ -116,7 +120,7 @@ def split_blocks(html: str) -> list[tuple[str, int, int, bool]]:
             at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), None)
             if at:
                 del stack[at:]
-        elif name not in VOID and not re.fullmatch("h[1-6]", name):
+        elif name not in VOID and not re.fullmatch("h[1-6]|[uod]l|table|tbody|blockquote|figure|pre", name):
             number += 1
             inside = any(x[0] in ("article", "main") for x in stack)
             stack.append((name, number, stack[-1][2] or _is_aside(name, m[3], inside)))
@@ -128,7 +132,7 @@ def extract(html: str | None) -> str:
     """The main text of a page: its blocks in order, one a line, each with single spaces."""
     blocks = split_blocks(html or "")
     labels: list[bool | None] = []
-    for text, linked, _, beside in blocks:
+    for text, linked, _, beside, _ in blocks:
         words = text.lower().split()
         if beside or linked > MAX_LINK_SHARE * len(text):
             labels.append(False)
@@ -136,27 +140,36 @@ def extract(html: str | None) -> str:
             labels.append(True)
         else:
             labels.append(None)
-    # The nearest decided block before and after each one: overall, and within its element.
-    lengths = [len(b[0]) for b in blocks]
-
-    def nearest(order):
-        last, within, distance, out = None, {}, 0, {}
+    # Characters of decided text per element, and on the whole page (None): main text counts up.
+    balance: dict[int | None, int] = {}
+    for (text, _, element, beside, _), label in zip(blocks, labels):
+        if label is not None and not beside:
+            for scope in (element, None):
+                balance[scope] = balance.get(scope, 0) + (len(text) if label else -len(text))
+
+    def neighbours(order) -> dict[int, tuple]:
+        """The last decided label before each block: (within its element, on the page)."""
+        last: dict[int | None, bool] = {}
+        found = {}
         for i in order:
-            element = blocks[i][2]
-            out[i] = [(distance - d, label) for d, label in filter(None, (within.get(element),))], \
-                [(distance - last[0], last[1])] if last else []
-            distance += lengths[i]
-            if labels[i] is not None:
-                last = within[element] = (distance, labels[i])
-        return out
-
-    before, after = nearest(range(len(blocks))), nearest(range(len(blocks) - 1, -1, -1))
+            element, beside = blocks[i][2:4]
+            found[i] = last.get(element), last.get(None)
+            if labels[i] is not None and not beside:
+                last[element] = last[None] = labels[i]
+        return found
+
+    before, after = neighbours(range(len(blocks))), neighbours(range(len(blocks) - 1, -1, -1))
     kept = []
     for i, (block, label) in enumerate(zip(blocks, labels)):
         if label is None:
-            near = before[i][0] + after[i][0] or before[i][1] + after[i][1]
-            # On a tie, and on a page without any decided block, a block is kept.
-            label = min(near, key=lambda x: (x[0], not x[1]))[1] if near else True
+            # Undecided blocks of an article never follow text from outside of it.
+            for scope, element in enumerate((block[2],) if block[4] else (block[2], None)):
+                near = {before[i][scope], after[i][scope]} - {None}
+                if near:
+                    label = near.pop() if len(near) == 1 else balance[element] >= 0
+                    break
+            else:
+                label = True
         if label:
             kept.append(block[0])
     return "\n".join(kept)

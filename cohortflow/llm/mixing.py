@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cohortflow.llm.shared import find_words, text_groups, written
 
@@ -27,7 +28,7 @@ _WORD = np.ones(256, bool)
 _WORD[[9, 10, 11, 12, 13, 32]] = False
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def count_tokens(text: pa.Array) -> pa.Array:
     """Words (runs without ASCII white space) and an end mark; a missing text has the mark."""
     counts = [np.zeros(0, np.int64)]

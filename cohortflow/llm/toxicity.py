@@ -147,12 +147,14 @@ class _Tokens(dict):
 
 
 def tokens(text: str | None) -> set[str]:
-    """The distinct tokens of a text, in lower case; letters that are spelt out
-    with spaces or signs between them count as one more token."""
+    """The distinct tokens of a text, in lower case. Letters that are spelt out
+    with spaces or signs between them count as one more token; as a word of one
+    letter may stand beside them, so do all but the first and all but the last."""
     text = (text or "").lower()
     found = set(text.split())
     for spelt in _SPACED.findall(text):
-        found.add(re.sub(r"[ ._\-]", "", spelt))
+        letters = re.sub(r"[ ._\-]", "", spelt)
+        found |= {letters, letters[1:], letters[:-1]}
     return found
 
 
