@@ -102,8 +102,10 @@ def encoder(definition: str) -> Encoder:
 def train_dictionary(docs: DataFrame, coder: Encoder) -> bytes:
     """A zstandard dictionary from a bounded sample of documents; empty if they
     are too few to train one."""
-    sample = (docs.where("text != ''").orderBy(F.xxhash64("doc_id"), "doc_id")
-              .select("text").limit(DICTIONARY_DOCUMENTS).collect())
+    picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_DOCUMENTS)
+    # At most DICTIONARY_DOCUMENTS ids are broadcast.
+    sample = docs.where("text != ''").join(F.broadcast(picked.distinct()), "doc_id").select("text") \
+        .limit(DICTIONARY_DOCUMENTS).collect()
     try:
         return zstandard.train_dictionary(
             DICTIONARY_BYTES, [coder.encode(r["text"]) for r in sample]).as_bytes()
