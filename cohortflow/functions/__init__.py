@@ -86,28 +86,32 @@ def format_edge(edge) -> str:
     return str(edge)
 
 
-def bin_labels(edges: Sequence) -> list[str]:
-    """Labels of the right-closed ranges around ``edges``."""
-    shown = [format_edge(e) for e in edges]
-    return ([f"<{shown[0]}"]
-            + [f"{shown[i - 1]}-{shown[i]}" for i in range(1, len(shown))]
-            + [f">{shown[-1]}"])
+def bin_ranges(edges: Sequence) -> list[tuple]:
+    """(lower, upper) of each range that ``edges`` cut the numbers into; a range
+    holds its upper edge, and None is no limit."""
+    limits = [None, *edges, None]
+    return list(zip(limits, limits[1:]))
+
+
+def range_name(lower, upper) -> str:
+    """How a range is shown: ``<upper``, ``lower-upper`` or ``>lower``."""
+    if lower is None:
+        return "<" + format_edge(upper)
+    if upper is None:
+        return ">" + format_edge(lower)
+    return format_edge(lower) + "-" + format_edge(upper)
 
 
 def bin_index(c, edges: Sequence) -> Column:
-    """Index of the right-closed range holding the value: 0 for ``<= b0``,
-    i for ``b(i-1) < v <= b(i)``, k+1 above the last edge; NULL stays NULL."""
+    """Number of the range (see :func:`bin_ranges`) that holds the value; NULL stays NULL."""
     v = _col(c)
-    expr = F.when(v.isNull(), F.lit(None).cast("int"))
-    for i, edge in enumerate(edges):
-        expr = expr.when(v <= F.lit(float(edge)), F.lit(i))
-    return expr.otherwise(F.lit(len(edges))).cast("int")
+    above = [(v > F.lit(float(lower))).cast("int") for lower, _ in bin_ranges(edges)[1:]]
+    return sum(above, F.when(v.isNotNull(), F.lit(0)))
 
 
 def bin_label(index, edges: Sequence) -> Column:
-    """Label for a bin index produced by :func:`bin_index`."""
-    labels = F.array(*[F.lit(s) for s in bin_labels(edges)])
-    return F.element_at(labels, _col(index) + F.lit(1))
+    """Name of the range with the given number."""
+    return F.element_at(F.array(*[F.lit(range_name(*r)) for r in bin_ranges(edges)]), _col(index) + F.lit(1))
 
 
 def value_text(c, data_type=None) -> Column:
@@ -115,7 +119,7 @@ def value_text(c, data_type=None) -> Column:
     v = _col(c)
     if data_type is not None and data_type.typeName() in ("double", "float"):
         return F.when(
-            (v == F.floor(v)) & (F.abs(v) < F.lit(1e18)),
-            F.floor(v).cast("bigint").cast("string"),
+            (v == F.rint(v)) & (F.abs(v) < F.lit(1e37)),
+            v.cast("decimal(38,0)").cast("string"),
         ).otherwise(v.cast("string"))
     return v.cast("string")

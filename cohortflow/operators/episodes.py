@@ -2,8 +2,8 @@
 
 An *episode* is a row with an entity key (a patient), a start and an end time
 (an ICU stay). Sequencing numbers a patient's episodes and looks at
-neighbours. For an entity with very many episodes its windows run per
-(entity, range piece), so the entity does not land whole in one task.
+neighbours. Its windows run per (entity, range piece), so an entity with very
+many episodes does not land whole in one task.
 """
 
 from __future__ import annotations
@@ -31,15 +31,9 @@ def restrict_to(df: DataFrame, cohort: DataFrame, keys: str | Sequence[str]) ->
     return df.join(cohort.select(*keys), on=keys, how="left_semi")
 
 
-# Largest number of episodes of one entity that a single window task takes
-# whole; an entity above it is sequenced in range pieces.
-HOT_ENTITY_ROWS = 200_000
-
-
 def sequence_episodes(df: DataFrame, entity: str, start: str, end: str, id_col: str,
                       horizon_days: int, day_mode: str = "elapsed",
-                      split: bool | str = "auto", pieces: int | None = None,
-                      hot_entity_rows: int = HOT_ENTITY_ROWS) -> DataFrame:
+                      pieces: int | None = None) -> DataFrame:
     """Add neighbour times, day gaps, readmission labels and history counts.
 
     Per ``entity``, episodes are ordered by ``start`` then ``id_col``:
@@ -55,34 +49,15 @@ def sequence_episodes(df: DataFrame, entity: str, start: str, end: str, id_col:
     - ``rn``: 1 for the episode that ends last (NULL ends last, ties by larger
       id first).
 
-    Whole-entity windows need one exchange but put each entity in one task.
-    When split, no window spans a whole entity: rows are cut into range
-    pieces of the order (see :mod:`cohortflow.operators.ranges`), windows run
-    per (entity, piece), and the neighbours and counts that cross piece
-    boundaries come from per-piece summaries. An entity holding a large share
-    of all episodes, even at a single start time, is then spread over many
-    tasks. ``split="auto"`` first measures the largest entity (one
-    aggregation with map-side partial counts) and splits only when it exceeds
-    ``hot_entity_rows``. ``pieces`` defaults to the shuffle partition count.
+    No window spans a whole entity: rows are cut into range pieces of the order
+    (see :mod:`cohortflow.operators.ranges`), windows run per (entity, piece),
+    and the neighbours and counts that cross piece boundaries come from
+    per-piece summaries. An entity holding a large share of all episodes, even
+    at a single start time, is thus spread over many tasks. ``pieces`` defaults
+    to the shuffle partition count.
     """
     next_start, prev_end = f"next_{start}", f"prev_{end}"
-    if split == "auto":
-        largest = df.groupBy(entity).count().agg(F.max("count")).first()[0] or 0
-        split = largest > hot_entity_rows
-    if not split:
-        by_start = Window.partitionBy(entity).orderBy(F.col(start).asc(), F.col(id_col).asc())
-        by_end = Window.partitionBy(entity).orderBy(F.col(end).desc_nulls_last(),
-                                                    F.col(id_col).desc())
-        sequenced = (
-            df.withColumn(next_start, F.lead(start).over(by_start))
-              .withColumn(prev_end, F.lag(end).over(by_start))
-              .withColumn("prior_admissions",
-                          (F.row_number().over(by_start) - 1).cast("bigint"))
-              .withColumn("rn", F.row_number().over(by_end).cast("bigint"))
-        )
-    else:
-        sequenced = _sequence_by_pieces(df, entity, start, end, id_col, next_start, prev_end,
-                                        pieces)
+    sequenced = _sequence_by_pieces(df, entity, start, end, id_col, next_start, prev_end, pieces)
     return (
         sequenced
         .withColumn("days_between_admissions", gap_days(end, next_start, day_mode))

@@ -77,8 +77,7 @@ def score_means(anchor: DataFrame, events: DataFrame, key: str, anchor_col: str,
     anchor_long = anchor.select(
         F.col(key), F.lit(anchor_col).alias("_score"),
         F.col(anchor_col).cast("double").alias("_value"), F.lit(1).alias("_anchor"))
-    wanted = list(event_scores.values())
-    events_long = events.where(F.col(name_col).isin(wanted)).select(
+    events_long = events.select(
         F.col(key), F.col(name_col).alias("_score"),
         F.col(value_col).cast("double").alias("_value"), F.lit(0).alias("_anchor"))
     stacked = nan_to_null(anchor_long.unionByName(events_long), ["_value"])

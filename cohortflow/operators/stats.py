@@ -6,8 +6,8 @@ class or per bin) used as parameters of the next pass.
 
 Exact quantiles never gather a column into one task: :func:`exact_quantiles`
 narrows each target rank with bucket counts over the value range, pass after
-pass, and picks the value on the executors once a rank's candidate window is
-small; each pass returns one row per open rank.
+pass, until a rank's window holds a single value; each pass returns one row per
+open rank.
 """
 
 from __future__ import annotations
@@ -26,10 +26,8 @@ from cohortflow.sources.tables import nan_to_null
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType,
                  T.FloatType)
 
-# Buckets per refinement pass of the exact quantile search, and the size below
-# which a rank's candidate values are gathered and read directly.
+# Buckets per refinement pass of the exact quantile search.
 QUANTILE_BUCKETS = 4096
-QUANTILE_GATHER_LIMIT = 20000
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -167,7 +165,6 @@ def _interpolation_targets(counts: Mapping, probs: Sequence[float]):
 
 def exact_quantiles(spark: SparkSession, long: DataFrame, key: str, value: str,
                     probs: Sequence[float], buckets: int = QUANTILE_BUCKETS,
-                    gather_limit: int = QUANTILE_GATHER_LIMIT,
                     summary: Mapping | None = None) -> dict:
     """Linearly interpolated quantiles of ``value`` per ``key``, exactly.
 
@@ -177,9 +174,7 @@ def exact_quantiles(spark: SparkSession, long: DataFrame, key: str, value: str,
     actual min and max) in one aggregation, and the window shrinks to the
     bucket holding the rank; the bucket is picked on the executors by a
     running count over that rank's bucket rows. A window whose values are all
-    equal is resolved; one with at most ``gather_limit`` values is ordered
-    in one task and the value at the rank is picked there. Every pass returns
-    one row per open rank to the driver.
+    equal is resolved. Every pass returns one row per open rank to the driver.
 
     ``long`` is scanned once per pass; callers should pass materialised data.
     ``summary`` ({key: (count, min, max)} of the non-missing values) saves
@@ -224,37 +219,23 @@ def exact_quantiles(spark: SparkSession, long: DataFrame, key: str, value: str,
                 del windows[tgt]
         if not windows:
             break
-        small = {t: w for t, w in windows.items() if w[3] <= gather_limit}
-        large = {t: w for t, w in windows.items() if w[3] > gather_limit}
-        if small:
-            ids, inside = in_windows(small)
-            # At most gather_limit values per rank are ordered in one task.
-            order = Window.partitionBy("_t").orderBy("_v")
-            got = (inside.withColumn("_i", F.row_number().over(order) - 1)
-                         .where(F.col("_i") == F.col("_off"))
-                         .select("_t", "_v").collect())
-            by_id = {r["_t"]: r["_v"] for r in got}
-            for t in small:
-                found[t] = by_id[ids[t]]
-                del windows[t]
-        if large:
-            ids, inside = in_windows(large)
-            width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
-            b = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
-            counted = (inside.groupBy("_t", "_off", b.alias("_b"))
-                             .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"),
-                                  F.max("_v").alias("mx")))
-            # At most ``buckets`` rows per rank are ordered in one task.
-            before = Window.partitionBy("_t").orderBy("_b").rowsBetween(
-                Window.unboundedPreceding, -1)
-            got = (counted.withColumn("_acc", F.coalesce(F.sum("c").over(before), F.lit(0)))
-                          .where((F.col("_acc") <= F.col("_off"))
-                                 & (F.col("_off") < F.col("_acc") + F.col("c")))
-                          .select("_t", "mn", "mx", "_acc", "c").collect())
-            by_id = {r["_t"]: r for r in got}
-            for t, (lo, hi, below, n) in large.items():
-                r = by_id[ids[t]]
-                windows[t] = (r["mn"], r["mx"], below + r["_acc"], r["c"])
+        ids, inside = in_windows(windows)
+        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
+        b = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
+        counted = (inside.groupBy("_t", "_off", b.alias("_b"))
+                         .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"),
+                              F.max("_v").alias("mx")))
+        # At most ``buckets`` rows per rank are ordered in one task.
+        before = Window.partitionBy("_t").orderBy("_b").rowsBetween(
+            Window.unboundedPreceding, -1)
+        got = (counted.withColumn("_acc", F.coalesce(F.sum("c").over(before), F.lit(0)))
+                      .where((F.col("_acc") <= F.col("_off"))
+                             & (F.col("_off") < F.col("_acc") + F.col("c")))
+                      .select("_t", "mn", "mx", "_acc", "c").collect())
+        by_id = {r["_t"]: r for r in got}
+        for t, (_, _, below, _) in windows.items():
+            r = by_id[ids[t]]
+            windows[t] = (r["mn"], r["mx"], below + r["_acc"], r["c"])
     out = {}
     for (g, p), (a, b, frac) in targets.items():
         va, vb = found[(g, a)], found[(g, b)]
@@ -300,8 +281,11 @@ def numeric_profile(spark: SparkSession, df: DataFrame, cols: Sequence[str] | No
         prof = spark.createDataFrame(rows, "column string, count bigint, mean double, std double, "
                                            "min double, q25 double, q50 double, q75 double, "
                                            "max double")
-    return prof.select("column", F.col("count").cast("bigint"), "mean", "std", "min", "q25",
-                       "q50", "q75", "max")
+    # Columns without any row still get theirs.
+    names = spark.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(prof, "column", "left").select(
+        "column", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def category_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions import body_mass_index, midpoint
 from cohortflow.operators.episodes import (
-    HOT_ENTITY_ROWS, alive_at_end, keep_values, label_uncensored, restrict_to,
+    alive_at_end, keep_values, label_uncensored, restrict_to,
     sequence_episodes, with_label)
 from cohortflow.operators.features import from_source, measurement_block, stack_reduce
 from cohortflow.operators.temporal import asof_join
@@ -88,12 +88,8 @@ def labelled_stays(admissions: DataFrame, icustays: DataFrame,
     ``day_mode`` chooses elapsed 24-hour periods or calendar-date differences.
     """
     stays = cohort_stays(admissions, icustays, types)
-    # The most stays any patient has in the whole table bounds the cohort's
-    # largest patient; measuring it needs no join.
-    largest = icustays.groupBy("subject_id").count().agg(F.max("count")).first()[0] or 0
     labelled = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id",
-                                 horizon_days, day_mode,
-                                 split=largest > HOT_ENTITY_ROWS)
+                                 horizon_days, day_mode)
     return labelled.select(*LABELLED_STAY_COLUMNS)
 
 
@@ -150,26 +146,29 @@ def admission_values(t: Tables) -> DataFrame:
 
 
 def note_rows(t: Tables, source: str, horizon_days: int, day_mode: str) -> DataFrame:
-    """Discharge-note rows projected to the feature-table columns, grouped to
-    distinct rows with ``copies`` = how many source rows each stands for.
+    """One row per discharge note with ``copies`` = how many source rows it has.
 
-    The grouping runs with partial aggregation, so repeated copies of a note
-    collapse within each input task before any note text is shuffled; a note
-    copied very many times never reaches one task whole.
+    Rows with the same ``note_id`` are copies, so notes are told apart by it
+    alone and the other columns are aggregates: a result that does not use the
+    note text never reads or shuffles it. Copies collapse within each input
+    task. Prior notes come once per stay that they precede, with its ``stay_id``.
     """
     discharge = t("discharge", list(_NOTE_COLUMNS))
+    keys = ["note_id"]
     if source == "same_admission":
         notes = discharge
     elif source == "prior":
-        # Latest note of the patient before each ICU stay, carried with the
-        # stay's admission; ties all kept.
+        # Latest note of the patient before each ICU stay; ties all kept.
         stays = t("icustays", ["stay_id", "hadm_id", "subject_id", "intime"])
         prior = asof_join(stays, discharge.drop("hadm_id"), "subject_id",
                           "intime", "charttime", "stay_id")
-        notes = prior.select(*_NOTE_COLUMNS)
+        notes = prior.select("stay_id", *_NOTE_COLUMNS)
+        keys = ["stay_id", "note_id"]
     else:
         raise ValueError(f"notes must be one of {NOTE_SOURCES}, got {source!r}")
-    return notes.groupBy(*_NOTE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return notes.groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in _NOTE_COLUMNS if c not in keys],
+        F.count(F.lit(1)).alias("copies"))
 
 
 def stay_frame(t: Tables, horizon_days: int, day_mode: str) -> DataFrame:
@@ -190,13 +189,15 @@ def stay_frame(t: Tables, horizon_days: int, day_mode: str) -> DataFrame:
 
 
 def pair_with_notes(stay_frame: DataFrame, notes: DataFrame) -> DataFrame:
-    """Pair stays with the note rows of their admission and patient.
+    """Pair stays with the note rows of their admission and patient, and of
+    the very stay where notes name one.
 
     Both sides are shuffled on (admission, patient) by the planner, so
     adaptive execution can split an admission holding a large share of all
     notes into several tasks (each paired with that admission's stays).
     """
-    return stay_frame.join(notes, ["hadm_id", "subject_id"])
+    own = ["stay_id"] if "stay_id" in notes.columns else []
+    return stay_frame.join(notes, ["hadm_id", "subject_id", *own])
 
 
 def cohort_features(t: Tables, label=None, notes: str = "same_admission",
@@ -207,7 +208,7 @@ def cohort_features(t: Tables, label=None, notes: str = "same_admission",
     ``label`` keeps one readmission class (``None`` keeps both). ``notes``
     is ``"same_admission"`` (every note of the stay's admission, whatever its
     time, so note text may postdate the outcome) or ``"prior"`` (the patient's
-    latest note before some stay of the admission, from the as-of join).
+    latest note before the stay itself, from the as-of join).
 
     Rows are distinct: stays are unique, every block has one row per stay and
     notes are deduplicated on the output columns before the join, so no

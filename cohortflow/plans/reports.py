@@ -70,7 +70,7 @@ def _compute_value_summary(df: DataFrame, column: str, by: str | None) -> dict:
         F.count(F.lit(1)).alias("n"), F.min(column).cast("double").alias("lo"),
         F.max(column).cast("double").alias("hi"),
         F.stddev_samp(column).alias("std")).collect()
-    return {(r[by] if by else None): (r["n"], r["lo"], r["hi"], r["std"]) for r in rows}
+    return {(r[by] if by else None): (r["n"], r["lo"], r["hi"], r["std"]) for r in rows if r["n"]}
 
 
 def _auto_bins(df: DataFrame, column: str, memo: dict | None = None,

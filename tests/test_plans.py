@@ -47,18 +47,17 @@ def test_note_copies_collapse_before_the_shuffle(spark):
     # No user-fixed partitioning: every exchange may be split by adaptive execution.
     assert "REPARTITION_BY_COL" not in plan
     lines = plan.splitlines()
-    text_exchanges = [i for i, n in enumerate(lines) if "Exchange hashpartitioning" in n and "text#" in n]
-    assert text_exchanges
-    for i in text_exchanges:
-        assert "HashAggregate(keys=[" in lines[i + 1], "note rows reach the shuffle undeduplicated"
+    note_exchanges = [i for i, n in enumerate(lines) if "Exchange hashpartitioning(note_id#" in n]
+    assert note_exchanges
+    for i in note_exchanges:
+        assert "partial_max(text#" in lines[i + 1], "note rows reach the shuffle undeduplicated"
 
 
 def test_hot_patient_sequencing_uses_range_pieces(spark):
     from cohortflow.operators.episodes import sequence_episodes
     stays = spark.read.parquet(data_dir("sf0.01") + "/icustays.parquet").select(
         "stay_id", "subject_id", "intime", "outtime")
-    df = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id", 30,
-                           split="auto", hot_entity_rows=1)
+    df = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id", 30)
     plan = physical_plan(df)
     # The start-order pieces are already checkpointed into the end-order
     # input; the remaining windows run per (patient, end-order piece).
@@ -81,3 +80,9 @@ def test_balancing_never_hints_a_broadcast_of_wide_rows(spark):
         if "BroadcastExchange" in line:
             below = "\n".join(lines[i:i + 12])
             assert "text#" not in below, below
+
+
+@pytest.mark.parametrize("job", [jobs.overall_rate, jobs.rate_report, jobs.distinct_subjects, jobs.category_counts])
+def test_reports_never_read_note_text(spark, job):
+    plan = physical_plan(job(spark, data_dir("sf0.01")))
+    assert "text#" not in plan

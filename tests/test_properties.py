@@ -27,9 +27,9 @@ def test_sequencing_properties(spark, stays):
         rows.append((i, patient, start, end))
     df = spark.createDataFrame(rows, "stay_id bigint, subject_id bigint, intime timestamp_ntz, "
                                      "outtime timestamp_ntz")
-    whole = sequence_episodes(df, "subject_id", "intime", "outtime", "stay_id", 30, split=False)
+    whole = sequence_episodes(df, "subject_id", "intime", "outtime", "stay_id", 30, pieces=1)
     split = sequence_episodes(df, "subject_id", "intime", "outtime", "stay_id", 30,
-                              pieces=3, split=True)
+                              pieces=3)
     got = sorted(tuple(r) for r in whole.collect())
     assert got == sorted(tuple(r) for r in split.collect())
     by_patient = {}

@@ -26,9 +26,9 @@ STAY_SCHEMA = "stay_id bigint, subject_id bigint, intime timestamp_ntz, outtime
 def sequenced(spark, rows, day_mode="elapsed"):
     df = spark.createDataFrame(rows, STAY_SCHEMA)
     whole = sequence_episodes(df, "subject_id", "intime", "outtime", "stay_id", 30, day_mode,
-                              split=False)
+                              pieces=1)
     split = sequence_episodes(df, "subject_id", "intime", "outtime", "stay_id", 30, day_mode,
-                              pieces=4, split=True)
+                              pieces=4)
     assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in split.collect())
     return {r["stay_id"]: r for r in whole.collect()}
 
@@ -154,9 +154,9 @@ def test_numeric_and_category_profiles(spark):
     assert (c["count"], c["unique"], c["top"], c["freq"]) == (4, 2, "a", 2)
 
 
-def test_exact_quantiles_refine_beyond_gather_limit(spark):
+def test_exact_quantiles_refine_over_several_passes(spark):
     df = spark.range(0, 5001).select(F.lit("v").alias("k"), (F.col("id") * 1.5).alias("x"))
-    q = stats.exact_quantiles(spark, df, "k", "x", (0.25, 0.5, 0.9), buckets=8, gather_limit=50)
+    q = stats.exact_quantiles(spark, df, "k", "x", (0.25, 0.5, 0.9), buckets=8)
     assert q[("v", 0.25)] == 1250 * 1.5 and q[("v", 0.5)] == 2500 * 1.5
     assert math.isclose(q[("v", 0.9)], 4500 * 1.5)
 
@@ -239,10 +239,10 @@ def test_pieced_sequencing_equals_whole_entity_windows(spark):
     stays = spark.read.parquet(f"{root}/icustays.parquet").select(
         "stay_id", "subject_id", "intime", "outtime")
     whole = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id", 30,
-                              split=False)
+                              pieces=1)
     for pieces in (2, 5, 16):
         split = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id", 30,
-                                  pieces=pieces, split=True)
+                                  pieces=pieces)
         assert sorted(tuple(r) for r in split.collect()) == sorted(tuple(r) for r in whole.collect())
 
 
