@@ -116,6 +116,11 @@ def cohort_attrition(spark: SparkSession, root: str) -> DataFrame:
     return cohort.cohort_attrition(Tables(spark, root))
 
 
+def excluded_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Why each emergency stay without a feature row has none."""
+    return cohort.excluded_stays(Tables(spark, root))
+
+
 def distinct_subjects(spark: SparkSession, root: str) -> DataFrame:
     f = feature_table(spark, root)
     return f.agg(F.count_distinct("subject_id").alias("n_subjects"),

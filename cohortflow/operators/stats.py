@@ -73,8 +73,8 @@ def overall_rate(df: DataFrame, label: str = "readmitted_next") -> DataFrame:
 
 
 def rate_by_value(df: DataFrame, column: str, label: str = "readmitted_next") -> DataFrame:
-    """Rate in percent per distinct value of ``column`` (as text); rows with a
-    NULL value or label are skipped."""
+    """Rate in percent per distinct value of ``column`` (as text), in order of
+    the values; rows with a NULL value or label are skipped."""
     dtype = df.schema[column].dataType
     clean = df.select(F.col(column), F.col(label))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -83,17 +83,19 @@ def rate_by_value(df: DataFrame, column: str, label: str = "readmitted_next") ->
     return (clean.groupBy(column)
                  .agg(F.count(F.lit(1)).alias("n"),
                       (F.avg(label) * F.lit(100.0)).alias("rate_pct"))
+                 .orderBy(column)
                  .select(value_text(F.col(column), dtype).alias("value"), "n", "rate_pct"))
 
 
 def rate_by_ceiling(df: DataFrame, column: str, out: str,
                     label: str = "readmitted_next") -> DataFrame:
-    """Rate in percent per rounded-up value of ``column``."""
+    """Rate in percent per rounded-up value of ``column``, in order of the values."""
     clean = nan_to_null(df.select(column, label), [column]).where(
         F.col(column).isNotNull() & F.col(label).isNotNull())
     return (clean.groupBy(round_up(column).alias(out))
                  .agg(F.count(F.lit(1)).alias("n"),
-                      (F.avg(label) * F.lit(100.0)).alias("rate_pct")))
+                      (F.avg(label) * F.lit(100.0)).alias("rate_pct"))
+                 .orderBy(out))
 
 
 def rate_report(df: DataFrame, breakdowns: Sequence[tuple], label: str = "readmitted_next") -> DataFrame:
@@ -269,8 +271,9 @@ def numeric_profile(spark: SparkSession, df: DataFrame, cols: Sequence[str] | No
                            *[F.col("_q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75"))],
                            "max")
     else:
+        # The columns are kept side by side and turned into cells in each pass.
         checkpoint_root(spark)
-        long = long.checkpoint()
+        long = to_long(df.select(*cols).checkpoint(), cols)
         # One row per column; its count, min and max start the quantile search.
         base = long.groupBy("column").agg(*base_aggs).collect()
         quant = exact_quantiles(spark, long, "column", "value", probs,

@@ -221,6 +221,35 @@ def cohort_features(t: Tables, label=None, notes: str = "same_admission",
         *FEATURE_COLUMNS)
 
 
+def excluded_stays(t: Tables, horizon_days: int = HORIZON_DAYS, day_mode: str = "elapsed") -> DataFrame:
+    """Labelled stays that the feature table lacks, one row for each reason.
+
+    A stay is missing because a source has no row for it (``no_...``), because
+    it ended after the patient's death, or because a death soon after censors
+    its label. Sources are reduced to their keys before they are joined.
+    """
+    stays = labelled_stays(t("admissions", ["hadm_id", "admission_type"]),
+                           t("icustays", ["stay_id", "hadm_id", "subject_id", "intime",
+                                          "outtime", "los"]),
+                           horizon_days, day_mode)
+    stays = stays.join(t("patients", ["subject_id", "dod"]).withColumn("_patient", F.lit(True)),
+                       "subject_id", "left")
+    sources = {
+        "no_note": ("discharge", ["hadm_id", "subject_id"]), "no_charlson": ("charlson", ["hadm_id"]),
+        "no_vitals": ("vitalsign", ["stay_id"]), "no_labs": ("first_day_lab", ["stay_id"]),
+        "no_oasis": ("oasis", ["stay_id"]), "no_weight": ("first_day_weight", ["stay_id"]),
+        "no_height": ("first_day_height", ["stay_id"]),
+    }
+    for reason, (table, keys) in sources.items():
+        stays = stays.join(t(table, keys).distinct().withColumn(reason, F.lit(True)), keys, "left")
+    known = F.col("_patient").isNotNull()
+    applies = {**{reason: F.col(reason).isNull() for reason in sources},
+               "no_patient": ~known, "death_in_stay": known & ~alive_at_end("dod", "outtime"),
+               "censored_stay": known & ~label_uncensored("dod", "outtime", "rn", horizon_days, day_mode)}
+    reasons = F.array_compact(F.array(*[F.when(holds, F.lit(reason)) for reason, holds in applies.items()]))
+    return stays.select("stay_id", "hadm_id", "subject_id", F.explode(reasons).alias("reason"))
+
+
 def cohort_attrition(t: Tables, horizon_days: int = HORIZON_DAYS,
                      day_mode: str = "elapsed") -> DataFrame:
     """Rows, stays and patients after each stage of building the feature table.

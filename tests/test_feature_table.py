@@ -80,3 +80,10 @@ def test_distributions_of_an_empty_feature_table(spark, name):
 def test_profiles_of_an_empty_feature_table(spark, name):
     rows = getattr(jobs, name)(spark, write_tables(spark, STAYS, [])).collect()
     assert len(rows) > 80 and {(r["count"], r["mean"], r["q50"]) for r in rows} == {(0, None, None)}
+
+
+def test_a_stay_has_features_or_reasons(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    ids = lambda df: {r[0] for r in df.select("stay_id").distinct().collect()}
+    kept, excluded = ids(jobs.feature_table(spark, root)), ids(jobs.excluded_stays(spark, root))
+    assert kept.isdisjoint(excluded) and kept | excluded == ids(jobs.labelled_stays(spark, root))
