@@ -19,7 +19,7 @@ from cohortflow.operators import stats
 from cohortflow.operators.episodes import exclude_censored, exclude_terminal, visited_unit
 from cohortflow.operators.sampling import balance_classes, count_by, resample
 from cohortflow.operators.temporal import asof_join, has_prior, prior_pairs, rank_prior_pairs
-from cohortflow.plans import cohort, reports
+from cohortflow.plans import cohort, outcomes, reports
 from cohortflow.plans.clinical import (
     DEFAULT_CARE_UNIT, EVENT_SCORES, HORIZON_DAYS, LABS, RACE_TO_ETHNICITY, VITALS)
 from cohortflow.session import scratch_path
@@ -100,6 +100,15 @@ def exclude_censored_stay(spark: SparkSession, root: str) -> DataFrame:
         "stay_id", "rn", LABEL)
 
 
+def readmission_incidence(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative incidence of readmission by day after a stay, death competing;
+    follow-up ends with the latest end of any ICU stay."""
+    t = Tables(spark, root)
+    joined = _stays(spark, root).join(t("patients", ["subject_id", "dod"]), "subject_id")
+    latest = t("icustays", ["outtime"]).agg(F.max("outtime")).scalar()
+    return outcomes.readmission_incidence(exclude_terminal(joined, "dod", "outtime"), latest)
+
+
 def careunit_cohort(spark: SparkSession, root: str, unit: str = DEFAULT_CARE_UNIT) -> DataFrame:
     t = Tables(spark, root)
     return visited_unit(_stays(spark, root), t("transfers", ["hadm_id", "careunit"]), unit).select(
@@ -322,6 +331,23 @@ def balanced_distribution_report(spark: SparkSession, root: str,
     return reports.balanced_distribution_report(feature_table(spark, root), seed)
 
 
+def feature_separation(spark: SparkSession, root: str) -> DataFrame:
+    """How well each numeric feature alone tells readmitted stays from others."""
+    f = feature_table(spark, root)
+    return stats.class_separation(f, outcomes.predictors(f), LABEL)
+
+
+def note_terms_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Which words of the notes go with readmission."""
+    return outcomes.note_terms_by_class(feature_table(spark, root))
+
+
+def readmission_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of readmission of every stay in the feature table, from models
+    trained on other patients."""
+    return outcomes.readmission_risk(feature_table(spark, root))
+
+
 # --------------------------------------------------------------------------
 # Resampling
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from cohortflow.session import checkpoint_root
 from cohortflow.functions import bin_index, bin_label, round_up, value_text
+from cohortflow.operators.ranges import order_pieces
 from cohortflow.sources.tables import nan_to_null
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType,
@@ -291,6 +292,35 @@ def numeric_profile(spark: SparkSession, df: DataFrame, cols: Sequence[str] | No
         "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
+def class_separation(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
+    """How well each column alone tells ``label`` 1 from 0: the share of all
+    (class-1 row, class-0 row) pairs whose class-1 row has the larger value, equal
+    values counting half (area under the ROC curve).
+
+    Rows without a value are skipped for that column; ``auc`` is NULL where a class
+    has none. Rows are counted per value; the values of a column are then cut into
+    range pieces, so a column with very many values spreads over many tasks.
+    """
+    per_value = (to_long(df, cols, keep=[label]).where(F.col("value").isNotNull())
+                 .groupBy("column", "value").agg(F.count_if(F.col(label) == 0).alias("n_0"),
+                                                 F.count_if(F.col(label) == 1).alias("n_1")))
+    smaller = Window.partitionBy("column", "_piece").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("n_0").over(smaller), F.lit(0))
+    per_piece = (order_pieces(per_value, "column", [F.col("value").asc()])
+                 .withColumn("_won", F.col("n_1") * (below + F.col("n_0") / 2))
+                 .groupBy("column", "_piece").agg(*[F.sum(c).alias(c) for c in ("n_0", "n_1", "_won")]))
+    earlier = Window.partitionBy("column").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    won = F.col("_won") + F.col("n_1") * F.coalesce(F.sum("n_0").over(earlier), F.lit(0)).cast("double")
+    totals = (per_piece.withColumn("_won", won)
+              .groupBy("column").agg(*[F.sum(c).alias(c) for c in ("n_0", "n_1", "_won")]))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_0", "n_1")]
+    return names.join(totals, "column", "left").select(
+        F.col("column").alias("feature"), *counts,
+        F.try_divide(F.col("_won"), F.col("n_0").cast("double") * F.col("n_1")).alias("auc"))
+
+
 def category_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """count, distinct values, most frequent value (ties to the smallest) and
     its frequency per text column; NULL skipped."""
