@@ -408,4 +408,4 @@ def labelled_stays_stream(spark: SparkSession, root: str) -> DataFrame:
 def cohort_features_stream(spark: SparkSession, root: str) -> DataFrame:
     out, ck = _stream_paths(spark, "cohort_features")
     streams.start_cohort_features(spark, root, out, ck).awaitTermination()
-    return streams.read_cohort_features(spark, out)
+    return streams.read_cohort_features(spark, root, out)

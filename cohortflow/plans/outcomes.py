@@ -105,7 +105,7 @@ def patient_folds(stays: DataFrame, folds: int = FOLDS) -> DataFrame:
                                      .otherwise(F.pmod(F.xxhash64(subject), F.lit(folds))).cast("int"))
 
 
-def readmission_risk(features: DataFrame, folds: int = FOLDS, trees: int = 40, depth: int = 5,
+def readmission_risk(features: DataFrame, folds: int = FOLDS, trees: int = 20, depth: int = 5,
                      seed: int = 1) -> DataFrame:
     """Chance of readmission of every stay, from random forests that never saw its patient.
 

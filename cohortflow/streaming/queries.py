@@ -15,12 +15,15 @@ log) and must stay the same across restarts of one logical stream. Each
   operator, every stay of the patients it touched, since a later stay changes
   the labels, gaps and ranks of earlier ones. No patient's stays are held in
   one state row or one task.
-- feature table: note rows stream in and are joined with the per-stay
-  feature frame computed from the current tables when the query starts.
+- feature table: rows of any source table stream in; each micro-batch builds the
+  feature rows of the patients they belong to again, with the batch plan over
+  these patients' rows, since any source can complete or relabel earlier stays.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +34,7 @@ from cohortflow.operators.features import last_observed_columns, summary_columns
 from cohortflow.plans import cohort
 from cohortflow.plans.clinical import EMERGENCY_ADMISSION_TYPES, HORIZON_DAYS, VITALS
 from cohortflow.session import checkpoint_root
-from cohortflow.sources.tables import Tables, nan_to_null
+from cohortflow.sources.tables import Tables, load_table, nan_to_null
 from cohortflow.streaming.sinks import KeyedChangelog, stream_table
 
 NOTE_COLUMNS = ("note_id", "subject_id", "hadm_id", "note_type", "note_seq", "charttime",
@@ -167,8 +170,7 @@ class RelabelTouchedPatients:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        self.log.write_batch(batch, epoch_id)
-        touched = batch.select("subject_id").distinct()
+        touched = self.log.write_batch(batch, epoch_id).select("subject_id").distinct()
         stays = self.log.read(spark, within=touched)
         labelled = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id",
                                      self.horizon_days, self.day_mode)
@@ -204,32 +206,79 @@ def read_labelled_stays(spark: SparkSession, output: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Feature table
 
+# The column by which a row of each source table is traced to its patient.
+SOURCE_KEYS = {
+    "icustays": "subject_id", "patients": "subject_id", "discharge": "subject_id",
+    "admissions": "hadm_id", "charlson": "hadm_id",
+    "vitalsign": "stay_id", "first_day_lab": "stay_id", "first_day_weight": "stay_id",
+    "first_day_height": "stay_id", "oasis": "stay_id", "score_events": "stay_id",
+}
+
+_WHOLE = ("hadm_id", "subject_id", "stay_id", "age", "readmitted_next", "is_readmission",
+          "days_between_admissions", "days_since_last_admission", "prior_admissions", "charlson")
+_TEXT = ("admission_type", "note_id", "gender", "race", "insurance")
+_TIME = ("charttime", "outtime")
+
+# Stored feature rows; the note text stays in its source table.
+FEATURE_SCHEMA = T.StructType([
+    T.StructField(c, T.LongType() if c in _WHOLE else T.StringType() if c in _TEXT
+                  else T.TimestampNTZType() if c in _TIME else T.DoubleType())
+    for c in cohort.FEATURE_COLUMNS if c != "text"])
+
+
+class TablesOfStays(Tables):
+    """The source tables as they are now, restricted to the rows that belong to
+    ``stays`` (``subject_id``, ``hadm_id``, ``stay_id``)."""
+
+    def __init__(self, spark: SparkSession, root: str, stays: DataFrame):
+        super().__init__(spark, root)
+        self._relations = {
+            name: load_table(spark, root, name).join(stays.select(key), key, "left_semi")
+            for name, key in SOURCE_KEYS.items()}
+
+
+class RefreshTouchedPatients:
+    """``foreachBatch`` callback keeping the feature table current.
+
+    A batch holds the keys of newly arrived source rows. The feature rows of all
+    patients behind them are built again from the current tables and stored as
+    that epoch. A row whose stay has not arrived yet is found when it does.
+    Sources only grow, so a feature row may change but never has to go.
+    """
+
+    def __init__(self, root: str, output: str):
+        self.root = root
+        self.features = KeyedChangelog(output, ["stay_id", "note_id"], FEATURE_SCHEMA)
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        checkpoint_root(spark)
+        arrived = batch.distinct().checkpoint()
+        stays = load_table(spark, self.root, "icustays", ["subject_id", "hadm_id", "stay_id"])
+        touched = reduce(DataFrame.unionByName, [
+            stays.join(arrived.where(F.col("key") == key).select(F.col("id").alias(key)), key, "left_semi")
+                 .select("subject_id")
+            for key in ("subject_id", "hadm_id", "stay_id")])
+        theirs = stays.join(touched, "subject_id", "left_semi").checkpoint()
+        self.features.write_batch(cohort.cohort_features(TablesOfStays(spark, self.root, theirs)), epoch_id)
+
 
 def start_cohort_features(spark: SparkSession, root: str, output: str, checkpoint: str,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
-    """Feature rows appended as discharge notes stream in.
-
-    The per-stay frame (labels, exclusions, patient, feature blocks,
-    admission values) is computed from the tables when the query starts and
-    checkpointed to shared storage, so micro-batches join against a fixed,
-    materialised relation instead of recomputing it.
-    """
-    t = Tables(spark, root)
-    checkpoint_root(spark)
-    frame = (cohort.stay_frame(t, HORIZON_DAYS, "elapsed")
-             .where(F.col("_alive") & F.col("_uncensored"))
-             .drop("_alive", "_uncensored")
-             .checkpoint())
-    notes = (stream_table(spark, root, "discharge", max_files_per_trigger)
-             .select("hadm_id", "subject_id", "note_id", "charttime", "text")
-             .dropDuplicates(["hadm_id", "subject_id", "note_id", "charttime", "text"]))
-    rows = cohort.pair_with_notes(frame, notes.withColumn("copies", F.lit(1))).select(
-        *cohort.FEATURE_COLUMNS)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-                  .option("path", output).option("checkpointLocation", checkpoint))
+    """The feature table kept current while rows of all its source tables stream in."""
+    arrivals = reduce(DataFrame.unionByName, [
+        stream_table(spark, root, name, max_files_per_trigger).select(
+            F.lit(key).alias("key"), F.col(key).alias("id"))
+        for name, key in SOURCE_KEYS.items()])
+    writer = (arrivals.writeStream.foreachBatch(RefreshTouchedPatients(root, output))
+                      .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
-def read_cohort_features(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*cohort.FEATURE_COLUMNS)
+def read_cohort_features(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """The maintained feature table, with the note text from its source table."""
+    rows = KeyedChangelog(output, ["stay_id", "note_id"], FEATURE_SCHEMA).read(spark)
+    texts = load_table(spark, root, "discharge", ["note_id", "text"]).groupBy("note_id").agg(
+        F.max("text").alias("text"))
+    return rows.join(texts, "note_id").select(*cohort.FEATURE_COLUMNS)

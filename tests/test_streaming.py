@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -105,12 +106,37 @@ def test_labelled_stays_relabels_earlier_stays_after_restart(spark):
     assert changed, "later stays should relabel some earlier stays"
 
 
+def test_feature_table_follows_late_stays_notes_and_scores(spark):
+    src = data_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="stream-src-")
+    work = tempfile.mkdtemp(prefix="stream-run-")
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    moving = {"icustays": "intime", "discharge": "note_id", "oasis": "stay_id"}
+    for name in sq.SOURCE_KEYS.keys() - moving.keys():
+        copy_table(src, root, name)
+    staged = {name: split_table(src, root, name, 4, order_by=order) for name, order in moving.items()}
+    for parts in staged.values():
+        arrive(parts[:3])
+    sq.start_cohort_features(spark, root, out, ck).awaitTermination()
+    gap = {r["stay_id"]: r["days_between_admissions"] for r in sq.read_cohort_features(spark, root, out).collect()}
+    for late in (["oasis", "discharge"], ["icustays"]):
+        for name in late:
+            arrive(staged[name][3:])
+        sq.start_cohort_features(spark, root, out, ck).awaitTermination()
+    final = sq.read_cohort_features(spark, root, out)
+    same_rows(final, jobs.feature_table(spark, src))
+    now = {r["stay_id"]: r["days_between_admissions"] for r in final.collect()}
+    assert any(gap[stay] != now[stay] for stay in gap), "later stays should change earlier rows"
+
+
 def test_notes_dedup_across_batches_and_restart(spark):
     src = data_dir("odd")
     root = tempfile.mkdtemp(prefix="stream-src-")
     work = tempfile.mkdtemp(prefix="stream-run-")
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
-    staged = split_table(src, root, "discharge", 3, order_by="note_id")
+    staged = split_table(src, root, "discharge", 3)
+    # The first file's notes come again in the last file.
+    pq.write_table(pa.concat_tables([pq.read_table(staged[i][0]) for i in (2, 0)]), staged[2][0])
     arrive(staged[:2])
     sq.start_notes_dedup(spark, root, out, ck, max_files_per_trigger=1).awaitTermination()
     arrive(staged[2:])
@@ -131,6 +157,20 @@ def test_changelog_replayed_epoch_keeps_latest_rows_once(spark):
     assert got == [(1, 1.0), (2, 5.0), (3, 3.0)]
 
 
+def test_changelog_reads_newest_snapshot_and_later_epochs(spark):
+    from cohortflow.streaming.sinks import KeyedChangelog
+    schema = spark.createDataFrame([], "k bigint, v string").schema
+    path = os.path.join(tempfile.mkdtemp(prefix="changelog-"), "out")
+    sink = KeyedChangelog(path, ["k"], schema, snapshot_every=2)
+    for epoch, rows in enumerate([[(1, "a")], [(2, "b")], [(1, "c")], [(3, "d")], [(3, "e"), (4, "f")]]):
+        sink.write_batch(spark.createDataFrame(rows, schema), epoch)
+    sink.write_batch(spark.createDataFrame([(3, "e"), (4, "f")], schema), 4)  # replayed
+    current = sink.read(spark)
+    assert sorted(tuple(r) for r in current.collect()) == [(1, "c"), (2, "b"), (3, "e"), (4, "f")]
+    read = {f for f in current.inputFiles()}
+    assert any("/snapshots/3/" in f for f in read) and not any("/snapshots/1/" in f for f in read)
+
+
 def test_changelog_read_within_keeps_latest_rows_of_matching_groups(spark):
     from cohortflow.streaming.sinks import KeyedChangelog
     schema = "stay_id bigint, subject_id bigint, v string"
