@@ -22,7 +22,7 @@ from cohortflow.operators.temporal import asof_join, has_prior, prior_pairs, ran
 from cohortflow.plans import cohort, outcomes, reports
 from cohortflow.plans.clinical import (
     DEFAULT_CARE_UNIT, EVENT_SCORES, HORIZON_DAYS, LABS, RACE_TO_ETHNICITY, VITALS)
-from cohortflow.session import scratch_path
+from cohortflow.session import checkpoint_root, scratch_path
 from cohortflow.sources.tables import Tables
 from cohortflow.streaming import queries as streams
 
@@ -356,14 +356,19 @@ def resample_exact(spark: SparkSession, root: str, n: int | None = None,
                    seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw ``n`` class-1 rows with replacement (default: as many as there are
     class-0 rows)."""
-    f = feature_table(spark, root).select("stay_id", "note_id", LABEL)
+    checkpoint_root(spark)
+    f = feature_table(spark, root).select("stay_id", "note_id", LABEL).checkpoint()
     if n is None:
         n = f.where(F.col(LABEL) == 0).count()
     return resample(f.where(F.col(LABEL) == 1), n, seed)
 
 
 def balanced_classes(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    return balance_classes(feature_table(spark, root), LABEL, seed)
+    """All class-0 rows of the feature table and as many class-1 draws. Rows are
+    drawn by their key; their other columns, note text included, are joined once."""
+    f = feature_table(spark, root)
+    chosen = balance_classes(f.select("stay_id", "note_id", LABEL), LABEL, seed).drop(LABEL)
+    return f.join(chosen, ["stay_id", "note_id"]).select(f.columns)
 
 
 def balanced_class_counts(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -82,7 +82,8 @@ def balance_classes(df: DataFrame, label: str, seed: int, majority=0, minority=1
     """All ``majority`` rows plus as many draws with replacement from the
     ``minority`` rows; the draws replace the original minority rows.
 
-    ``df`` is checkpointed once, so the count, the draw source and the kept
+    Pass a narrow projection and join other columns by key afterwards: ``df`` is
+    checkpointed once, so the count, the draw source and the kept
     rows all read the same materialised rows instead of recomputing ``df``.
     """
     checkpoint_root(df.sparkSession)

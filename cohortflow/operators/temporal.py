@@ -86,19 +86,20 @@ def rank_prior_pairs(left: DataFrame, right: DataFrame, by: str | Sequence[str],
     time (ties share a rank, gaps follow).
 
     Computed from counts instead of a window over each left row's pairs: the
-    pairs of a left row are the key's right rows before ``left_ts``, so the
-    rank is 1 + (pairs of the left row) - (the key's right rows at or before
-    the pair's time). Both counts are aggregations, so a left row with very
-    many pairs is never sorted in one task.
+    pairs of a left row are the key's right rows up to the latest time before
+    ``left_ts``, so the rank is 1 + that count - (the key's right rows at or
+    before the pair's time). Both counts are attached before the sides are
+    paired, so pairs are formed once and a left row with very many of them is
+    never sorted in one task.
     """
     keys = _keys(by)
-    pairs = prior_pairs(left, right, keys, left_ts, right_ts)
-    per_left = pairs.groupBy(left_id).agg(F.count(F.lit(1)).alias("_pairs"))
-    at_or_before = count_at_or_before(right, keys, right_ts, "_le", pieces)
-    return (pairs.join(per_left, left_id)
-                 .join(at_or_before, [*keys, right_ts])
-                 .withColumn(rank_col, (F.lit(1) + F.col("_pairs") - F.col("_le")).cast("int"))
-                 .drop("_pairs", "_le"))
+    counts = count_at_or_before(right, keys, right_ts, "_le", pieces)
+    totals = counts.select(*keys, F.col(right_ts).alias("_latest"), F.col("_le").alias("_pairs"))
+    counted = latest_prior_time(left, right, keys, left_ts, right_ts, left_id, "_latest", pieces).join(
+        totals, [*keys, "_latest"])
+    return (prior_pairs(counted, right.join(counts, [*keys, right_ts]), keys, left_ts, right_ts)
+            .withColumn(rank_col, (F.lit(1) + F.col("_pairs") - F.col("_le")).cast("int"))
+            .drop("_latest", "_pairs", "_le"))
 
 
 def latest_prior_time(left: DataFrame, right: DataFrame, by: str | Sequence[str],

@@ -77,6 +77,8 @@ def test_balancing_never_hints_a_broadcast_of_wide_rows(spark):
     # the rows carrying note text must reach the draws by a shuffle join.
     lines = plan.splitlines()
     for i, line in enumerate(lines):
+        if " Sort [" in line and "xxhash64" in line:
+            assert "text#" not in line, "draws are ordered without the text"
         if "BroadcastExchange" in line:
             below = "\n".join(lines[i:i + 12])
             assert "text#" not in below, below
