@@ -26,7 +26,9 @@ from cohortflow.llm.shared import is_held_out, written
 SAMPLE_PER_CLASS = 4000
 MAX_FEATURES = 500
 # Least likelihood ratio statistic (G) of a word, or word beginning, to be used.
-MIN_EVIDENCE = 18.0
+MIN_EVIDENCE = 9.0
+# Penalty on the squared weight of each word.
+RIDGE = 0.1
 THRESHOLD = 0.7
 
 # Letters of the language model: a-z and the Latin-1 letters from U+00DF on;
@@ -161,7 +163,7 @@ def tokens(text: str | None) -> set[str]:
 def _fit(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Weights of a regularised logistic model by Newton's method, intercept last."""
     x = np.hstack([rows, np.ones((len(rows), 1))])
-    beta, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], 0.3)
+    beta, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], RIDGE)
     ridge[-1] = 1e-3
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
