@@ -34,6 +34,8 @@ THRESHOLD = 0.7
 # Letters of the language model: a-z and the Latin-1 letters from U+00DF on;
 # all other characters count as a word's edge.
 EDGE, LETTERS = 0, 26 + 33
+# Letters that a task gathers before it adds them to its counts.
+COUNTED_LETTERS = 1 << 20
 
 # What a character can stand for besides itself.
 LOOKALIKES = {
@@ -62,13 +64,19 @@ def letter_counts(docs: DataFrame) -> np.ndarray:
     size = LETTERS + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size ** 3, np.int64)
+        total, triples, held = np.zeros(size ** 3, np.int64), [], 0
         for batch in batches:
             for text in batch.column(0):
                 # Characters beyond Latin-1 become "?", which is no letter.
                 letters = np.frombuffer((text.as_py() or "").lower().encode("latin-1", "replace"), np.uint8)
                 codes = np.concatenate([[0, 0], _CODES[letters], [0]])
-                total += np.bincount((codes[:-2] * size + codes[1:-1]) * size + codes[2:], minlength=size ** 3)
+                triples.append((codes[:-2] * size + codes[1:-1]) * size + codes[2:])
+                held += len(codes)
+                if held >= COUNTED_LETTERS:
+                    total += np.bincount(np.concatenate(triples), minlength=size ** 3)
+                    triples, held = [], 0
+        if triples:
+            total += np.bincount(np.concatenate(triples), minlength=size ** 3)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["code", "n"])
 
