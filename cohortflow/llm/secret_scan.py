@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from cohortflow.llm.shared import written
 
 MIN_LENGTH = 16
+# Characters of each neighbouring word or sign that are looked at.
+CONTEXT = 60
 # Labelled findings that the forest is fitted on, picked by a hash.
 MAX_FINDINGS = 20_000
 TREES, DEPTH = 20, 6
@@ -35,21 +37,35 @@ FEATURES = ["length", "digits", "capitals", "changes", "distinct", "words", "hex
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Every candidate of ``docs`` (doc_id, text, source), one row each.
 
-    Returns doc_id, source, position (of its word in the text), candidate, and
-    the words around it: word (with its quotes and signs), earlier, before and
-    after, which are null at the ends of a text. A missing text has none.
+    Returns doc_id, source, position (of its word in the text), part (its place
+    within that word), candidate, and what stands around it: word (the candidate
+    with the signs beside it and the name before them), and the words earlier,
+    before and after, which are null at the ends of a text. All of these are cut
+    to the characters nearest to the candidate, as a file without white space is
+    one word with many candidates. A missing text has none.
     """
-    core = f"[A-Za-z0-9+/_=-]{{{MIN_LENGTH},}}"
+    run = "[A-Za-z0-9+/_=-]"
+    core = f"{run}{{{MIN_LENGTH},}}"
+    end, start = lambda c: F.right(c, F.lit(CONTEXT)), lambda c: F.left(c, F.lit(CONTEXT))
     words = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("position"), w.alias("word"))),
                      lambda x: (F.length(x["word"]) >= MIN_LENGTH) & x["word"].rlike("[0-9]") & x["word"].rlike(core))
     near = lambda x, step: F.when(x["position"] + step >= 0, F.get("words", x["position"] + step))
     found = F.transform(words, lambda x: F.struct(
-        x["position"].alias("position"), F.regexp_extract(x["word"], core, 0).alias("candidate"),
-        x["word"].alias("word"), near(x, -2).alias("earlier"), near(x, -1).alias("before"), near(x, 1).alias("after")))
+        x["position"].alias("position"), F.regexp_extract_all(x["word"], F.lit(f"{run}+|[^A-Za-z0-9+/_=-]+"), F.lit(0)).alias("parts"),
+        end(near(x, -2)).alias("earlier"), end(near(x, -1)).alias("before"), start(near(x, 1)).alias("after")))
+    # Runs and the signs between them take turns in ``parts``.
+    beside = lambda i, step: F.coalesce(F.when(i + step >= 0, F.get("parts", i + step)), F.lit(""))
+    runs = F.filter(F.transform("parts", lambda p, i: F.struct(i.alias("part"), p.alias("candidate"))),
+                    lambda x: x["candidate"].rlike(f"^{core}") & x["candidate"].rlike("[0-9]") & x["candidate"].rlike("[A-Za-z]"))
+    candidates = F.transform(runs, lambda x: F.struct(
+        x["part"].alias("part"), x["candidate"].alias("candidate"),
+        F.concat(end(beside(x["part"], -3)), end(beside(x["part"], -2)), end(beside(x["part"], -1)), x["candidate"],
+                 start(beside(x["part"], 1))).alias("word")))
     return (docs.where(F.col("text").rlike("[0-9]"))
             .select("doc_id", "source", F.split("text", r"\s+").alias("words"))
             .select("doc_id", "source", F.explode(found).alias("found")).select("doc_id", "source", "found.*")
-            .where(F.col("candidate").rlike("[0-9]") & F.col("candidate").rlike("[A-Za-z]")))
+            .select("doc_id", "source", "position", "earlier", "before", "after", F.explode(candidates).alias("found"))
+            .select("doc_id", "source", "position", "found.*", "earlier", "before", "after"))
 
 
 def _word_share(candidates: DataFrame, docs: DataFrame) -> DataFrame:
@@ -93,12 +109,12 @@ def judge_candidates(candidates: DataFrame, docs: DataFrame, findings: DataFrame
                                           "candidates"), docs), "described")
     labelled = (described.join(findings.select("doc_id", "candidate", F.col("is_secret").cast("double").alias("label"))
                                .dropna().distinct(), ["doc_id", "candidate"])
-                .orderBy(F.xxhash64("doc_id", "position"), "doc_id", "position", "label").limit(max_findings))
+                .orderBy(F.xxhash64("doc_id", "position"), "doc_id", "position", "part", "label").limit(max_findings))
     labelled = written(labelled, "findings")
     seen = [r["label"] for r in labelled.select("label").distinct().collect()]
 
     def result(score: Column) -> list[Column]:
-        return [F.col(c) for c in ("doc_id", "source", "position", "candidate")] + [
+        return [F.col(c) for c in ("doc_id", "source", "position", "part", "candidate")] + [
             score.alias("score"), (score >= 0.5).alias("is_secret")]
 
     if len(seen) < 2:

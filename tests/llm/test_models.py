@@ -112,3 +112,19 @@ def test_secrets_and_lookalikes(spark):
     judged = secret_scan.judge_candidates(found, docs, docs.where(~is_held_out(F.col("doc_id")))).collect()
     assert {r["doc_id"]: r["is_secret"] for r in judged} == {r[0]: r[4] for r in rows}
     assert secret_scan.judge_candidates(found, docs, docs.limit(0)).where("is_secret").count() == 300
+
+
+def test_every_key_of_a_text_without_spaces_is_a_candidate(spark):
+    # Keys are made up for the test.
+    keys = [f"wJalrXUtnFEMIbPxRfiCYEXAMPLEKEY{i}" for i in range(3)]
+    packed = "{" + ",".join(f'"aws_secret_access_key":"{k}"' for k in keys) + "}"
+    docs = spark.createDataFrame([(1, packed, "a.json"), (2, f"id,name,{keys[0]},{keys[1]}", "b.csv"), (3, f"key = {keys[2]}", "c")],
+                                 "doc_id bigint, text string, source string")
+    found = secret_scan.find_candidates(docs).orderBy("doc_id", "position", "part").collect()
+    assert [(r["doc_id"], r["candidate"]) for r in found] == [
+        *((1, k) for k in keys), (2, keys[0]), (2, keys[1]), (3, keys[2])]
+    assert len({(r["doc_id"], r["position"], r["part"]) for r in found}) == 6
+    assert all("secret_access_key" in r["word"] and r["word"].count("wJalr") == 1 for r in found[:3])
+    judged = secret_scan.judge_candidates(secret_scan.find_candidates(docs), docs, docs.select(
+        "doc_id", F.lit("").alias("candidate"), F.lit(True).alias("is_secret")))
+    assert judged.count() == 6
