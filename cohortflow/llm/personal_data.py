@@ -26,9 +26,18 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# Length of the IBANs of each country.
+_IBAN_LENGTHS = {country: int(length) for length, countries in (x.split(":") for x in """
+15:NO 16:BE 18:DK,FI,FO,GL,NL 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA
+23:AE,GI,IL,IQ,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR 27:FR,GR,IT,MC,MR,SM
+28:AL,AZ,BY,CY,DO,GT,HU,LB,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU 31:MT,SC 32:LC""".split())
+    for country in countries.split(",")}
 _LOCAL_PHONE = re.compile(r"(?<![\w+])\(?[0-9]{2,5}\)?[ ./-][0-9][0-9 ./-]{4,12}[0-9](?!\w)")
 _SSN = re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])")
 
+# How card numbers are grouped, besides standing in one piece.
+_LAYOUTS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3)}
+
 _WORDS = {
     "card": frozenset("card visa mastercard amex credit debit karte carte tarjeta".split()),
     "phone": frozenset("phone tel telephone mobile cell fax call telefon handy téléphone teléfono móvil".split()),
@@ -52,6 +61,51 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def _ibans(text: str):
+    """(start, end) of every IBAN. Capital words and numbers behind one look like
+    more of its groups, so each end of a group may be the end of the IBAN."""
+    at = 0
+    while m := _IBAN.search(text, at):
+        at = m.start() + 1
+        length = _IBAN_LENGTHS.get(m[0][:2])
+        for end in [m.end(), *(m.start() + i for i in range(len(m[0]) - 1, 0, -1) if m[0][i] == " ")]:
+            number = text[m.start():end].replace(" ", "")
+            if (len(number) == length if length else 15 <= len(number) <= 34) and mod97(number):
+                yield m.start(), end
+                at = end
+                break
+
+
+def _cards_within(row: str):
+    """(start, end, in a usual layout) of card numbers that are whole groups of a
+    longer row of digits. Where two overlap, the usual layout wins, then the first."""
+    groups = [m.span() for m in re.finditer("[0-9]+", row)]
+    digits, first, found = _digits(row), 0, []
+    for i, (start, _) in enumerate(groups):
+        sizes, length = [], 0
+        for begin, end in groups[i:i + 19]:
+            sizes.append(end - begin)
+            length += end - begin
+            if length > 19:
+                break
+            if length >= 12 and luhn(digits[first:first + length]):
+                signs = {row[e] for _, e in groups[i:i + len(sizes) - 1]}
+                found.append((len(sizes) > 1 and (tuple(sizes) not in _LAYOUTS or len(signs) > 1), start, end))
+        first += sizes[0]
+    chosen: list[tuple[int, int]] = []
+    for unusual in (False, True):
+        taken, k, done = sorted(chosen), 0, 0
+        for odd, start, end in found:
+            if odd != unusual or start < done:
+                continue
+            while k < len(taken) and taken[k][1] <= start:
+                k += 1
+            if k == len(taken) or end <= taken[k][0]:
+                chosen.append((start, end))
+                done = end
+                yield start, end, not odd
+
+
 def _emails(text: str):
     """Leftmost addresses, found from their @ sign."""
     done, at = 0, text.find("@")
@@ -88,10 +142,8 @@ def _weighed(text: str):
         near = re.findall(r"[^\W\d_]+", text[max(0, start - CONTEXT):start].lower())
         return min(1.0, base + 0.4 * (not _WORDS[kind].isdisjoint(near)))
 
-    for m in _IBAN.finditer(text):
-        number = m[0].replace(" ", "")
-        if 15 <= len(number) <= 34 and mod97(number):
-            yield m.start(), 4, m.end(), score("iban", m.start(), 0.6)
+    for start, end in _ibans(text):
+        yield start, 4, end, score("iban", start, 0.6)
     for m in _SSN.finditer(text):
         yield m.start(), 5, m.end(), score("ssn", m.start(), 0.3)
     for m in _LOCAL_PHONE.finditer(text):
@@ -100,10 +152,8 @@ def _weighed(text: str):
     for run in _CARD.finditer(text):
         if 12 <= len(number := _digits(run[0])) <= 19 and luhn(number):
             continue
-        # A card number in groups of its own within a longer row of digits.
-        for m in re.finditer(r"(?<![0-9])[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])", run[0]):
-            if luhn(_digits(m[0])):
-                yield run.start() + m.start(), 2, run.start() + m.end(), score("card", run.start() + m.start(), 0.5)
+        for start, end, usual in _cards_within(run[0]):
+            yield run.start() + start, 2, run.start() + end, score("card", run.start() + start, 0.6 if usual else 0.3)
 
 
 def find_spans(text: str | None) -> list[dict]:

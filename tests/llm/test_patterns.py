@@ -28,6 +28,18 @@ def test_forms_that_need_support():
     assert luhn("79927398713") and not luhn("79927398710") and mod97("GB82WEST12345698765432")
 
 
+def test_numbers_next_to_other_groups():
+    # Card and account numbers are made up for the test or published as examples.
+    assert found("x 7536784127813050 4845168114407329 y") == [("card", "7536784127813050"), ("card", "4845168114407329")]
+    assert found("no 12 3782 822463 10005 7") == [("card", "3782 822463 10005")]
+    assert found("visa 7 41111 11111 111111 9") == [("card", "41111 11111 111111")]
+    for iban in ("ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034"):
+        for after in ("", " BIC", " EUR 50", " BANK GIRO", " 2024"):
+            assert found(f"to {iban}{after}") == [("iban", iban)]
+    assert found("BE68 5390 0754 7034 DE89 3704 0044 0532 0130 00") == [
+        ("iban", "BE68 5390 0754 7034"), ("iban", "DE89 3704 0044 0532 0130 00")]
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.text("a1.@-_é +", max_size=30))
 def test_emails_are_the_leftmost_matches(text):
