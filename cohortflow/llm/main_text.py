@@ -12,6 +12,7 @@ neighbours is kept.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 MAX_LINK_SHARE = 0.3
 MIN_LENGTH = 80
 MIN_STOP_SHARE = 0.1
+# How many times the running text around it a wrapper of the main text holds.
+WRAPPED = 4
 
 # Frequent short words of English, French, German and Spanish.
 STOP_WORDS = frozenset("""
@@ -49,37 +52,91 @@ _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
+# How surely an element stands beside the main text: it may be a wrapper of the
+# whole page (a form, or a class such as "has-sidebar"), it is named or tagged as
+# such a part, or it is not shown at all.
+WRAPPER, PART, HIDDEN = 1, 2, 3
+
+
+def _is_aside(name: str, attributes: str, in_article: bool) -> int:
+    """0 for an element of the main text, else how surely it stands beside it."""
+    surely = 0
     if name in ASIDE and not (name == "header" and in_article):
-        return True
+        surely = WRAPPER if name in ("form", "fieldset") else PART
     if not attributes or name in ("html", "body", "article", "main"):
-        return False
+        return surely
     if re.search(r"\shidden(?=[\s/]|\Z)", attributes):
-        return True
+        return HIDDEN
     for m in _ATTRIBUTE.finditer(attributes):
         key, value = m[1].lower(), m[2] or m[3] or m[4] or ""
         if key in ("class", "id"):
-            parts = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value)
-            if not ASIDE_NAMES.isdisjoint(p.lower() for p in parts):
-                return True
-        elif key == "role" and value.lower() in ASIDE_ROLES or key == "aria-hidden" and value.lower() == "true" \
-                or key == "style" and _HIDDEN.search(value):
-            return True
-    return False
+            for word in value.split():
+                aside = [p.lower() in ASIDE_NAMES for p in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", word)]
+                if any(aside):
+                    surely = max(surely, PART if all(aside) else WRAPPER)
+        elif key == "role" and value.lower() in ASIDE_ROLES:
+            surely = max(surely, WRAPPER if value.lower() == "form" else PART)
+        elif key == "aria-hidden" and value.lower() == "true" or key == "style" and _HIDDEN.search(value):
+            return HIDDEN
+    return surely
+
+
+def _is_dense(text: str, linked: int) -> bool:
+    """Whether a block reads like running text."""
+    words = text.lower().split()
+    return len(text) >= MIN_LENGTH and linked <= MAX_LINK_SHARE * len(text) \
+        and sum(w in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words)
+
+
+def _enclosing(blocks: list[tuple], asides: dict[int, tuple[int, int]],
+               articles: dict[int, tuple[str, int]]) -> set[int]:
+    """Those of ``asides`` (number: how surely, the one around it) that enclose
+    the main text, and 0 for the page itself.
+
+    They hold the page's ``main`` element, or an article with more running text
+    than stands outside of all asides, or are possible wrappers that hold nearly
+    all running text. Outer elements are judged first: within a wrapper, the
+    text that it sets free speaks against the comments below it.
+    """
+    # Running text by innermost aside and by innermost article.
+    own, written = Counter(), Counter()
+    for text, linked, _, around, article in blocks:
+        if _is_dense(text, linked):
+            own[around] += len(text)
+            written[article] += len(text)
+    held, largest, has_main = Counter(own), Counter(), set()
+    for article, (name, around) in articles.items():
+        largest[around] = max(largest[around], written[article])
+        if name == "main":
+            has_main.add(around)
+    for n in reversed(asides):
+        around = asides[n][1]
+        held[around] += held[n]
+        largest[around] = max(largest[around], largest[n])
+        if n in has_main:
+            has_main.add(around)
+    enclosing, free = {0}, own[0]
+    for n, (surely, around) in asides.items():
+        if around in enclosing and surely < HIDDEN and (
+                n in has_main or largest[n] > free or surely == WRAPPER and held[n] > WRAPPED * free):
+            enclosing.add(n)
+            free += own[n]
+    return enclosing
 
 
 def split_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
     """(text, linked characters, enclosing element, beside the main text, in an
     article) of each block."""
     blocks, parts, linked = [], [], 0
-    # Open elements that may hold blocks: (name, number, beside the main text).
-    stack, number, links, position = [("", 0, False)], 0, 0, 0
+    # Open elements that may hold blocks: (name, number, innermost aside, innermost article).
+    stack, number, links, position = [("", 0, 0, 0)], 0, 0, 0
+    asides: dict[int, tuple[int, int]] = {}
+    articles: dict[int, tuple[str, int]] = {}
 
     def close_block():
         nonlocal parts, linked
         if text := " ".join(unescape("".join(parts)).split()):
-            blocks.append((text, linked, stack[-1][1], stack[-1][2],
-                           any(x[0] in ("article", "main") for x in stack)))
+            blocks.append((text, linked, *stack[-1][1:]))
         parts, linked = [], 0
 
     while True:
@@ -122,10 +179,16 @@ def split_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
                 del stack[at:]
         elif name not in VOID and not re.fullmatch("h[1-6]|[uod]l|table|tbody|blockquote|figure|pre", name):
             number += 1
-            inside = any(x[0] in ("article", "main") for x in stack)
-            stack.append((name, number, stack[-1][2] or _is_aside(name, m[3], inside)))
+            around, article = stack[-1][2:]
+            if surely := _is_aside(name, m[3], bool(article)):
+                asides[number], around = (surely, around), number
+            if name in ("article", "main"):
+                articles[number], article = (name, around), number
+            stack.append((name, number, around, article))
     close_block()
-    return blocks
+    enclosing = _enclosing(blocks, asides, articles) if asides else {0}
+    return [(text, size, element, around not in enclosing, article > 0)
+            for text, size, element, around, article in blocks]
 
 
 def extract(html: str | None) -> str:
@@ -133,10 +196,9 @@ def extract(html: str | None) -> str:
     blocks = split_blocks(html or "")
     labels: list[bool | None] = []
     for text, linked, _, beside, _ in blocks:
-        words = text.lower().split()
         if beside or linked > MAX_LINK_SHARE * len(text):
             labels.append(False)
-        elif len(text) >= MIN_LENGTH and sum(w in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words):
+        elif _is_dense(text, linked):
             labels.append(True)
         else:
             labels.append(None)

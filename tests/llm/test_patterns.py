@@ -74,6 +74,23 @@ def test_main_text_without_its_surroundings():
     assert extract(PAGE).split("\n") == ["A title", f"{LONG} More <b> & so on", "Short.", "An item"]
 
 
+def test_wrappers_of_the_main_text_are_not_beside_it():
+    text = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>"
+    rest = f'<div id="comments"><p>{LONG}</p></div><aside><p>{LONG}</p></aside><div class="cookie-notice">{LONG}</div>'
+    expected = f"Title\n{LONG}\n{LONG}"
+    for start, end in (('<div class="content-sidebar-wrap">', "</div>"), ('<div class="layout has-sidebar">', "</div>"),
+                       ('<form id="page" method="post">', "</form>")):
+        for inner in (text, f"<main>{text}</main>", f"<article>{text}</article>"):
+            assert extract(f"<body>{start}{inner}{rest}{end}<footer>{LONG}</footer></body>") == expected
+        for outer in ("main", "article"):
+            assert extract(f"<body><{outer}>{start}{text}{end}</{outer}>{rest}</body>") == expected
+    assert extract(f'<div class="sidebar"><main>{text}</main></div>') == expected
+    assert extract(f'<p>Short</p><div class="cookie-notice">{LONG}</div><footer>{LONG}</footer>') == "Short"
+    many = f'<section id="comments">{f"<article><p>{LONG}</p></article>" * 9}</section>'
+    assert extract(f"<div>{text}</div>{many}") == expected
+    assert extract(f'<p>Short</p><div class="has-sidebar" style="display:none"><main>{LONG}</main></div>') == "Short"
+
+
 def test_odd_pages(spark):
     assert extract(None) == extract("") == extract("<p></p><!-- x") == ""
     assert extract("<article><p>Hi</p></article><footer>no</footer>") == "Hi"
