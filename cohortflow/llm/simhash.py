@@ -50,14 +50,15 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every row, the fingerprint as a signed bigint."""
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, *also: str) -> DataFrame:
+    """(doc_id, fingerprint) of every row, the fingerprint as a signed bigint,
+    after the columns ``also``."""
 
     @F.arrow_udf("bigint")
     def simhash(text: pa.Array) -> pa.Array:
         return pa.array(np.array([fingerprint(t.as_py(), words) for t in text], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", simhash("text").alias("fingerprint"))
+    return docs.select(*also, "doc_id", simhash("text").alias("fingerprint"))
 
 
 def _flips(bits: list[int], most: int) -> list[int]:
@@ -126,6 +127,20 @@ def link_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
     return spread.groupBy("region").applyInArrow(search, "a bigint, b bigint")
 
 
+def _grouped(docs: DataFrame, words: int, distance: int) -> DataFrame:
+    """(fingerprint, doc_id, component, component_id) of every row; the component
+    is a number that also tells groups without any doc_id apart."""
+    found = written(fingerprints(docs, words), "fingerprints")
+    groups = found.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    linked = connected_components(link_fingerprints(groups.select("fingerprint"), distance))
+    linked = linked.withColumnRenamed("node", "fingerprint")
+    groups = groups.join(linked, "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+    names = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    names = groups.join(names, "component").select("fingerprint", "component", "component_id")
+    return found.join(names, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, *, words: int = SHINGLE_WORDS,
                     distance: int = MAX_DISTANCE) -> DataFrame:
     """Each document with its fingerprint and the group of near copies it is in.
@@ -137,21 +152,25 @@ def near_duplicates(docs: DataFrame, *, words: int = SHINGLE_WORDS,
     without a doc_id are linked too; their group is named after the others, or
     has no name.
     """
-    found = written(fingerprints(docs, words), "fingerprints")
-    groups = found.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    linked = connected_components(link_fingerprints(groups.select("fingerprint"), distance))
-    linked = linked.withColumnRenamed("node", "fingerprint")
-    groups = groups.join(linked, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    names = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    names = groups.join(names, "component").select("fingerprint", "component_id")
-    return found.join(names, "fingerprint").select(
+    return _grouped(docs, words, distance).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one with the
-    smallest doc_id. Rows without a doc_id stay only if their whole group has none."""
-    kept = (near_duplicates(docs, **options).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("kept_id")).distinct())
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def drop_near_duplicates(docs: DataFrame, *, words: int = SHINGLE_WORDS,
+                         distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with one row of each group of near copies: one with the smallest
+    doc_id, or without any if the whole group has none."""
+    grouped = written(_grouped(docs, words, distance), "groups")
+    ids = grouped.groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.first("component_id").alias("component_id")).withColumnRenamed("doc_id", "kept_id")
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id"))
+    kept = docs.join(ids.where("n = 1 and kept_id = component_id").select("kept_id"), F.col("doc_id") == F.col("kept_id"), "left_semi")
+    shared = ids.where("n > 1 or kept_id is null").select("kept_id")
+    if shared.isEmpty():
+        return kept
+    # An id that several rows have, or none, does not name a row: their texts tell the group.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(shared, same, "left_semi")
+    rows = fingerprints(rows, words, "row").dropDuplicates(["doc_id", "fingerprint"])
+    named = grouped.select("fingerprint", "component", "component_id").distinct()
+    rows = rows.join(named, "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return kept.union(rows.dropDuplicates(["component"]).select("row.*"))

@@ -105,3 +105,12 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(kept.collect(), key=str) == sorted((r for r in docs.collect() if r[0] in (3, 4, 7, None)), key=str)
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_copies_that_share_an_id_or_have_none(spark):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(300)) for w in ("one", "two", "three"))
+    rows = [(1, first), (1, first), (2, first), (1, second), (None, third), (None, third), (None, second), (3, "alone here")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = drop_near_duplicates(docs)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, first), (1, second), (None, third), (3, "alone here")], key=str)
