@@ -46,9 +46,16 @@ LOOKALIKES = {
 # beyond what the word has.
 SWAP_COST, REPEAT_COST = 1.0, 0.5
 
-_SPACED = re.compile(r"(?<![^\W_])(?:[^\W_][ ._\-]){3,}[^\W_](?![^\W_])")
-_PARTS = re.compile(r"[^\W_]+(?:[@$!|+€]+[^\W_]+)*|[@$][^\W_]+(?:[@$!|+€]+[^\W_]+)*")
+# Letters, or signs that look like some, with one sign or space between each two,
+# or with the same longer gap.
+_LETTER = r"(?:[^\W_]|[@$!|+€])"
+_SPACED = re.compile(rf"(?<![^\W_])(?=[^\W_]|[@$!|+€][\W_]{{1,5}}[^\W_]){_LETTER}"
+                     rf"(?:(?:[\W_]{_LETTER}){{2,}}|([\W_]{{2,5}}){_LETTER}(?:\1{_LETTER})+)(?![^\W_])")
+_PARTS = re.compile(r"(?<![@$!|+€])([@$!|+€]*+)([^\W_]+(?:[@$!|+€]+[^\W_]+)*+)([@$!|+€]*+)")
+# Words written in signs alone, as "@$$".
+_SIGNS = re.compile(r"(?<![\w@$!|+€])[@$!|+€]{3,12}(?![\w@$!|+€])")
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
+_DOUBLE = re.compile(r"([^\W\d_])\1")
 
 _CODES = np.zeros(256, np.int64)
 _CODES[97:123] = np.arange(1, 27)
@@ -127,14 +134,26 @@ class SpellingModel:
         return min((spent + self.cost[a][b][0], word) for (a, b), (spent, word) in paths.items())[1]
 
     def words(self, token: str) -> list[str]:
-        """The restored words of a token without white space, in lower case."""
+        """The restored words of a token without white space, in lower case.
+
+        Doubled letters, and signs at either end that look like letters, may
+        well be meant as they are: such words count in both readings.
+        """
         out = []
-        for part in _PARTS.findall(token):
+        for before, part, after in _PARTS.findall(token):
+            if not any(map(str.isalpha, part)):
+                continue
             if part.isalpha() and not _TRIPLE.search(part):
                 out.append(part)
-            elif any(map(str.isalpha, part)):
+                if _DOUBLE.search(part):
+                    out.append(self.restore(part))
+            else:
                 out.append(self.restore(part))
-        return out
+            # Longer rows of signs are rules and emphasis.
+            before, after = (x if len(x) <= 3 else "" for x in (before, after))
+            out += [self.restore(x) for x in {before + part, part + after, before + part + after} - {part}]
+        out += [self.restore(x) for x in _SIGNS.findall(token) if len(set(x)) > 1]
+        return list(dict.fromkeys(out))
 
     def features(self, token: str) -> set[str]:
         """The restored words of a token and their beginnings of 4 to 6 letters."""
@@ -159,12 +178,12 @@ class _Tokens(dict):
 def tokens(text: str | None) -> set[str]:
     """The distinct tokens of a text, in lower case. Letters that are spelt out
     with spaces or signs between them count as one more token; as a word of one
-    letter may stand beside them, so do all but the first and all but the last."""
+    letter may stand beside them, so do those without the first, the last or both."""
     text = (text or "").lower()
     found = set(text.split())
-    for spelt in _SPACED.findall(text):
-        letters = re.sub(r"[ ._\-]", "", spelt)
-        found |= {letters, letters[1:], letters[:-1]}
+    for spelt in _SPACED.finditer(text):
+        letters = spelt[0][::1 + len(spelt[1] or " ")]
+        found |= {letters, letters[1:], letters[:-1], letters[1:-1]} if len(letters) > 3 else {letters}
     return found
 
 

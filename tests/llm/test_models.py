@@ -46,6 +46,22 @@ def test_disguised_insults_are_restored(spark, rude):
     assert held.where("predicted = toxic").count() >= 0.98 * held.count()
 
 
+def test_every_disguise_reaches_the_decoder(spark):
+    # Made-up text with insults, which the spelling model learns from.
+    docs = spark.createDataFrame([("you idiot and you ass, this is as it is. " * 50,)], "text string")
+    spelling = toxicity.SpellingModel(toxicity.letter_counts(docs))
+    seen = lambda text: set().union(*(spelling.features(t) for t in toxicity.tokens(text)))
+    for text in ("iidiot", "iiddiioott", "i d i o t", "i  d  i  o  t", "i*d*i*o*t", "i - d - i - o - t", "i d ! 0 t",
+                 "1d!o+", "!diot", "idiot!", "**idiot**", "x i/d/i/o/t y", "you  i d i o t !"):
+        assert "idiot " in seen(text), text
+    for text in ("a$$", "a s s", "@$$", "a.$.$"):
+        assert "ass " in seen(text), text
+    assert {"tall ", "too "} <= seen("tall too")
+    for text in ("!" * 100_000, "a " * 100_000, "! a" * 50_000, "- " * 100_000):
+        assert len(toxicity.tokens(text)) < 10
+    assert spelling.words("!" * 100_000) == []
+
+
 def test_toxicity_without_labels(spark, rude):
     docs = rude.select("doc_id", "text").limit(5)
     assert {r["predicted"] for r in toxicity.toxicity_scores(docs, rude.limit(0)).collect()} == {0}
