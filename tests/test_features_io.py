@@ -7,7 +7,7 @@ from cohortflow import jobs
 from cohortflow.operators.episodes import for_subject
 from cohortflow.operators.stats import rate_by_bins
 from cohortflow.sources.features_io import read_features, write_features
-from conftest import data_dir
+from folders import data_dir
 from oracle import normalise, spark_rows
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from cohortflow import jobs
-from conftest import data_dir
+from folders import data_dir
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
              "BroadcastNestedLoopJoin")

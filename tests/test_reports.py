@@ -7,7 +7,7 @@ import pytest
 
 from cohortflow import jobs
 from cohortflow.plans.cohort import FEATURE_COLUMNS
-from conftest import data_dir
+from folders import data_dir
 
 ROOT = "sf0.01"
 

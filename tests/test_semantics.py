@@ -234,7 +234,7 @@ def test_feature_slice_positions():
 
 
 def test_pieced_sequencing_equals_whole_entity_windows(spark):
-    from conftest import data_dir
+    from folders import data_dir
     root = data_dir("odd")
     stays = spark.read.parquet(f"{root}/icustays.parquet").select(
         "stay_id", "subject_id", "intime", "outtime")

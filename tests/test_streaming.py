@@ -9,7 +9,7 @@ import pytest
 
 from cohortflow import jobs
 from cohortflow.streaming import queries as sq
-from conftest import data_dir
+from folders import data_dir
 from oracle import normalise, spark_rows
 
 
