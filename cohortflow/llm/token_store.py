@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,11 +19,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cohortflow.llm.pieces import PieceIds, cut_points
+from cohortflow.llm.shared import text_groups
 from cohortflow.session import scratch_path
 
 END_ID = 2
@@ -33,64 +34,38 @@ BLOCK_BYTES = 1 << 20
 # their id. It only affects the size of the files.
 DICTIONARY_DOCUMENTS = 1000
 DICTIONARY_BYTES = 64 << 10
-# Pieces of text whose ids a worker remembers.
-REMEMBERED = 1_000_000
+# Token ids of each sampled document that the dictionary is trained on.
+DICTIONARY_IDS = 8192
 
-# A byte-level tokenizer never joins characters across the start of a word, so
-# the ids of a text are those of these pieces in turn: a word with the space
-# before it, white space before a word's own space, other white space.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-
-# Signs that are a piece of their own after a letter.
-_CLOSING = frozenset(".,;:!?")
-
-BLOCK = ("shard int, start bigint, tokens bigint, dictionary string, first_id bigint, "
+BLOCK = ("shard int, start bigint, tokens bigint, dictionary string, first_id bigint, last_id bigint, "
          "doc_ids array<bigint>, n_tokens array<bigint>, offsets array<bigint>, frames binary")
 
 
-class _Pieces(dict):
-    """Packed token ids of text pieces, each after ``before``, remembered once seen."""
-
-    def __init__(self, encode, before: str = ""):
-        super().__init__()
-        self.encode, self.before = encode, before
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if piece[-1:] in _CLOSING and piece[-2:-1].isalpha():
-            packed = self[piece[:-1]] + self.encode(piece[-1])
-        else:
-            packed = self.encode(self.before + piece)
-        self[piece] = packed
-        return packed
-
-
 class Encoder:
-    """Encodes texts as packed little-endian token ids, word by word."""
+    """Encodes texts with a byte-level tokenizer; equal pieces are encoded once."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.pieces, self.spaced = _Pieces(self._ids), _Pieces(self._ids, " ")
-        self.newline = self._ids("\n")
-
-    def _ids(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, f"<u{self.width}").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        lines = text.split("\n")
-        # With single spaces and line ends only, plain splitting finds the same pieces.
-        if ("  " in text or " \n" in text or "\n " in text or "\n\n" in text
-                or text[:1].isspace() or text[-1:].isspace() or not all(map(str.isprintable, lines))):
-            return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
-        packed = []
-        for line in lines:
-            first, *rest = line.split(" ")
-            packed.append(self.pieces[first] + b"".join(map(self.spaced.__getitem__, rest)))
-        return self.newline.join(packed)
+        self.dtype = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        self.pieces = PieceIds(tokenizer, self.dtype)
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The token ids of each text; a missing text is an empty one."""
+        for data, bounds in text_groups(texts):
+            places = np.flatnonzero(cut_points(data, bounds))
+            ids, lengths = self.pieces.encode(data, places[:-1], places[1:])
+            ends = np.concatenate([[0], np.cumsum(lengths)])
+            ends = ends[np.searchsorted(places, bounds)].tolist()
+            raw = data.tobytes()
+            special = any(token in raw for token in self.added)
+            for i, (a, b) in enumerate(zip(ends, ends[1:])):
+                text = raw[bounds[i]:bounds[i + 1]] if special else b""
+                # An added token changes how the white space before it is cut.
+                if any(token in text for token in self.added):
+                    yield np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.dtype)
+                else:
+                    yield ids[a:b]
 
 
 @lru_cache(maxsize=1)
@@ -99,16 +74,21 @@ def encoder(definition: str) -> Encoder:
     return Encoder(Tokenizer.from_str(definition))
 
 
-def train_dictionary(docs: DataFrame, coder: Encoder) -> bytes:
-    """A zstandard dictionary from a bounded sample of documents; empty if they
-    are too few to train one."""
+def train_dictionary(docs: DataFrame, definition: Broadcast) -> bytes:
+    """A zstandard dictionary from the first ids of a bounded sample of documents;
+    empty if they are too few to train one."""
     picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_DOCUMENTS)
+
+    def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = encoder(definition.value).encode(batch.column(0))
+            yield pa.RecordBatch.from_arrays([pa.array([i[:DICTIONARY_IDS].tobytes() for i in ids])], ["ids"])
+
     # At most DICTIONARY_DOCUMENTS ids are broadcast.
     sample = docs.where("text != ''").join(F.broadcast(picked.distinct()), "doc_id").select("text") \
-        .limit(DICTIONARY_DOCUMENTS).collect()
+        .mapInArrow(beginnings, "ids binary").limit(DICTIONARY_DOCUMENTS).collect()
     try:
-        return zstandard.train_dictionary(
-            DICTIONARY_BYTES, [coder.encode(r["text"]) for r in sample]).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [bytes(r["ids"]) for r in sample]).as_bytes()
     except zstandard.ZstdError:
         return b""
 
@@ -124,7 +104,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    trained = train_dictionary(docs, encoder(definition.value))
+    trained = train_dictionary(docs, definition)
     mark = hashlib.sha256(trained).hexdigest()
     spark.createDataFrame([(mark, bytearray(trained))], "hash string, dictionary binary").coalesce(1) \
         .write.parquet(f"{path}/dictionary")
@@ -133,23 +113,22 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int
         coder = encoder(definition.value)
         press = zstandard.ZstdCompressor(
             level=3, dict_data=zstandard.ZstdCompressionDict(trained) if trained else None)
-        end = np.array([end_id], f"<u{coder.width}").tobytes()
+        end = np.array([end_id], coder.dtype).tobytes()
         shard, start = TaskContext.get().partitionId(), 0
         ids, counts, frames, size = [], [], [], 0
 
         def block():
             ends = np.cumsum([0, *map(len, frames)])
             row = {"shard": shard, "start": start, "tokens": sum(counts), "dictionary": mark,
-                   "first_id": ids[0], "doc_ids": ids, "n_tokens": counts,
+                   "first_id": ids[0], "last_id": ids[-1], "doc_ids": ids, "n_tokens": counts,
                    "offsets": ends[:-1].tolist(), "frames": b"".join(frames)}
             return pa.RecordBatch.from_pylist([row], schema=_SCHEMA)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                packed = coder.encode(text.as_py() or "") + end
+            for doc_id, encoded in zip(batch.column(0).to_pylist(), coder.encode(batch.column(1))):
                 ids.append(doc_id)
-                counts.append(len(packed) // coder.width)
-                frames.append(press.compress(packed))
+                counts.append(len(encoded) + 1)
+                frames.append(press.compress(encoded.tobytes() + end))
                 size += len(frames[-1])
                 if size >= BLOCK_BYTES:
                     yield block()
@@ -158,13 +137,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int
         if ids:
             yield block()
 
-    (docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # The text's hash deals out rows that share an id or have none.
+    order = "doc_id", F.xxhash64("text")
+    (docs.repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(pack, BLOCK).write.parquet(f"{path}/blocks"))
 
 
 _SCHEMA = pa.schema([
     ("shard", pa.int32()), ("start", pa.int64()), ("tokens", pa.int64()),
-    ("dictionary", pa.string()), ("first_id", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+    ("dictionary", pa.string()), ("first_id", pa.int64()), ("last_id", pa.int64()),
+    ("doc_ids", pa.list_(pa.int64())),
     ("n_tokens", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int64())), ("frames", pa.binary())])
 
 
@@ -220,7 +202,8 @@ def read_document(spark: SparkSession, path: str, doc_id: int) -> list[int]:
     mark, trained = spark.read.parquet(f"{path}/dictionary").first()
     position = F.array_position("doc_ids", F.lit(doc_id).cast("bigint"))
     found = (spark.read.parquet(f"{path}/blocks")
-             .where((F.col("first_id").isNull() | (F.col("first_id") <= doc_id)) & (position > 0))
+             .where((F.col("first_id").isNull() | (F.col("first_id") <= doc_id))
+                    & (F.col("last_id") >= doc_id) & (position > 0))
              .select("dictionary", F.element_at("n_tokens", position.cast("int")).alias("count"),
                      F.expr(f"substring(frames, cast(offsets[array_position(doc_ids, {int(doc_id)}L) - 1] as int) + 1)")
                      .alias("frame")).first())

@@ -1,9 +1,11 @@
 """Token files read back exactly; source weights and schedules."""
 
 import os
+import random
 import uuid
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -17,16 +19,20 @@ needs_tokenizer = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no t
 TEXTS = ["", " ", "\n", "a\n\nb", "a\n\n b  c ", "it's, o'clock.", "tab\tand\r\nline", "é. ñ, '. ²,", "1st, 2nd.",
          "non breaking 　wide", "\x1c odd \x85", "<|x|> 😀😀 ok", "word " * 3000]
 
+# What random texts are made of: white space of all kinds, signs and an added token.
+ALPHABET = ["a", "B", "é", "7", "'", "s", ".", ",", "-", "中", "😀", "́", " ", " ", " ", "\n", "\r", "\t", "\x1c", "\x85",
+            "\xa0", "\u1680", "\u2003", "\u200b", "\u2028", "\u202f", "\u205f", "\u3000", "<|endoftext|>"]
+
 
 @needs_tokenizer
 def test_encoder_equals_the_tokenizer():
     plain = Tokenizer.from_file(TOKENIZER)
     with open(TOKENIZER, encoding="utf-8") as file:
         coder = encoder(file.read())
-    for text in TEXTS:
-        packed = coder.encode(text)
-        ids = [int.from_bytes(packed[i:i + 2], "little") for i in range(0, len(packed), 2)]
-        assert ids == plain.encode(text, add_special_tokens=False).ids, text[:30]
+    letters = random.Random(5)
+    texts = TEXTS + [None] + ["".join(letters.choices(ALPHABET, k=letters.randrange(12))) for _ in range(20_000)]
+    for text, ids in zip(texts, coder.encode(pa.array(texts)), strict=True):
+        assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids, text[:30]
 
 
 @needs_tokenizer
