@@ -42,6 +42,14 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 3 == 1
 
 
+def sampled_texts(docs: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` texts of ``docs`` that are not empty, picked by a hash of
+    their doc_id, in one partition."""
+    picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    # At most ``most`` ids are broadcast.
+    return docs.where("text != ''").join(F.broadcast(picked.distinct()), "doc_id").select("text").limit(most)
+
+
 def text_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Groups of successive texts: (UTF-8 bytes, start of each text and the end).
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortflow.llm.pieces import PieceIds, cut_points
-from cohortflow.llm.shared import text_groups
+from cohortflow.llm.shared import sampled_texts, text_groups
 from cohortflow.session import scratch_path
 
 END_ID = 2
@@ -77,16 +77,12 @@ def encoder(definition: str) -> Encoder:
 def train_dictionary(docs: DataFrame, definition: Broadcast) -> bytes:
     """A zstandard dictionary from the first ids of a bounded sample of documents;
     empty if they are too few to train one."""
-    picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_DOCUMENTS)
-
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = encoder(definition.value).encode(batch.column(0))
             yield pa.RecordBatch.from_arrays([pa.array([i[:DICTIONARY_IDS].tobytes() for i in ids])], ["ids"])
 
-    # At most DICTIONARY_DOCUMENTS ids are broadcast.
-    sample = docs.where("text != ''").join(F.broadcast(picked.distinct()), "doc_id").select("text") \
-        .mapInArrow(beginnings, "ids binary").limit(DICTIONARY_DOCUMENTS).collect()
+    sample = sampled_texts(docs, DICTIONARY_DOCUMENTS).mapInArrow(beginnings, "ids binary").collect()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [bytes(r["ids"]) for r in sample]).as_bytes()
     except zstandard.ZstdError:
