@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.llm import (
-    decontaminate, language, line_quality, main_text, mixing, personal_data, simhash, token_store, toxicity,
+    decontaminate, language, line_quality, main_text, mixing, personal_data, simhash, token_counts as counts,
+    token_store, toxicity,
 )
 from cohortflow.sources.tables import load_table
 
@@ -24,6 +25,11 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     return token_store.token_digests(load_table(spark, root, "documents"))
 
 
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many tokens each document has, and whether that is too many for one window."""
+    return counts.token_counts(load_table(spark, root, "documents"))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash fingerprint and group of near copies."""
     return simhash.near_duplicates(load_table(spark, root, "documents"))
