@@ -36,6 +36,7 @@ def sequence_episodes(df: DataFrame, entity: str, start: str, end: str, id_col:
                       pieces: int | None = None) -> DataFrame:
     """Add neighbour times, day gaps, readmission labels and history counts.
 
+    ``id_col`` tells episodes apart: no value may occur twice.
     Per ``entity``, episodes are ordered by ``start`` then ``id_col``:
 
     - ``next_<start>`` / ``prev_<end>``: the next episode's start, the previous
@@ -67,67 +68,60 @@ def sequence_episodes(df: DataFrame, entity: str, start: str, end: str, id_col:
     )
 
 
-def _join_null_safe(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on ``keys`` where NULL matches NULL (a NULL entity is one
-    entity, as in a window partition)."""
-    renamed = summary.select(*[F.col(k).alias(f"_r{k}") for k in keys],
-                             *[c for c in summary.columns if c not in keys])
-    cond = [rows[k].eqNullSafe(renamed[f"_r{k}"]) for k in keys]
-    return rows.join(renamed, cond, "left").drop(*[f"_r{k}" for k in keys])
-
-
 def _sequence_by_pieces(df: DataFrame, entity: str, start: str, end: str, id_col: str,
                         next_start: str, prev_end: str, pieces: int | None) -> DataFrame:
     """Neighbours, prior count and recency rank from windows per range piece.
 
-    Start order: rows are cut into range pieces of (entity, start, id) and
-    windowed per (entity, piece). A piece's first row of an entity takes its
-    previous end from the last row of the entity's nearest earlier piece, its
-    last row takes its next start from the first row of the nearest later
-    one, and the prior count adds the entity's rows in all earlier pieces.
-    End order (for ``rn``) is handled the same way with pieces of (entity,
-    end descending with NULL last, id descending).
+    Every episode enters twice: in start order, for its neighbours and the prior
+    count, and in end order, for ``rn``. Both orders are cut into range pieces
+    together and windowed per (order, entity, piece). A piece's first row of an
+    entity takes its previous end from the last row of the entity's nearest earlier
+    piece, its last row takes its next start from the first row of the nearest later
+    one, and positions add the entity's rows in all earlier pieces. The two entries
+    of an episode then meet by id.
     """
-    cols = df.columns
-    start_order = [F.col(start).asc_nulls_first(), F.col(id_col).asc()]
-    rows = order_pieces(df, entity, start_order, pieces, "_sb")
-
-    w_start = Window.partitionBy(entity, "_sb").orderBy(*start_order)
-    local = (rows.withColumn("_lead", F.lead(start).over(w_start))
-                 .withColumn("_lag", F.lag(end).over(w_start))
-                 .withColumn("_pos", F.row_number().over(w_start)))
-    order = F.struct(F.col(start), F.col(id_col))
-    start_summary = rows.groupBy(entity, "_sb").agg(
+    by_end = F.col("_by_end")
+    others = [c for c in df.columns if c not in (entity, start, end, id_col)]
+    rows = df.withColumn("_by_end", F.explode(F.array(F.lit(False), F.lit(True)))).select(
+        "_by_end", entity, start, end, id_col, F.when(~by_end, F.struct(F.lit(0), *others)).alias("_row"))
+    order = [F.when(~by_end, F.col(start)).asc_nulls_first(), F.when(~by_end, F.col(id_col)).asc(),
+             # Latest end first, NULL ends last, larger id first.
+             F.when(by_end, F.col(end)).desc_nulls_last(), F.when(by_end, F.col(id_col)).desc()]
+    rows = order_pieces(rows, ["_by_end", entity], order, pieces)
+
+    keys = ["_by_end", entity, "_piece"]
+    within = Window.partitionBy(*keys).orderBy(*order)
+    first_to_last = F.struct(*(F.when(~by_end, F.col(c)) for c in (start, id_col)))
+    summary = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min_by(F.col(start), order).alias("_first_start"),
-        F.max_by(F.col(end), order).alias("_last_end"))
-    across = Window.partitionBy(entity).orderBy(F.col("_sb").asc())
-    start_summary = start_summary.select(
-        entity, "_sb", "_n",
+        F.min_by(F.col(start), first_to_last).alias("_first_start"),
+        F.max_by(F.col(end), first_to_last).alias("_last_end"))
+    across = Window.partitionBy("_by_end", entity).orderBy("_piece")
+    summary = summary.select(
+        F.col("_by_end").alias("_of_order"), F.col(entity).alias("_of_entity"), F.col("_piece").alias("_of_piece"), "_n",
         F.lead("_first_start").over(across).alias("_next_first_start"),
         F.lag("_last_end").over(across).alias("_prev_last_end"),
         F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_before"))
-    by_start = _join_null_safe(local, start_summary, [entity, "_sb"]).select(
-        *cols,
-        F.when(F.col("_pos") == F.col("_n"), F.col("_next_first_start"))
-         .otherwise(F.col("_lead")).alias(next_start),
-        F.when(F.col("_pos") == 1, F.col("_prev_last_end")).otherwise(F.col("_lag")).alias(prev_end),
-        (F.col("_pos") - 1 + F.col("_before")).cast("bigint").alias("prior_admissions"))
-
-    # End order: latest end first, NULL ends last, larger id first.
-    end_order = [F.col(end).desc_nulls_last(), F.col(id_col).desc()]
-    by_end = order_pieces(by_start, entity, end_order, pieces, "_eb")
-    w_end = Window.partitionBy(entity, "_eb").orderBy(*end_order)
-    ranked = by_end.withColumn("_epos", F.row_number().over(w_end))
-    earlier = Window.partitionBy(entity).orderBy(F.col("_eb").asc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    end_summary = (by_end.groupBy(entity, "_eb").agg(F.count(F.lit(1)).alias("_en"))
-                         .select(entity, "_eb",
-                                 F.coalesce(F.sum("_en").over(earlier), F.lit(0)).alias("_after")))
-    return (_join_null_safe(ranked, end_summary, [entity, "_eb"])
-                  .withColumn("rn", (F.col("_epos") + F.col("_after")).cast("bigint"))
-                  .select(*cols, next_start, prev_end, "prior_admissions", "rn"))
+    # A NULL entity is one entity, as in a window partition.
+    same = ((by_end == F.col("_of_order")) & (F.col("_piece") == F.col("_of_piece"))
+            & F.col(entity).eqNullSafe(F.col("_of_entity")))
+    placed = (rows.withColumn("_lead", F.lead(start).over(within))
+                  .withColumn("_lag", F.lag(end).over(within))
+                  .withColumn("_pos", F.row_number().over(within))
+                  .join(summary, same, "left"))
+    position = F.col("_pos") + F.col("_before")
+    found = placed.groupBy(id_col).agg(
+        *(F.max(c).alias(c) for c in (entity, start, end)),
+        F.any_value("_row", True).alias("_row"),
+        F.max(F.when(~by_end, F.when(F.col("_pos") == F.col("_n"), F.col("_next_first_start"))
+                     .otherwise(F.col("_lead")))).alias(next_start),
+        F.max(F.when(~by_end, F.when(F.col("_pos") == 1, F.col("_prev_last_end"))
+                     .otherwise(F.col("_lag")))).alias(prev_end),
+        F.max(F.when(~by_end, position - 1)).cast("bigint").alias("prior_admissions"),
+        F.max(F.when(by_end, position)).cast("bigint").alias("rn"))
+    kept = [F.col("_row")[c].alias(c) if c in others else F.col(c) for c in df.columns]
+    return found.select(*kept, next_start, prev_end, "prior_admissions", "rn")
 
 
 def alive_at_end(event: str, end: str) -> Column:

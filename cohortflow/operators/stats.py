@@ -30,6 +30,9 @@ NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleTyp
 # Buckets per refinement pass of the exact quantile search.
 QUANTILE_BUCKETS = 4096
 
+# Characters by which text values are first compared.
+PREFIX_LENGTH = 64
+
 
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
@@ -106,7 +109,8 @@ def rate_report(df: DataFrame, breakdowns: Sequence[tuple], label: str = "readmi
     ``"ceiling"`` or a list of right-closed edges applied to rounded-up
     values. Each row contributes one (feature, bin_index, bin_label) entry
     per breakdown; a single grouping aggregates them all. Value and ceiling
-    groups have a NULL bin_index.
+    groups have a NULL bin_index. The groups of a breakdown come in order of their
+    values.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     entries = []
@@ -117,20 +121,24 @@ def rate_report(df: DataFrame, breakdowns: Sequence[tuple], label: str = "readmi
             v = F.nanvl(v, F.lit(None).cast("double"))
         if grouping == "value":
             idx, lab = F.lit(None).cast("int"), value_text(v, dtype)
+            place = v.cast("double") if isinstance(dtype, NUMERIC_TYPES) else F.lit(None).cast("double")
         elif grouping == "ceiling":
             idx, lab = F.lit(None).cast("int"), round_up(v).cast("string")
+            place = round_up(v).cast("double")
         else:
             idx = bin_index(round_up(v), grouping)
-            lab = bin_label(idx, grouping)
+            lab, place = bin_label(idx, grouping), idx.cast("double")
         entries.append(F.when(v.isNotNull(), F.struct(
-            F.lit(feature).alias("feature"), idx.alias("bin_index"), lab.alias("bin_label"))))
+            F.lit(feature).alias("feature"), idx.alias("bin_index"), lab.alias("bin_label"),
+            place.alias("_place"))))
     exploded = (df.where(F.col(label).isNotNull())
                   .select(F.col(label), F.explode(F.array(*entries)).alias("_g"))
                   .where(F.col("_g").isNotNull())
-                  .select("_g.feature", "_g.bin_index", "_g.bin_label", label))
+                  .select("_g.*", label))
     return (exploded.groupBy("feature", "bin_index", "bin_label")
-                    .agg(F.count(F.lit(1)).alias("n"),
-                         (F.avg(label) * F.lit(100.0)).alias("rate_pct")))
+                    .agg(F.min("_place").alias("_place"), F.count(F.lit(1)).alias("n"),
+                         (F.avg(label) * F.lit(100.0)).alias("rate_pct"))
+                    .orderBy("feature", "_place", "bin_label").drop("_place"))
 
 
 def rate_by_bins(df: DataFrame, column: str, edges: Sequence,
@@ -172,7 +180,9 @@ def exact_quantiles(spark: SparkSession, long: DataFrame, key: str, value: str,
     """Linearly interpolated quantiles of ``value`` per ``key``, exactly.
 
     For every needed rank the search keeps a value window [lo, hi] known to
-    hold it and the count of values below the window. Each pass counts the
+    hold it and the count of values below the window. Ranks at infinite values
+    follow from how many there are; the search runs among the finite ones. Each
+    pass counts the
     values of every open window in ``buckets`` equal-width buckets (with their
     actual min and max) in one aggregation, and the window shrinks to the
     bucket holding the rank; the bucket is picked on the executors by a
@@ -195,12 +205,22 @@ def exact_quantiles(spark: SparkSession, long: DataFrame, key: str, value: str,
     targets = _interpolation_targets(counts, probs)
     ranks = sorted({(g, r) for (g, _), (a, b, _) in targets.items() for r in (a, b)},
                    key=lambda x: (str(x[0]), x[1]))
-    windows = {}
-    for g, (n, lo, hi) in summary.items():
-        for (g2, rank) in ranks:
-            if g2 == g:
-                windows[(g, rank)] = (lo, hi, 0, n)
-    found = {}
+    infinite = [k for k, (_, lo, hi) in summary.items() if math.isinf(lo) or math.isinf(hi)]
+    inside = {k: (0, n, lo, hi) for k, (n, lo, hi) in summary.items()}
+    if infinite:
+        finite = F.when(F.abs("_v") < F.lit(math.inf), F.col("_v"))
+        # One row per column with an infinite value.
+        inside |= {r["_k"]: (r["below"], r["n"], r["lo"], r["hi"]) for r in clean.where(
+            F.col("_k").isin(infinite)).groupBy("_k").agg(
+                F.count_if(F.col("_v") == -math.inf).alias("below"), F.count(finite).alias("n"),
+                F.min(finite).alias("lo"), F.max(finite).alias("hi")).collect()}
+    windows, found = {}, {}
+    for g, rank in ranks:
+        below, n, lo, hi = inside[g]
+        if below <= rank < below + n:
+            windows[(g, rank)] = (lo, hi, below, n)
+        else:
+            found[(g, rank)] = -math.inf if rank < below else math.inf
     key_type = long.schema[key].dataType
     schema = T.StructType([T.StructField("_t", T.IntegerType()), T.StructField("_k", key_type),
                            T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType()),
@@ -223,8 +243,9 @@ def exact_quantiles(spark: SparkSession, long: DataFrame, key: str, value: str,
         if not windows:
             break
         ids, inside = in_windows(windows)
-        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
-        b = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
+        # Neither overflows for a wide window nor becomes zero for a narrow one.
+        width = F.greatest(F.col("_hi") / buckets - F.col("_lo") / buckets, F.lit(5e-324))
+        b = F.floor(F.least((F.col("_v") - F.col("_lo")) / width, F.lit(buckets - 1.0))).cast("int")
         counted = (inside.groupBy("_t", "_off", b.alias("_b"))
                          .agg(F.count(F.lit(1)).alias("c"), F.min("_v").alias("mn"),
                               F.max("_v").alias("mx")))
@@ -242,7 +263,7 @@ def exact_quantiles(spark: SparkSession, long: DataFrame, key: str, value: str,
     out = {}
     for (g, p), (a, b, frac) in targets.items():
         va, vb = found[(g, a)], found[(g, b)]
-        out[(g, p)] = va + frac * (vb - va) if frac else va
+        out[(g, p)] = va + frac * (vb - va) if frac and va != vb else va
     return out
 
 
@@ -323,20 +344,37 @@ def class_separation(df: DataFrame, cols: Sequence[str], label: str) -> DataFram
 
 def category_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """count, distinct values, most frequent value (ties to the smallest) and
-    its frequency per text column; NULL skipped."""
+    its frequency per text column; NULL skipped.
+
+    Values are told apart by a digest, so long texts are not shuffled. The smallest
+    of the most frequent values is found by its first characters; only values that
+    share them with it are then compared whole.
+    """
     cols = list(cols) if cols is not None else string_columns(df)
-    long = to_long(df, cols, value_type="string")
-    per_value = (long.where(F.col("value").isNotNull())
-                     .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
-    top = F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v")))
-    prof = per_value.groupBy("column").agg(
-        F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"), top.alias("_top"))
-    names = long.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    return (names.join(prof, "column", "left")
-                 .select("column", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-                         F.coalesce(F.col("unique"), F.lit(0)).cast("bigint").alias("unique"),
-                         F.col("_top.v").alias("top"),
-                         (-F.col("_top.neg")).cast("bigint").alias("freq")))
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    prefix = F.left("value", F.lit(PREFIX_LENGTH)).alias("prefix")
+    digest = F.when(F.length("value") > PREFIX_LENGTH, F.unhex(F.sha2("value", 256))).alias("digest")
+    per_value = (to_long(df, cols, value_type="string").where(F.col("value").isNotNull())
+                 .select("column", prefix, digest)
+                 .groupBy("column", "prefix", "digest").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    # A text that ends with its prefix comes before all that go on.
+    top = F.min(F.struct((-F.col("n")).alias("neg"), "prefix", F.col("digest").isNotNull().alias("longer")))
+    # One row per column.
+    found = {r["column"]: r for r in per_value.groupBy("column").agg(
+        F.sum("n").alias("count"), F.count(F.lit(1)).alias("unique"), top.alias("top")).collect()}
+    rows = []
+    for column in cols:
+        if column not in found:
+            rows.append((column, 0, 0, None, None))
+            continue
+        _, count, unique, (neg, value, longer) = found[column]
+        if longer:
+            tied = per_value.where((F.col("column") == column) & (F.col("n") == -neg) & (F.col("prefix") == value))
+            value = (df.select(F.col(column).alias("value")).where(F.startswith("value", F.lit(value)))
+                     .select("value", digest).join(tied, "digest", "left_semi").agg(F.min("value")).first()[0])
+        rows.append((column, count, unique, value, -neg))
+    return spark.createDataFrame(rows, "column string, count bigint, unique bigint, top string, freq bigint")
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], by: str | None = None) -> DataFrame:

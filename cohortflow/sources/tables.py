@@ -12,11 +12,39 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-TABLES = (
-    "patients", "admissions", "icustays", "transfers", "discharge",
-    "vitalsign", "first_day_lab", "first_day_weight", "first_day_height",
-    "charlson", "oasis", "score_events",
-)
+from cohortflow.plans.clinical import LABS, VITALS
+
+_MEASURES = {
+    "vitals": ", ".join(f"{v} double" for v in VITALS),
+    "labs": ", ".join(f"{lab}_min double, {lab}_max double" for lab in LABS),
+}
+
+# The columns of each table. Declared, so that no job reads file footers to find them.
+SCHEMAS = {
+    "patients": "subject_id bigint, gender string, anchor_age bigint, anchor_year bigint, "
+                "anchor_year_group string, dod date",
+    "admissions": "hadm_id bigint, subject_id bigint, admittime timestamp_ntz, dischtime timestamp_ntz, "
+                  "deathtime timestamp_ntz, admission_type string, admission_location string, "
+                  "discharge_location string, insurance string, language string, marital_status string, "
+                  "race string, edregtime timestamp_ntz, hospital_expire_flag bigint",
+    "icustays": "stay_id bigint, subject_id bigint, hadm_id bigint, first_careunit string, "
+                "last_careunit string, intime timestamp_ntz, outtime timestamp_ntz, los double",
+    "transfers": "transfer_id bigint, subject_id bigint, hadm_id bigint, eventtype string, careunit string, "
+                 "intime timestamp_ntz, outtime timestamp_ntz",
+    "discharge": "note_id string, subject_id bigint, hadm_id bigint, note_type string, note_seq bigint, "
+                 "charttime timestamp_ntz, storetime timestamp_ntz, text string",
+    "vitalsign": f"subject_id bigint, stay_id bigint, charttime timestamp_ntz, {_MEASURES['vitals']}",
+    "first_day_lab": f"stay_id bigint, subject_id bigint, {_MEASURES['labs']}",
+    "first_day_weight": "stay_id bigint, subject_id bigint, weight double, weight_admit double, "
+                        "weight_min double, weight_max double",
+    "first_day_height": "stay_id bigint, subject_id bigint, height double",
+    "charlson": "hadm_id bigint, subject_id bigint, age_score bigint, myocardial_infarct bigint, "
+                "congestive_heart_failure bigint, diabetes_without_cc bigint, renal_disease bigint, "
+                "charlson_comorbidity_index bigint",
+    "oasis": "stay_id bigint, subject_id bigint, hadm_id bigint, oasis bigint, oasis_prob double, "
+             "age_score bigint, gcs_score bigint",
+    "score_events": "stay_id bigint, charttime timestamp_ntz, score_name string, score_value double",
+}
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,8 +53,10 @@ def table_path(root: str, name: str) -> str:
 
 def load_table(spark: SparkSession, root: str, name: str,
                columns: Iterable[str] | None = None) -> DataFrame:
-    """Read one table, optionally projected to ``columns``."""
-    df = spark.read.parquet(table_path(root, name))
+    """Read one table, optionally projected to ``columns``. A table that is not in
+    ``SCHEMAS`` has the columns of its files."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    df = reader.parquet(table_path(root, name))
     if columns is not None:
         df = df.select(*columns)
     return df

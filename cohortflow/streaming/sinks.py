@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortflow.sources.tables import table_path
+from cohortflow.sources.tables import load_table, table_path
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -46,10 +46,10 @@ def stream_table(spark: SparkSession, root: str, name: str,
 
     A table stored as a folder of Parquet files is streamed from that folder;
     a table stored as a single file is streamed from ``root`` filtered to that
-    file name. The schema is taken from the table as it is now.
+    file name. Its columns are those of the table.
     """
     path = table_path(root, name)
-    schema = spark.read.parquet(path).schema
+    schema = load_table(spark, root, name).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

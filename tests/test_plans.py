@@ -59,10 +59,9 @@ def test_hot_patient_sequencing_uses_range_pieces(spark):
         "stay_id", "subject_id", "intime", "outtime")
     df = sequence_episodes(stays, "subject_id", "intime", "outtime", "stay_id", 30)
     plan = physical_plan(df)
-    # The start-order pieces are already checkpointed into the end-order
-    # input; the remaining windows run per (patient, end-order piece).
+    # Windows over single stays run per (order, patient, piece).
     windows = [n for n in plan.splitlines() if "Window [" in n]
-    assert windows and any("_eb#" in n.split("windowspecdefinition")[-1] for n in windows)
+    assert windows and any("_piece#" in n.split("windowspecdefinition")[-1] for n in windows)
 
 
 def test_balancing_never_hints_a_broadcast_of_wide_rows(spark):

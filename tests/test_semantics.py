@@ -283,3 +283,34 @@ def test_hot_instant_of_one_patient_spans_pieces(spark):
     got = sequenced(spark, rows)
     assert sorted(got[i]["prior_admissions"] for i in range(60)) == list(range(60))
     assert sorted(got[i]["rn"] for i in range(60)) == list(range(1, 61))
+
+
+@pytest.mark.parametrize("values", [
+    [1.0, 2.0, math.inf], [-math.inf, math.inf], [math.inf] * 3 + [4.0], [-1.7e308, 0.0, 1.7e308, 5.0],
+    [5e-324, 1e-323, 0.0, 1.5e-323], [1.0, 1.0000000000000002, 1.0]])
+def test_exact_quantiles_end_on_extreme_values(spark, values):
+    df = spark.createDataFrame([("a", v) for v in values] + [("b", 3.0)], "k string, x double")
+    got = stats.exact_quantiles(spark, df, "k", "x", (0.0, 0.5, 1.0))
+    ranked = sorted(values)
+    assert got["a", 0.0] == ranked[0] and got["a", 1.0] == ranked[-1] and got["b", 0.5] == 3.0
+    if len(values) % 2:
+        assert got["a", 0.5] == ranked[len(ranked) // 2]
+    profile = stats.numeric_profile(spark, df.select("x"), ["x"]).first()
+    assert (profile["count"], profile["min"], profile["max"]) == (len(values) + 1, min(*values, 3.0), max(*values, 3.0))
+
+
+def test_category_profile_compares_long_texts_whole(spark):
+    start = "History of present illness: " * 10
+    texts = [start + "b", start + "b", start + "a", start + "a", start, "Z", None, start[:64]]
+    df = spark.createDataFrame([(t, None, "x") for t in texts], "note string, empty string, one string")
+    got = {r["column"]: tuple(r)[1:] for r in stats.category_profile(df).collect()}
+    assert got == {"note": (7, 5, start + "a", 2), "empty": (0, 0, None, None), "one": (8, 1, "x", 8)}
+
+
+def test_rate_groups_come_in_order(spark):
+    df = spark.createDataFrame([(v, v % 2) for v in (9, 100, 1, 12, 30, 2)], "age int, readmitted_next int")
+    bins = stats.rate_by_bins(df, "age", [5, 10, 50]).collect()
+    assert [r["bin_index"] for r in bins] == sorted(r["bin_index"] for r in bins)
+    report = stats.rate_report(df, [("b", "age", "value"), ("a", "age", "ceiling")]).collect()
+    assert [(r["feature"], r["bin_label"]) for r in report] == [
+        (f, str(v)) for f in "ab" for v in (1, 2, 9, 12, 30, 100)]
