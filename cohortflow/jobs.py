@@ -8,6 +8,7 @@ classes, notes of the same admission).
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,18 @@ from cohortflow.functions import prefix, recode
 from cohortflow.operators import features as feat
 from cohortflow.operators import stats
 from cohortflow.operators.episodes import exclude_censored, exclude_terminal, visited_unit
+from cohortflow.operators.matching import balance, match_nearest
 from cohortflow.operators.sampling import balance_classes, count_by, resample
 from cohortflow.operators.temporal import asof_join, has_prior, prior_pairs, rank_prior_pairs
-from cohortflow.plans import cohort, outcomes, reports
+from cohortflow.plans import alerts, careunits, cohort, outcomes, reports
 from cohortflow.plans.clinical import (
     DEFAULT_CARE_UNIT, EVENT_SCORES, HORIZON_DAYS, LABS, RACE_TO_ETHNICITY, VITALS)
 from cohortflow.session import checkpoint_root, scratch_path
 from cohortflow.sources.tables import Tables
 from cohortflow.streaming import queries as streams
 
+log = logging.getLogger(__name__)
+
 LABEL = "readmitted_next"
 DEFAULT_SEED = 20240101
 
@@ -115,6 +119,19 @@ def careunit_cohort(spark: SparkSession, root: str, unit: str = DEFAULT_CARE_UNI
         "stay_id", "hadm_id", LABEL)
 
 
+def vitals_by_careunit(spark: SparkSession, root: str) -> DataFrame:
+    """Vital signs during each stretch that a patient spent in a care unit."""
+    t = Tables(spark, root)
+    return careunits.vitals_by_careunit(t("transfers"), t("vitalsign"))
+
+
+def occupancy_at_discharge(spark: SparkSession, root: str) -> DataFrame:
+    """How full the care unit was when each stay ended."""
+    t = Tables(spark, root)
+    units = t("icustays").select("stay_id", F.col("last_careunit").alias("careunit"))
+    return careunits.occupancy_at_discharge(_stays(spark, root).join(units, "stay_id"), t("transfers"))
+
+
 def has_prior_note(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return has_prior(_stays(spark, root), t("discharge", ["subject_id", "charttime"]),
@@ -348,6 +365,37 @@ def readmission_risk(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.readmission_risk(feature_table(spark, root))
 
 
+# --------------------------------------------------------------------------
+# Matching
+
+MATCHED_TRAITS = ("age", "charlson", "los")
+
+
+def _matched(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(stays of the feature table, pairs of readmitted and other stays)."""
+    checkpoint_root(spark)
+    stays = (feature_table(spark, root).select("stay_id", "subject_id", "gender", *MATCHED_TRAITS, LABEL)
+             .where(F.abs("los") < float("inf")).dropDuplicates(["stay_id"]).checkpoint())
+    return stays, match_nearest(stays, "stay_id", "subject_id", "gender", MATCHED_TRAITS, LABEL)
+
+
+def matched_controls(spark: SparkSession, root: str) -> DataFrame:
+    """Each readmitted stay with a similar stay of another patient of the same
+    gender that was not followed by a readmission. Logs the means of both classes
+    before and after."""
+    stays, pairs = _matched(spark, root)
+    for row in balance(stays, pairs, "stay_id", MATCHED_TRAITS, LABEL).collect():
+        log.info("%s matching: %s", row["stage"], row.asDict())
+    return pairs.select(F.col("case_id").alias("case_stay_id"), F.col("control_id").alias("control_stay_id"),
+                        "distance")
+
+
+def matched_controls_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Mean age, Charlson index and stay length of both classes before and after
+    matching, to judge whether the matched groups are alike."""
+    return balance(*_matched(spark, root), "stay_id", MATCHED_TRAITS, LABEL)
+
+
 # --------------------------------------------------------------------------
 # Resampling
 
@@ -404,6 +452,17 @@ def vitals_stream_last_observed(spark: SparkSession, root: str) -> DataFrame:
     return streams.read_vitals_last_observed(spark, out)
 
 
+def vital_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Heart rates and blood pressures that stayed out of range for half an hour."""
+    return alerts.vital_alerts(Tables(spark, root)("vitalsign"))
+
+
+def vital_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _stream_paths(spark, "vital_alerts")
+    streams.start_vital_alerts(spark, root, out, ck).awaitTermination()
+    return streams.read_vital_alerts(spark, out)
+
+
 def labelled_stays_stream(spark: SparkSession, root: str) -> DataFrame:
     out, ck = _stream_paths(spark, "labelled_stays")
     streams.start_labelled_stays(spark, root, out, ck).awaitTermination()

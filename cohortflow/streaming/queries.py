@@ -10,6 +10,9 @@ log) and must stay the same across restarts of one logical stream. Each
   file sink appends new distinct rows exactly once.
 - vitals: per-stay streaming aggregations (mean, max, min, last observed) in
   update mode; changed stays go to a :class:`KeyedChangelog`.
+- alerts: a streaming aggregation keeps the extremes of each stay, vital and time;
+  each micro-batch finds the episodes of the vitals it touched again, since a late
+  reading may extend, join, split or withdraw them.
 - labelled stays: each micro-batch appends its cohort stays to a stay log
   (a keyed changelog on shared storage) and re-sequences, with the batch
   operator, every stay of the patients it touched, since a later stay changes
@@ -31,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.operators.episodes import sequence_episodes
 from cohortflow.operators.features import last_observed_columns, summary_columns
+from cohortflow.plans import alerts as alert_rules
 from cohortflow.plans import cohort
 from cohortflow.plans.clinical import EMERGENCY_ADMISSION_TYPES, HORIZON_DAYS, VITALS
 from cohortflow.session import checkpoint_root
@@ -121,6 +125,68 @@ def read_vitals_last_observed(spark: SparkSession, output: str) -> DataFrame:
     return KeyedChangelog(output, ["stay_id"], LAST_SCHEMA).read(spark)
 
 
+# --------------------------------------------------------------------------
+# Alerts
+
+MOMENT_SCHEMA = T.StructType([
+    T.StructField("stay_id", T.LongType()),
+    T.StructField("vital", T.StringType()),
+    T.StructField("charttime", T.TimestampNTZType()),
+    T.StructField("lowest", T.DoubleType()),
+    T.StructField("highest", T.DoubleType()),
+])
+
+# An alert without an end was withdrawn.
+ALERT_SCHEMA = T.StructType([
+    T.StructField("stay_id", T.LongType()),
+    T.StructField("vital", T.StringType()),
+    T.StructField("start_time", T.TimestampNTZType()),
+    T.StructField("direction", T.StringType()),
+    T.StructField("end_time", T.TimestampNTZType()),
+])
+
+
+class RefreshAlerts:
+    """``foreachBatch`` callback keeping alerts current.
+
+    A batch holds the new extremes of every (stay, vital, time) that got readings. They
+    are logged; then the episodes of the vitals concerned are found again from all their
+    logged times. Earlier alerts that no longer hold are withdrawn. A replayed batch
+    stores the same rows again.
+    """
+
+    def __init__(self, moments: str, alerts: str):
+        self.moments = KeyedChangelog(moments, alert_rules.READING, MOMENT_SCHEMA)
+        self.alerts = KeyedChangelog(alerts, ["stay_id", "vital", "start_time"], ALERT_SCHEMA)
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        touched = self.moments.write_batch(batch, epoch_id).select("stay_id", "vital").distinct()
+        found = alert_rules.sustained_episodes(self.moments.read(spark, within=touched))
+        known = self.alerts.read(spark, within=touched, up_to=epoch_id - 1).select("stay_id", "vital", "start_time")
+        current = known.join(found, known.columns, "full")
+        self.alerts.write_batch(current, epoch_id)
+
+
+def start_vital_alerts(spark: SparkSession, root: str, output: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       moment_log: str | None = None) -> StreamingQuery:
+    """Alerts on vitals that stay out of range while charted rows stream in, in any
+    order. ``moment_log`` (default: a folder inside ``checkpoint``) holds the extremes of
+    every time seen and must persist with the checkpoint."""
+    readings = alert_rules.watched_readings(stream_table(spark, root, "vitalsign", max_files_per_trigger))
+    moments = readings.groupBy(*alert_rules.READING).agg(*alert_rules.extremes())
+    refresh = RefreshAlerts(moment_log or f"{checkpoint.rstrip('/')}/moment_log", output)
+    writer = (moments.writeStream.outputMode("update").foreachBatch(refresh)
+                     .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
+
+
+def read_vital_alerts(spark: SparkSession, output: str) -> DataFrame:
+    alerts = KeyedChangelog(output, ["stay_id", "vital", "start_time"], ALERT_SCHEMA).read(spark)
+    return alerts.where("end_time is not null")
+
+
 # --------------------------------------------------------------------------
 # Labelled stays
 

@@ -23,6 +23,7 @@ def same_rows(a, b):
     (jobs.notes_stream_dedup, jobs.distinct_discharge_notes),
     (jobs.vitals_stream_summary, jobs.vital_summary),
     (jobs.vitals_stream_last_observed, jobs.last_observed_vitals),
+    (jobs.vital_alerts_stream, jobs.vital_alerts),
     (jobs.labelled_stays_stream, jobs.labelled_stays),
     (jobs.cohort_features_stream, jobs.feature_table),
 ])
@@ -182,3 +183,32 @@ def test_changelog_read_within_keeps_latest_rows_of_matching_groups(spark):
     got = sorted(tuple(r) for r in log.read(spark, within=touched).collect())
     assert got == [(1, 10, "a"), (2, 10, "b2")]
     assert sorted(r[0] for r in log.read(spark).collect()) == [1, 2, 3, 4]
+
+
+def test_alerts_are_corrected_by_late_readings_and_restarts(spark):
+    """Newest readings arrive first; the stream stops twice on the way."""
+    from cohortflow.plans.alerts import vital_alerts
+    src, root = data_dir("odd"), tempfile.mkdtemp(prefix="alerts-")
+    staged = split_table(src, root, "vitalsign", 6, order_by="charttime", reverse=True)
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    for part in (staged[:1], staged[1:3], staged[3:]):
+        arrive(part)
+        sq.start_vital_alerts(spark, root, out, ck, max_files_per_trigger=2).awaitTermination()
+        so_far = spark.read.parquet(os.path.join(root, "vitalsign.parquet"))
+        same_rows(sq.read_vital_alerts(spark, out), vital_alerts(so_far))
+    assert sq.read_vital_alerts(spark, out).count() > 0
+
+
+def test_alerts_of_a_hot_stay_span_pieces(spark):
+    from cohortflow.plans.alerts import sustained_episodes, watched_readings, extremes, READING
+    import datetime as dt
+    start = dt.datetime(2130, 1, 1)
+    beats = [120.0] * 9 + [90.0] + [110.0] * 3 + [50.0] * 5 + [None] + [50.0] * 2 + [130.0]
+    rows = [(1, start + dt.timedelta(minutes=10 * i), b, None) for i, b in enumerate(beats)]
+    df = spark.createDataFrame(rows, "stay_id bigint, charttime timestamp_ntz, heart_rate double, sbp double")
+    moments = watched_readings(df).groupBy(*READING).agg(*extremes())
+    expected = [("high", 0, 80), ("low", 130, 200)]
+    for pieces in (1, 4, 20):
+        got = sustained_episodes(moments, pieces=pieces).orderBy("start_time").collect()
+        assert [(r["direction"], (r["start_time"] - start).seconds // 60, (r["end_time"] - start).seconds // 60)
+                for r in got] == expected
