@@ -164,12 +164,14 @@ def drop_near_duplicates(docs: DataFrame, *, words: int = SHINGLE_WORDS,
     ids = grouped.groupBy("doc_id").agg(
         F.count("*").alias("n"), F.first("component_id").alias("component_id")).withColumnRenamed("doc_id", "kept_id")
     same = F.col("doc_id").eqNullSafe(F.col("kept_id"))
-    kept = docs.join(ids.where("n = 1 and kept_id = component_id").select("kept_id"), F.col("doc_id") == F.col("kept_id"), "left_semi")
+    whole = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    kept = whole.join(ids.where("n = 1 and kept_id = component_id").select("kept_id"),
+                      F.col("doc_id") == F.col("kept_id"), "left_semi").select("row.*")
     shared = ids.where("n > 1 or kept_id is null").select("kept_id")
     if shared.isEmpty():
         return kept
     # An id that several rows have, or none, does not name a row: their texts tell the group.
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(shared, same, "left_semi")
+    rows = whole.join(shared, same, "left_semi")
     rows = fingerprints(rows, words, "row").dropDuplicates(["doc_id", "fingerprint"])
     named = grouped.select("fingerprint", "component", "component_id").distinct()
     rows = rows.join(named, "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -98,7 +98,7 @@ def test_one_document_of_each_group_stays(spark):
     long = " ".join(f"word{i}" for i in range(3000))
     rows = [(5, long), (3, long), (9, long.replace("word150 ", "other ")), (4, "quite another text of few words"),
             (7, None), (8, ""), (None, "a row without an id stands alone")]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("fingerprint", F.lit("kept"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("fingerprint", F.lit("kept")).withColumn("kept_id", F.lit(3))
     groups = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()}
     assert groups == {5: 3, 3: 3, 9: 3, 4: 4, 7: 7, 8: 7, None: None}
     kept = drop_near_duplicates(docs)
