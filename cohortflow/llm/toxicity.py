@@ -53,7 +53,7 @@ _SPACED = re.compile(rf"(?<![^\W_])(?=[^\W_]|[@$!|+€][\W_]{{1,5}}[^\W_]){_LETT
                      rf"(?:(?:[\W_]{_LETTER}){{2,}}|([\W_]{{2,5}}){_LETTER}(?:\1{_LETTER})+)(?![^\W_])")
 _PARTS = re.compile(r"(?<![@$!|+€])([@$!|+€]*+)([^\W_]+(?:[@$!|+€]+[^\W_]+)*+)([@$!|+€]*+)")
 # Words written in signs alone, as "@$$".
-_SIGNS = re.compile(r"(?<![\w@$!|+€])[@$!|+€]{3,12}(?![\w@$!|+€])")
+_SIGNS = re.compile(r"(?<![\w@$!|+€])[@$!|+€]{3,}+(?![\w@$!|+€])")
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
 _DOUBLE = re.compile(r"([^\W\d_])\1")
 
@@ -149,8 +149,6 @@ class SpellingModel:
                     out.append(self.restore(part))
             else:
                 out.append(self.restore(part))
-            # Longer rows of signs are rules and emphasis.
-            before, after = (x if len(x) <= 3 else "" for x in (before, after))
             out += [self.restore(x) for x in {before + part, part + after, before + part + after} - {part}]
         out += [self.restore(x) for x in _SIGNS.findall(token) if len(set(x)) > 1]
         return list(dict.fromkeys(out))

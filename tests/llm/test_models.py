@@ -59,6 +59,7 @@ def test_every_disguise_reaches_the_decoder(spark):
     assert {"tall ", "too "} <= seen("tall too")
     for text in ("!" * 100_000, "a " * 100_000, "! a" * 50_000, "- " * 100_000):
         assert len(toxicity.tokens(text)) < 10
+    assert all("stupid" in spelling.words("$" * n + "tupid") for n in (1, 3, 4, 9))
     assert spelling.words("!" * 100_000) == []
 
 
