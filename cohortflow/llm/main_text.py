@@ -34,9 +34,11 @@ al como con del el era las lo los más no o para pero por se ser si sin sobre su
 """.split())
 
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark
-q s samp small span strike strong sub sup time tt u var wbr""".split())
+q s samp small span strike strong sub sup time tt u var wbr
+math menclose mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd
+mtext mtr munder munderover semantics""".split())
 # Elements whose content is never text of the page.
-SILENT = frozenset("script style template noscript iframe object svg math head title textarea select".split())
+SILENT = frozenset("script style template noscript iframe object svg annotation head title textarea select".split())
 # Elements that stand beside the main text.
 ASIDE = frozenset("nav header footer aside form button dialog menu fieldset".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert form menu".split())
@@ -48,6 +50,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^"'>])*+)>""", re.S)
 _LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)")
+# What a tag's end is not looked for in, and where other tags begin.
+_QUOTED = re.compile(r"""(?:"[^"]*"|'[^']*'|[^"'<])*+(?:<|(\Z|["']))""")
 _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -132,6 +136,8 @@ def split_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
     stack, number, links, position = [("", 0, 0, 0)], 0, 0, 0
     asides: dict[int, tuple[int, int]] = {}
     articles: dict[int, tuple[str, int]] = {}
+    # How many elements of each name are open, and tags known to have no end.
+    names, unclosed = Counter(), set()
 
     def close_block():
         nonlocal parts, linked
@@ -148,7 +154,15 @@ def split_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
             linked += bool(links) * len(html[position:opening].strip())
         if opening == len(html):
             break
-        m = _TAG.match(html, opening) or _LOOSE_TAG.match(html, opening)
+        m = _TAG.match(html, opening) if opening not in unclosed else None
+        loose = None if m else _LOOSE_TAG.match(html, opening)
+        if loose and opening not in unclosed:
+            # No tag that begins outside of quotes from here on ends outside of them.
+            at = opening
+            while at < len(html) and (quoted := _QUOTED.match(html, at)) and quoted[1] is None:
+                unclosed.add(quoted.end() - 1)
+                at = quoted.end()
+        m = m or loose
         if not m:
             parts.append("<")
             position = opening + 1
@@ -174,9 +188,11 @@ def split_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
         if name in ("p", "li", "dt", "dd", "tr", "td", "th", "span") and not closing and not _is_aside(name, m[3], False):
             continue
         if closing:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), None)
-            if at:
-                del stack[at:]
+            while names[name]:
+                closed = stack.pop()[0]
+                names[closed] -= 1
+                if closed == name:
+                    break
         elif name not in VOID and not re.fullmatch("h[1-6]|[uod]l|table|tbody|blockquote|figure|pre", name):
             number += 1
             around, article = stack[-1][2:]
@@ -185,6 +201,7 @@ def split_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
             if name in ("article", "main"):
                 articles[number], article = (name, around), number
             stack.append((name, number, around, article))
+            names[name] += 1
     close_block()
     enclosing = _enclosing(blocks, asides, articles) if asides else {0}
     return [(text, size, element, around not in enclosing, article > 0)
@@ -195,8 +212,9 @@ def extract(html: str | None) -> str:
     """The main text of a page: its blocks in order, one a line, each with single spaces."""
     blocks = split_blocks(html or "")
     labels: list[bool | None] = []
-    for text, linked, _, beside, _ in blocks:
-        if beside or linked > MAX_LINK_SHARE * len(text):
+    for text, linked, _, beside, in_article in blocks:
+        # Within an article a link may be all of a paragraph or an item.
+        if beside or linked > MAX_LINK_SHARE * len(text) and not in_article:
             labels.append(False)
         elif _is_dense(text, linked):
             labels.append(True)

@@ -9,6 +9,7 @@ that run into other digits, national phone and social security numbers.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -161,11 +162,19 @@ def find_spans(text: str | None) -> list[dict]:
     score, and whether the form is plain. Weighed forms never overlap others."""
     text = text or ""
     found = [(*span, 1.0, True) for span in _plain(text)]
-    taken = sorted((s, e) for s, _, e, _, _ in found)
+    # Plain spans may overlap one another; together they cover these stretches.
+    starts, ends, last = [], [], 0
+    for start, _, end, _, _ in sorted(found):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     for start, kind, end, score in sorted(_weighed(text)) if _CARD.search(text) else ():
-        if score >= MIN_SCORE and all(end <= s or start >= e for s, e in taken):
+        before = bisect_left(starts, end)
+        if score >= MIN_SCORE and start >= last and (not before or ends[before - 1] <= start):
             found.append((start, kind, end, score, False))
-            taken.append((start, end))
+            last = end
     return [{"kind": KINDS[kind], "start": start, "end": end, "score": score, "plain": plain}
             for start, kind, end, score, plain in sorted(found)]
 

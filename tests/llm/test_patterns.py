@@ -1,7 +1,9 @@
 """Personal data and main text on small examples made up for the tests."""
 
 import re
+import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -100,3 +102,22 @@ def test_odd_pages(spark):
     rows = spark.createDataFrame([(1, "u", PAGE, "old"), (2, None, None, None)], "page_id bigint, url string, html string, text string")
     got = {r["page_id"]: r for r in page_texts(rows).collect()}
     assert got[1]["n_chars"] == len(extract(PAGE)) and got[2]["text"] == "" and got[2]["n_chars"] == 0
+
+
+def test_links_and_formulas_of_an_article_stay():
+    items = f'<p><a href="/x">{LONG}</a></p><ul><li><a href="/y">An item</a></li></ul><p>so <math><mi>x</mi><mo>=</mo><mn>2</mn></math></p>'
+    assert extract(f"<nav><a href='/'>Home</a></nav><article><p>{LONG}</p>{items}</article>").split("\n") == \
+        [LONG, LONG, "An item", "so x=2"]
+    assert extract(f"a < b <p title='>'>{LONG}</p>").split("\n") == ["a < b", LONG]
+
+
+@pytest.mark.parametrize("run", [
+    lambda n: extract('<p title=">" ' * n), lambda n: extract("<div>" * n + "x</section>" * n),
+    lambda n: find_spans("call 555-123-4567 or " * n)])
+def test_time_grows_with_the_length(run):
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        run(n)
+        return time.process_time() - start
+
+    assert min(seconds(40_000) for _ in range(2)) < 4 * max(seconds(20_000) for _ in range(2))
