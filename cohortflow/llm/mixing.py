@@ -11,32 +11,20 @@ source's token budget is spent.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from cohortflow.llm.shared import find_words, text_groups, written
+from cohortflow.llm.shared import written
+from cohortflow.llm.token_counts import token_counter
 
 MAX_REPEATS = 1.5
 # Blocks that each source is dealt into; a budget is met to about half a block.
 BLOCKS = 64
 SEED = 17
 
-_WORD = np.ones(256, bool)
-_WORD[[9, 10, 11, 12, 13, 32]] = False
-
-
-@F.arrow_udf(LongType())
-def count_tokens(text: pa.Array) -> pa.Array:
-    """Words (runs without ASCII white space) and an end mark; a missing text has the mark."""
-    counts = [np.zeros(0, np.int64)]
-    for data, bounds in text_groups(text):
-        counts.append(np.diff(find_words(data, bounds, _WORD)[2]) + 1)
-    return pa.array(np.concatenate(counts))
-
-
 def find_power(sizes: DataFrame, *, entropy: float | None = None, max_repeats: float = MAX_REPEATS,
                budget: float | None = None) -> tuple[float, float]:
     """(power, total token budget) for ``sizes``, a table with the ``tokens`` of each source.
@@ -101,22 +89,27 @@ def plan_passes(blocks: DataFrame, power: float, budget: float, seed: int = SEED
 
 
 def mix_sources(docs: DataFrame, *, entropy: float | None = None, max_repeats: float = MAX_REPEATS,
-                budget: float | None = None, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
+                budget: float | None = None, blocks: int = BLOCKS, seed: int = SEED,
+                tokenizer_file: str | None = None) -> DataFrame:
     """``docs`` repeated and thinned out so that sources have their target weights.
 
-    Needs doc_id, source and text. A row appears once for every pass that reads
+    Needs doc_id, source and text. Sizes are tokens of ``tokenizer_file``, by default
+    byte_bpe_50k.json in the folder that TOKENIZER_DIR names, and an end mark for each
+    document. A row appears once for every pass that reads
     it, with a new column ``mix`` (epoch, position of its block in that pass,
     block); a column of that name is replaced. Order rows by epoch and position
     to read the mixture. Documents without a source form a source of their own.
     Empty input gives no rows.
     """
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(blocks)).cast("int")
-    sizes = written(docs.select("source", block.alias("block"), count_tokens("text").alias("tokens"))
+    n_tokens = token_counter(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    sizes = written(docs.select("source", block.alias("block"), (n_tokens("text") + 1).alias("tokens"))
                     .groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), "blocks")
     power, total = find_power(sizes.groupBy("source").agg(F.sum("tokens").alias("tokens")),
                               entropy=entropy, max_repeats=max_repeats, budget=budget)
-    plan = plan_passes(sizes, power, total, seed).select(
-        F.col("source").alias("_of"), F.struct("epoch", "position", "block").alias("_mix"))
+    # Written first, so that Spark knows how small the schedule is when it plans the join.
+    plan = written(plan_passes(sizes, power, total, seed).select(
+        F.col("source").alias("_of"), F.struct("epoch", "position", "block").alias("_mix")), "schedule")
     rows = docs.select(F.struct("*").alias("_row"), F.col("source").alias("_source"), block.alias("_block"))
     rows = rows.join(plan, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_block") == F.col("_mix.block")))
     return rows.select(*(F.col("_row")[c].alias(c) for c in docs.columns if c != "mix"), F.col("_mix").alias("mix"))

@@ -10,13 +10,13 @@ sample affects only how many pieces a worker encodes, never a count.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
@@ -107,6 +107,20 @@ def frequent_pieces(docs: DataFrame, definition: Broadcast) -> KeyTable:
     return table
 
 
+def token_counter(docs: DataFrame, tokenizer_file: str) -> Callable[[str], Column]:
+    """A function that counts the tokens of a text column of ``docs`` (doc_id, text)."""
+    context = docs.sparkSession.sparkContext
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = context.broadcast(file.read())
+    frequent = context.broadcast(frequent_pieces(docs.select("doc_id", "text"), definition))
+
+    @F.arrow_udf(LongType())
+    def n_tokens(text: pa.Array) -> pa.Array:
+        return pa.array(piece_counter(definition.value).count(text, frequent.value))
+
+    return n_tokens
+
+
 def token_counts(docs: DataFrame, tokenizer_file: str | None = None, *,
                  max_tokens: int = MAX_TOKENS) -> DataFrame:
     """The size of each document's text in a tokenizer's tokens.
@@ -121,14 +135,6 @@ def token_counts(docs: DataFrame, tokenizer_file: str | None = None, *,
     TOKENIZER_DIR names.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    context = docs.sparkSession.sparkContext
-    with open(path, encoding="utf-8") as file:
-        definition = context.broadcast(file.read())
-    frequent = context.broadcast(frequent_pieces(docs.select("doc_id", "text"), definition))
-
-    @F.arrow_udf(LongType())
-    def n_tokens(text: pa.Array) -> pa.Array:
-        return pa.array(piece_counter(definition.value).count(text, frequent.value))
-
+    n_tokens = token_counter(docs, path)
     return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
                        n_tokens("text").alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > max_tokens)

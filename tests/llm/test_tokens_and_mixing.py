@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cohortflow.llm.mixing import count_tokens, find_power, mix_sources, plan_passes
+from cohortflow.llm.mixing import find_power, mix_sources, plan_passes
 from cohortflow.llm.token_store import encoder, read_document, read_tokens, write_tokens
 from cohortflow.session import scratch_path
 
@@ -74,6 +74,7 @@ def test_power_meets_the_entropy(spark):
     assert find_power(sizes(spark), entropy=0.5) == (1.0, 0.0)
 
 
+@needs_tokenizer
 def test_mixture_keeps_all_documents_and_meets_the_shares(spark):
     rows = [(i, "two words", "large", 1) for i in range(4000)] + [(9000 + i, "two words", None, 2) for i in range(600)]
     rows += [(20_000, None, "tiny", 3), (None, "", "tiny", 3)]
@@ -94,6 +95,10 @@ def test_small_budget_takes_part_of_a_source(spark):
     assert sorted(r["epoch"] for r in plan_passes(blocks, 1.0, 300.0).collect()) == [0] * 20 + [1] * 10
 
 
-def test_token_count(spark):
-    rows = spark.createDataFrame([("a b\tc",), ("",), (None,), (" ",)], "text string")
-    assert [r[0] for r in rows.select(count_tokens("text")).collect()] == [4, 1, 1, 2]
+@needs_tokenizer
+def test_sources_weigh_by_tokens_not_by_words(spark):
+    """A source without spaces between words is as large as its tokens."""
+    rows = [(i, "one two three four", "spaced") for i in range(100)] + [(200 + i, "中文字" * 20, "unspaced") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    seen = Counter(r["source"] for r in mix_sources(docs, max_repeats=2).collect())
+    assert seen["unspaced"] == 50 and seen["spaced"] > 100
