@@ -9,7 +9,7 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-from cohortflow.llm.shared import word_keys
+from cohortflow.llm.shared import KeyTable, word_keys
 
 # Slots of a worker's table of known pieces, as a power of two, and the token ids
 # after which it starts anew.
@@ -74,26 +74,6 @@ def cut_points(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return cut
 
 
-class KeyTable:
-    """A number for each 64-bit key. Every key has one slot; a new key takes it over,
-    so the table never grows and may forget."""
-
-    def __init__(self, bits: int):
-        self.keys, self.numbers = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.int32)
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return keys & np.uint64(len(self.keys) - 1)
-
-    def put(self, keys: np.ndarray, numbers: np.ndarray) -> None:
-        slots = self._slots(keys)
-        self.keys[slots], self.numbers[slots] = keys, numbers
-
-    def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each key, and where it is known."""
-        slots = self._slots(keys)
-        return self.numbers[slots], self.keys[slots] == keys
-
-
 def ragged(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices of runs that begin at ``begins``, one run after the other."""
     return np.arange(lengths.sum()) + np.repeat(begins - np.cumsum(lengths) + lengths, lengths)

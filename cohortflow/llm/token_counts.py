@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from cohortflow.llm.pieces import TABLE_BITS, KeyTable, cut_points, look_up
-from cohortflow.llm.shared import sampled_texts, text_groups, word_keys
+from cohortflow.llm.pieces import TABLE_BITS, cut_points, look_up
+from cohortflow.llm.shared import KeyTable, sampled_texts, text_groups, word_keys
 
 # Documents that frequent pieces are taken from, and slots of the broadcast table
 # as a power of two (12 bytes each).

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.shared import is_held_out, written
+from cohortflow.llm.shared import KeyTable, is_held_out, written
 
 # Labelled documents of either class that the classifier is fitted on, picked
 # by a hash of their id.
@@ -34,6 +34,8 @@ THRESHOLD = 0.7
 # Letters of the language model: a-z and the Latin-1 letters from U+00DF on;
 # all other characters count as a word's edge.
 EDGE, LETTERS = 0, 26 + 33
+# Slots of a worker's table of known tokens, as a power of two.
+TABLE_BITS = 21
 # Letters that a task gathers before it adds them to its counts.
 COUNTED_LETTERS = 1 << 20
 
@@ -273,10 +275,26 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     @F.arrow_udf("double")
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelling, weights, intercept = shared.value
-        known = _Tokens(lambda token: tuple(f for f in spelling.features(token) if f in weights))
+        # Each token's place in ``kinds``, the different sets of weighted features.
+        table, kinds, places = KeyTable(TABLE_BITS), [()], {(): 0}
+
+        def weighted(text: str | None) -> set[str]:
+            found = list(tokens(text))
+            keys = np.fromiter(map(hash, found), np.int64, len(found)).view(np.uint64)
+            numbers, known = table.get(keys)
+            new = np.flatnonzero(~known)
+            if len(new):
+                for i in new.tolist():
+                    kind = tuple(sorted(f for f in spelling.features(found[i]) if f in weights))
+                    if kind not in places:
+                        places[kind] = len(kinds)
+                        kinds.append(kind)
+                    numbers[i] = places[kind]
+                table.put(keys[new], numbers[new])
+            return {f for number in numbers[numbers > 0].tolist() for f in kinds[number]}
+
         for batch in texts:
-            totals = [intercept + sum(weights[f] for f in {f for t in tokens(x.as_py()) for f in known[t]})
-                      for x in batch]
+            totals = [intercept + sum(weights[f] for f in sorted(weighted(x.as_py()))) for x in batch]
             yield pa.array(1 / (1 + np.exp(-np.clip(np.array(totals, float), -30, 30))))
 
     return docs.withColumn("toxicity", score.asNondeterministic()("text"))
