@@ -4,6 +4,7 @@ each piece, remembered by a worker."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -14,7 +15,7 @@ from cohortflow.llm.shared import KeyTable, word_keys
 # Slots of a worker's table of known pieces, as a power of two, and the token ids
 # after which it starts anew.
 TABLE_BITS = 21
-REMEMBERED_IDS = 16_000_000
+REMEMBERED_IDS = 4_000_000
 # New words that are encoded as one text.
 WORDS_AT_ONCE = 20_000
 
@@ -76,7 +77,7 @@ def cut_points(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def ragged(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices of runs that begin at ``begins``, one run after the other."""
-    return np.arange(lengths.sum()) + np.repeat(begins - np.cumsum(lengths) + lengths, lengths)
+    return np.arange(lengths.sum()) + np.repeat(begins - np.cumsum(lengths, dtype=np.int64) + lengths, lengths)
 
 
 def look_up(table: KeyTable, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
@@ -95,6 +96,15 @@ def look_up(table: KeyTable, data: np.ndarray, starts: np.ndarray, ends: np.ndar
     return numbers
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of a JSON definition, once per worker. It neither cuts off nor pads."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class PieceIds:
     """Token ids of text pieces, encoded once per worker as long as it remembers them.
 
@@ -115,7 +125,7 @@ class PieceIds:
     def forget(self) -> None:
         self.table = KeyTable(TABLE_BITS)
         self.ids = np.zeros(0, self.dtype)
-        self.begins, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.begins, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _encode_words(self, words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids, and how many each has, of words that begin with a space: they are
@@ -126,7 +136,7 @@ class PieceIds:
         last = np.searchsorted(reached, np.cumsum(sizes))
         if not np.array_equal(reached[last], np.cumsum(sizes)):
             raise ValueError("not a byte-level tokenizer")
-        return ids, np.diff(last + 1, prepend=0)
+        return ids, np.diff(last + 1, prepend=0).astype(np.int32)
 
     def _add(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Encode new pieces; returns their numbers."""
@@ -141,12 +151,12 @@ class PieceIds:
                 store.append(new)
         texts = [data[a:b].tobytes().decode() for a, b in zip(starts[others].tolist(), ends[others].tolist())]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+        lengths.append(np.fromiter(map(len, found), np.int32, len(found)))
         ids.append(np.fromiter(chain.from_iterable(found), self.dtype))
         numbers = np.empty(len(starts), np.int32)
         numbers[np.concatenate([words, others])] = np.arange(len(starts)) + len(self.lengths)
         self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
-        self.begins = np.cumsum(self.lengths) - self.lengths
+        self.begins = np.cumsum(self.lengths, dtype=np.int64) - self.lengths
         return numbers
 
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from cohortflow.session import scratch_path
 
 # Texts are handled in groups of about this many bytes, which bounds the
 # memory of a task; a longer text forms a group of its own.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 # Bytes as they are, with A-Z in lower case.
 LOWER = np.arange(256, dtype=np.uint8)

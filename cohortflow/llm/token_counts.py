@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from cohortflow.llm.pieces import TABLE_BITS, cut_points, look_up
+from cohortflow.llm.pieces import TABLE_BITS, cut_points, load_tokenizer, look_up
 from cohortflow.llm.shared import KeyTable, sampled_texts, text_groups, word_keys
 
 # Documents that frequent pieces are taken from, and slots of the broadcast table
@@ -72,10 +72,7 @@ class PieceCounter:
 @lru_cache(maxsize=1)
 def piece_counter(definition: str) -> PieceCounter:
     """The counter of a tokenizer's JSON definition; lives as long as the worker."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return PieceCounter(tokenizer)
+    return PieceCounter(load_tokenizer(definition))
 
 
 def frequent_pieces(docs: DataFrame, definition: Broadcast) -> KeyTable:

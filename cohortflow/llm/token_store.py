@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortflow.llm.pieces import PieceIds, cut_points
+from cohortflow.llm.pieces import PieceIds, cut_points, load_tokenizer
 from cohortflow.llm.shared import sampled_texts, text_groups
 from cohortflow.session import scratch_path
 
@@ -55,7 +55,7 @@ class Encoder:
         for data, bounds in text_groups(texts):
             places = np.flatnonzero(cut_points(data, bounds))
             ids, lengths = self.pieces.encode(data, places[:-1], places[1:])
-            ends = np.concatenate([[0], np.cumsum(lengths)])
+            ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
             ends = ends[np.searchsorted(places, bounds)].tolist()
             raw = data.tobytes()
             special = any(token in raw for token in self.added)
@@ -71,7 +71,7 @@ class Encoder:
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:
     """The encoder of a tokenizer's JSON definition; lives as long as the worker."""
-    return Encoder(Tokenizer.from_str(definition))
+    return Encoder(load_tokenizer(definition))
 
 
 def train_dictionary(docs: DataFrame, definition: Broadcast) -> bytes:
