@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions import prefix, recode
@@ -104,13 +104,31 @@ def exclude_censored_stay(spark: SparkSession, root: str) -> DataFrame:
         "stay_id", "rn", LABEL)
 
 
+def _followed_stays(spark: SparkSession, root: str) -> tuple[DataFrame, Column]:
+    """(labelled stays that the patient survived, with the patient's columns; the end
+    of follow-up, which is the latest end of any ICU stay)."""
+    t = Tables(spark, root)
+    joined = _stays(spark, root).join(
+        t("patients", ["subject_id", "dod", "anchor_age", "gender"]), "subject_id")
+    return exclude_terminal(joined, "dod", "outtime"), t("icustays", ["outtime"]).agg(F.max("outtime")).scalar()
+
+
 def readmission_incidence(spark: SparkSession, root: str) -> DataFrame:
-    """Cumulative incidence of readmission by day after a stay, death competing;
-    follow-up ends with the latest end of any ICU stay."""
+    """Cumulative incidence of readmission by day after a stay, death competing."""
+    return outcomes.readmission_incidence(*_followed_stays(spark, root))
+
+
+def readmission_hazards(spark: SparkSession, root: str) -> DataFrame:
+    """How age, sex, stay length, earlier stays and severity change the rate of
+    readmission, each adjusted for the others."""
     t = Tables(spark, root)
-    joined = _stays(spark, root).join(t("patients", ["subject_id", "dod"]), "subject_id")
-    latest = t("icustays", ["outtime"]).agg(F.max("outtime")).scalar()
-    return outcomes.readmission_incidence(exclude_terminal(joined, "dod", "outtime"), latest)
+    stays, latest = _followed_stays(spark, root)
+    traits = (stays.withColumn("age", F.col("anchor_age"))
+              .withColumn("male", F.coalesce(F.col("gender") == "M", F.lit(False)).cast("int"))
+              .join(t("charlson", ["hadm_id", "charlson_comorbidity_index"])
+                    .withColumnRenamed("charlson_comorbidity_index", "charlson"), "hadm_id")
+              .join(t("oasis", ["stay_id", "oasis"]), "stay_id"))
+    return outcomes.readmission_hazards(traits, latest)
 
 
 def careunit_cohort(spark: SparkSession, root: str, unit: str = DEFAULT_CARE_UNIT) -> DataFrame:

@@ -1,5 +1,5 @@
-"""What goes with readmission, and when it comes: incidence over time, words of
-the notes, and a model of each stay's risk."""
+"""What goes with readmission, and when it comes: incidence over time, hazard
+ratios, words of the notes, and a model of each stay's risk."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions import as_timestamp, gap_days, recode
+from cohortflow.operators.hazards import proportional_hazards
 from cohortflow.operators.stats import numeric_columns
 from cohortflow.plans.clinical import EMERGENCY_ADMISSION_TYPES, RACE_TO_ETHNICITY
 from cohortflow.session import checkpoint_root
@@ -34,14 +35,11 @@ def predictors(features: DataFrame) -> list[str]:
     return [c for c in numeric_columns(features) if c not in NOT_PREDICTORS]
 
 
-def readmission_incidence(stays: DataFrame, follow_up_end: Column) -> DataFrame:
-    """Cumulative incidence of readmission by day after a stay, with death as a
-    competing event (Aalen-Johansen estimate).
-
-    ``stays`` holds labelled stays with the patient's ``dod``; stays without an
-    end are left out. A stay leaves on the day of its first event: readmission,
-    death, or the end of follow-up, in this order on the same day. Deaths and
-    readmissions have no upper limit on days. One row per day on which stays leave.
+def first_events(stays: DataFrame, follow_up_end: Column, *keep: str) -> DataFrame:
+    """(day, event, columns ``keep``) of each stay that has ended: it leaves on the day
+    of its first event, which is readmitted, died or censored (the end of follow-up),
+    in this order on the same day. ``stays`` holds labelled stays with the patient's
+    ``dod``. Deaths and readmissions have no upper limit on days.
     """
     gap = F.col("days_between_admissions")
     events = {
@@ -50,10 +48,20 @@ def readmission_incidence(stays: DataFrame, follow_up_end: Column) -> DataFrame:
         "censored": gap_days(F.col("outtime"), follow_up_end),
     }
     times = stays.where(F.col("outtime").isNotNull()).select(
-        *[days.alias(event) for event, days in events.items()])
+        *keep, *[days.alias(event) for event, days in events.items()])
     day = F.least(*events)
-    first = times.select(day.alias("day"), F.coalesce(
-        *[F.when(F.col(event) == day, F.lit(event)) for event in events]).alias("event"))
+    return times.select(day.alias("day"), F.coalesce(
+        *[F.when(F.col(event) == day, F.lit(event)) for event in events]).alias("event"), *keep)
+
+
+def readmission_incidence(stays: DataFrame, follow_up_end: Column) -> DataFrame:
+    """Cumulative incidence of readmission by day after a stay, with death as a
+    competing event (Aalen-Johansen estimate).
+
+    Stays leave as ``first_events`` says. One row per day on which stays leave.
+    """
+    events = ["readmitted", "died", "censored"]
+    first = first_events(stays, follow_up_end)
     per_day = first.groupBy("day").agg(*[F.count_if(F.col("event") == event).alias(event) for event in events])
     # These windows see one row per calendar day of follow-up, however many stays there are.
     later = Window.orderBy(F.col("day").desc())
@@ -70,6 +78,20 @@ def readmission_incidence(stays: DataFrame, follow_up_end: Column) -> DataFrame:
                      .alias("death_incidence")))
 
 
+HAZARD_TRAITS = ("age", "male", "los", "prior_admissions", "charlson", "oasis")
+
+
+def readmission_hazards(stays: DataFrame, follow_up_end: Column) -> DataFrame:
+    """Hazard ratio of readmission for each of ``HAZARD_TRAITS``, adjusted for the others.
+
+    ``stays`` holds labelled stays with ``dod`` and these traits. Death and the end of
+    follow-up end the observation of a stay without the event.
+    """
+    first = first_events(stays, follow_up_end, *HAZARD_TRAITS)
+    return proportional_hazards(first.withColumn("readmitted", F.col("event") == "readmitted"),
+                                HAZARD_TRAITS, "day", "readmitted")
+
+
 def note_terms_by_class(features: DataFrame) -> DataFrame:
     """Rows per word of the note text and class, with the word's odds ratio.
 
