@@ -1,14 +1,17 @@
 """Secrets in texts: long mixed strings, with a random forest against false alarms.
 
-Candidates are strings of letters and digits that are long enough for a key. The
-forest sees a candidate's length, how often it changes between kinds of
-characters, how much of it consists of words that documents use, the path that
-the text comes from and the words around it. It learns from findings that were
-labelled by hand or by trying the secret. All steps are DataFrame operations.
+Candidates are strings that are long enough for a key and have letters with digits
+among them, or capitals after small letters. The forest sees a candidate's length,
+how often it changes between kinds of characters, how much of it consists of words
+that documents use, the path that the text comes from and the words around it. It
+learns from findings that were labelled by hand or by trying the secret. All steps
+are DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -34,10 +37,10 @@ FEATURES = ["length", "digits", "capitals", "changes", "distinct", "words", "hex
             "quoted", "assigned", "named", "example_path", "path_depth"]
 
 
-def find_candidates(docs: DataFrame) -> DataFrame:
-    """Every candidate of ``docs`` (doc_id, text, source), one row each.
+def find_candidates(docs: DataFrame, keep: Sequence[str] = ("doc_id", "source")) -> DataFrame:
+    """Every candidate of the texts of ``docs``, one row each.
 
-    Returns doc_id, source, position (of its word in the text), part (its place
+    Returns the columns ``keep``, position (of its word in the text), part (its place
     within that word), candidate, and what stands around it: word (the candidate
     with the signs beside it and the name before them), and the words earlier,
     before and after, which are null at the ends of a text. All of these are cut
@@ -48,7 +51,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     core = f"{run}{{{MIN_LENGTH},}}"
     end, start = lambda c: F.right(c, F.lit(CONTEXT)), lambda c: F.left(c, F.lit(CONTEXT))
     words = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("position"), w.alias("word"))),
-                     lambda x: (F.length(x["word"]) >= MIN_LENGTH) & x["word"].rlike("[0-9]") & x["word"].rlike(core))
+                     lambda x: (F.length(x["word"]) >= MIN_LENGTH) & x["word"].rlike(core))
     near = lambda x, step: F.when(x["position"] + step >= 0, F.get("words", x["position"] + step))
     found = F.transform(words, lambda x: F.struct(
         x["position"].alias("position"), F.regexp_extract_all(x["word"], F.lit(f"{run}+|[^A-Za-z0-9+/_=-]+"), F.lit(0)).alias("parts"),
@@ -56,24 +59,25 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     # Runs and the signs between them take turns in ``parts``.
     beside = lambda i, step: F.coalesce(F.when(i + step >= 0, F.get("parts", i + step)), F.lit(""))
     runs = F.filter(F.transform("parts", lambda p, i: F.struct(i.alias("part"), p.alias("candidate"))),
-                    lambda x: x["candidate"].rlike(f"^{core}") & x["candidate"].rlike("[0-9]") & x["candidate"].rlike("[A-Za-z]"))
+                    lambda x: x["candidate"].rlike(f"^{core}") & x["candidate"].rlike("[A-Za-z]")
+                    & x["candidate"].rlike("[0-9]|[a-z].*[A-Z]"))
     candidates = F.transform(runs, lambda x: F.struct(
         x["part"].alias("part"), x["candidate"].alias("candidate"),
         F.concat(end(beside(x["part"], -3)), end(beside(x["part"], -2)), end(beside(x["part"], -1)), x["candidate"],
                  start(beside(x["part"], 1))).alias("word")))
-    return (docs.where(F.col("text").rlike("[0-9]"))
-            .select("doc_id", "source", F.split("text", r"\s+").alias("words"))
-            .select("doc_id", "source", F.explode(found).alias("found")).select("doc_id", "source", "found.*")
-            .select("doc_id", "source", "position", "earlier", "before", "after", F.explode(candidates).alias("found"))
-            .select("doc_id", "source", "position", "found.*", "earlier", "before", "after"))
+    return (docs.where(F.col("text").rlike(core))
+            .select(*keep, F.split("text", r"\s+").alias("words"))
+            .select(*keep, F.explode(found).alias("found")).select(*keep, "found.*")
+            .select(*keep, "position", "earlier", "before", "after", F.explode(candidates).alias("found"))
+            .select(*keep, "position", "found.*", "earlier", "before", "after"))
 
 
 def _word_share(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     """(id, words): the share of each candidate that consists of words of ``docs``."""
     runs = candidates.select("id", F.length("candidate").alias("length"), F.explode(
         F.regexp_extract_all(F.lower("candidate"), F.lit("[a-z]{4,}"), F.lit(0))).alias("run"))
+    # Each task counts its own words first, so a frequent one is not shuffled row by row.
     used = (docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("run"))
-            .join(runs.select("run").distinct(), "run", "left_semi")
             .groupBy("run").count().where(F.col("count") >= WORD_DOCUMENTS).select("run"))
     return runs.join(used, "run").groupBy("id").agg((F.sum(F.length("run")) / F.first("length")).alias("words"))
 
@@ -96,21 +100,25 @@ def _describe(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     })
 
 
-def judge_candidates(candidates: DataFrame, docs: DataFrame, findings: DataFrame, *,
-                     max_findings: int = MAX_FINDINGS) -> DataFrame:
-    """``candidates`` of ``docs`` with a score from 0 to 1 and is_secret.
+def scan_secrets(docs: DataFrame, findings: DataFrame, *, max_findings: int = MAX_FINDINGS) -> DataFrame:
+    """Every candidate of ``docs`` (doc_id, text, source) with a score from 0 to 1 and is_secret.
 
-    ``findings`` has the labelled ones: doc_id, candidate and is_secret (boolean).
-    Rows with a missing value, and findings that are no candidate, teach
-    nothing. When all findings agree, every candidate gets their label; without
-    any, all count as secrets, so nothing is lost unseen.
+    ``findings`` are labelled ones of earlier scans: the text that each was found in,
+    its source, the string itself (candidate) and is_secret (boolean). Findings with no
+    text, string or label, and those that are no candidate, teach nothing. When all
+    findings agree, every candidate gets their label; without any, all count as
+    secrets, so nothing is lost unseen.
     """
+    labelled = (find_candidates(findings.select("text", "source", F.col("candidate").alias("known"),
+                                                F.col("is_secret").cast("double").alias("label")),
+                                ["source", "known", "label"])
+                .where((F.col("candidate") == F.col("known")) & F.col("label").isNotNull()).drop("known")
+                .withColumn("doc_id", F.lit(None).cast(docs.schema["doc_id"].dataType)))
+    picked = labelled.orderBy(F.xxhash64("candidate", "word"), *labelled.drop("doc_id").columns).limit(max_findings)
+    candidates = find_candidates(docs).withColumn("label", F.lit(None).cast("double")).unionByName(picked)
     described = written(_describe(written(candidates.withColumn("id", F.monotonically_increasing_id()),
                                           "candidates"), docs), "described")
-    labelled = (described.join(findings.select("doc_id", "candidate", F.col("is_secret").cast("double").alias("label"))
-                               .dropna().distinct(), ["doc_id", "candidate"])
-                .orderBy(F.xxhash64("doc_id", "position"), "doc_id", "position", "part", "label").limit(max_findings))
-    labelled = written(labelled, "findings")
+    labelled, described = described.where("label IS NOT NULL"), described.where("label IS NULL")
     seen = [r["label"] for r in labelled.select("label").distinct().collect()]
 
     def result(score: Column) -> list[Column]:

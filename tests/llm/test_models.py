@@ -1,6 +1,7 @@
 """Toxicity, language, quality and secret models on small made-up rows."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -125,10 +126,32 @@ def test_secrets_and_lookalikes(spark):
         rows.append((i, f'{prose(rng)} token = "{key}" end' if i % 2 else f"{prose(rng)} commit {key} end", "src", key, bool(i % 2)))
     docs = spark.createDataFrame(rows + [(None, None, None, None, None)],
                                  "doc_id bigint, text string, source string, candidate string, is_secret boolean")
-    found = secret_scan.find_candidates(docs)
-    judged = secret_scan.judge_candidates(found, docs, docs.where(~is_held_out(F.col("doc_id")))).collect()
+    judged = secret_scan.scan_secrets(docs, docs.where(~is_held_out(F.col("doc_id")))).collect()
     assert {r["doc_id"]: r["is_secret"] for r in judged} == {r[0]: r[4] for r in rows}
-    assert secret_scan.judge_candidates(found, docs, docs.limit(0)).where("is_secret").count() == 300
+    assert secret_scan.scan_secrets(docs, docs.limit(0)).where("is_secret").count() == 300
+
+
+def test_candidates_mix_letters_with_digits_or_cases(spark):
+    # Keys are made up for the test.
+    texts = ["pw = qWeRtZuIoPaSdFgHjK", "key: 0123456789abcdef", "1234567890123456789", "-----------------------",
+             "Internationalization-of-names", "short1A", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    found = {r["doc_id"]: r["candidate"] for r in secret_scan.find_candidates(docs).collect()}
+    assert found == {0: "qWeRtZuIoPaSdFgHjK", 1: "0123456789abcdef"}
+
+
+def test_word_share_against_brute_force(spark):
+    rng = random.Random(8)
+    words = ["header", "section", "token", "value", "rare"]
+    texts = [" ".join(rng.choices(words[:4], k=5)) for _ in range(8)] + ["rare rare rare", "Rare"]
+    strings = ["".join(rng.choice(words) + rng.choice("_1X") for _ in range(4)) for _ in range(20)]
+    docs = spark.createDataFrame([(t,) for t in texts + [None]], "text string")
+    got = {r["id"]: r["words"] for r in secret_scan._word_share(
+        spark.createDataFrame(list(enumerate(strings)), "id bigint, candidate string"), docs).collect()}
+    used = {w for w in words if sum(w in t.lower().split() for t in texts) >= secret_scan.WORD_DOCUMENTS}
+    for i, text in enumerate(strings):
+        length = sum(len(run) for run in re.findall("[a-z]{4,}", text.lower()) if run in used)
+        assert got.get(i, 0.0) == pytest.approx(length / len(text))
 
 
 def test_every_key_of_a_text_without_spaces_is_a_candidate(spark):
@@ -142,6 +165,6 @@ def test_every_key_of_a_text_without_spaces_is_a_candidate(spark):
         *((1, k) for k in keys), (2, keys[0]), (2, keys[1]), (3, keys[2])]
     assert len({(r["doc_id"], r["position"], r["part"]) for r in found}) == 6
     assert all("secret_access_key" in r["word"] and r["word"].count("wJalr") == 1 for r in found[:3])
-    judged = secret_scan.judge_candidates(secret_scan.find_candidates(docs), docs, docs.select(
-        "doc_id", F.lit("").alias("candidate"), F.lit(True).alias("is_secret")))
+    judged = secret_scan.scan_secrets(docs, docs.select(
+        "text", "source", F.lit("").alias("candidate"), F.lit(True).alias("is_secret")))
     assert judged.count() == 6
