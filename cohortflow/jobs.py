@@ -21,7 +21,7 @@ from cohortflow.operators.episodes import exclude_censored, exclude_terminal, vi
 from cohortflow.operators.matching import balance, match_nearest
 from cohortflow.operators.sampling import balance_classes, count_by, resample
 from cohortflow.operators.temporal import asof_join, has_prior, prior_pairs, rank_prior_pairs
-from cohortflow.plans import alerts, careunits, cohort, outcomes, reports
+from cohortflow.plans import alerts, careunits, cohort, exposure, outcomes, reports
 from cohortflow.plans.clinical import (
     DEFAULT_CARE_UNIT, EVENT_SCORES, HORIZON_DAYS, LABS, RACE_TO_ETHNICITY, VITALS)
 from cohortflow.session import checkpoint_root, scratch_path
@@ -137,6 +137,11 @@ def careunit_cohort(spark: SparkSession, root: str, unit: str = DEFAULT_CARE_UNI
         "stay_id", "hadm_id", LABEL)
 
 
+def time_weighted_vitals(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of each vital sign of a stay over time, however densely it was charted."""
+    return exposure.time_weighted_vitals(Tables(spark, root)("vitalsign"))
+
+
 def vitals_by_careunit(spark: SparkSession, root: str) -> DataFrame:
     """Vital signs during each stretch that a patient spent in a care unit."""
     t = Tables(spark, root)
