@@ -3,8 +3,9 @@ arrays, and intermediate tables on shared storage."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from functools import lru_cache
+from typing import Any
 from uuid import uuid4
 
 import numpy as np
@@ -109,6 +110,18 @@ def word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return keys ^ (keys >> np.uint64(32))
 
 
+_kept: dict[Hashable, Any] = {}
+
+
+def kept(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned for ``key``. A worker keeps the last such object
+    alone, so the tables of one operation are gone before the next fills its own."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 class KeyTable:
     """A number for each 64-bit key. Every key has one slot; a new key takes it over,
     so the table never grows and may forget."""

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from cohortflow.llm.pieces import TABLE_BITS, cut_points, load_tokenizer, look_up
-from cohortflow.llm.shared import KeyTable, sampled_texts, text_groups, word_keys
+from cohortflow.llm.shared import KeyTable, kept, sampled_texts, text_groups, word_keys
 
 # Documents that frequent pieces are taken from, and slots of the broadcast table
 # as a power of two (12 bytes each).
@@ -69,10 +68,9 @@ class PieceCounter:
         return np.concatenate(counts)
 
 
-@lru_cache(maxsize=1)
 def piece_counter(definition: str) -> PieceCounter:
-    """The counter of a tokenizer's JSON definition; lives as long as the worker."""
-    return PieceCounter(load_tokenizer(definition))
+    """The counter of a tokenizer's JSON definition, kept by the worker."""
+    return kept((PieceCounter, definition), lambda: PieceCounter(load_tokenizer(definition)))
 
 
 def frequent_pieces(docs: DataFrame, definition: Broadcast) -> KeyTable:

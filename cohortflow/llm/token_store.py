@@ -14,7 +14,6 @@ import hashlib
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortflow.llm.pieces import PieceIds, cut_points, load_tokenizer
-from cohortflow.llm.shared import sampled_texts, text_groups
+from cohortflow.llm.shared import kept, sampled_texts, text_groups
 from cohortflow.session import scratch_path
 
 END_ID = 2
@@ -68,10 +67,9 @@ class Encoder:
                     yield ids[a:b]
 
 
-@lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:
-    """The encoder of a tokenizer's JSON definition; lives as long as the worker."""
-    return Encoder(load_tokenizer(definition))
+    """The encoder of a tokenizer's JSON definition, kept by the worker."""
+    return kept((Encoder, definition), lambda: Encoder(load_tokenizer(definition)))
 
 
 def train_dictionary(docs: DataFrame, definition: Broadcast) -> bytes:

@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.shared import KeyTable, is_held_out, written
+from cohortflow.llm.shared import KeyTable, is_held_out, kept, written
 
 # Labelled documents of either class that the classifier is fitted on, picked
 # by a hash of their id.
@@ -155,10 +156,10 @@ class SpellingModel:
         out += [self.restore(x) for x in _SIGNS.findall(token) if len(set(x)) > 1]
         return list(dict.fromkeys(out))
 
-    def features(self, token: str) -> set[str]:
-        """The restored words of a token and their beginnings of 4 to 6 letters."""
-        return {f for word in self.words(token)
-                for f in (f"{word} ", *(word[:n] for n in (4, 5, 6) if len(word) >= n))}
+    def features(self, token: str) -> tuple[str, ...]:
+        """The restored words of a token and their beginnings of 4 to 6 letters, each once."""
+        return tuple({f for word in self.words(token)
+                      for f in (f"{word} ", *(word[:n] for n in (4, 5, 6) if len(word) >= n))})
 
 
 class _Tokens(dict):
@@ -262,48 +263,64 @@ def train(docs: DataFrame, labels: DataFrame, *,
     return spelling, dict(zip(chosen, beta[:-1].tolist())), float(beta[-1])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1 (likelier toxic).
+class Scorer:
+    """Scores texts, and remembers the weighted features of the tokens it has seen."""
 
-    ``docs`` needs doc_id and text, ``labels`` needs doc_id and toxic (0 or 1);
-    other columns pass through and a column ``toxicity`` is replaced. A score
-    depends on the text alone; a missing text is scored as an empty one.
+    def __init__(self, spelling: SpellingModel, weights: dict[str, float], intercept: float):
+        self.spelling, self.weights, self.intercept = spelling, weights, intercept
+        # Each token's place in ``kinds``, the different sets of weighted features.
+        self.table, self.kinds, self.places = KeyTable(TABLE_BITS), [()], {(): 0}
+
+    def weighted(self, text: str | None) -> set[str]:
+        """The features of a text that have a weight."""
+        found = list(tokens(text))
+        keys = np.fromiter(map(hash, found), np.int64, len(found)).view(np.uint64)
+        numbers, known = self.table.get(keys)
+        new = np.flatnonzero(~known)
+        if len(new):
+            for i in new.tolist():
+                kind = tuple(sorted(f for f in self.spelling.features(found[i]) if f in self.weights))
+                if kind not in self.places:
+                    self.places[kind] = len(self.kinds)
+                    self.kinds.append(kind)
+                numbers[i] = self.places[kind]
+            self.table.put(keys[new], numbers[new])
+        return {f for number in numbers[numbers > 0].tolist() for f in self.kinds[number]}
+
+    def score(self, texts: pa.Array) -> pa.Array:
+        totals = [self.intercept + sum(self.weights[f] for f in sorted(self.weighted(x.as_py()))) for x in texts]
+        return pa.array(1 / (1 + np.exp(-np.clip(np.array(totals, float), -30, 30))))
+
+
+def toxicity_scorer(docs: DataFrame, labels: DataFrame, **options) -> Callable[[str], Column]:
+    """A function that scores a text column from 0 to 1 (likelier toxic).
+
+    ``docs`` needs doc_id and text, ``labels`` needs doc_id and toxic (0 or 1). A
+    score depends on the text alone; a missing text is scored as an empty one.
     """
-    spelling, weights, intercept = train(docs, labels, **options)
-    shared = docs.sparkSession.sparkContext.broadcast((spelling, weights, intercept))
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels, **options))
+    model = uuid4().hex
 
     @F.arrow_udf("double")
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spelling, weights, intercept = shared.value
-        # Each token's place in ``kinds``, the different sets of weighted features.
-        table, kinds, places = KeyTable(TABLE_BITS), [()], {(): 0}
-
-        def weighted(text: str | None) -> set[str]:
-            found = list(tokens(text))
-            keys = np.fromiter(map(hash, found), np.int64, len(found)).view(np.uint64)
-            numbers, known = table.get(keys)
-            new = np.flatnonzero(~known)
-            if len(new):
-                for i in new.tolist():
-                    kind = tuple(sorted(f for f in spelling.features(found[i]) if f in weights))
-                    if kind not in places:
-                        places[kind] = len(kinds)
-                        kinds.append(kind)
-                    numbers[i] = places[kind]
-                table.put(keys[new], numbers[new])
-            return {f for number in numbers[numbers > 0].tolist() for f in kinds[number]}
-
+        scorer = kept((Scorer, model), lambda: Scorer(*shared.value))
         for batch in texts:
-            totals = [intercept + sum(weights[f] for f in sorted(weighted(x.as_py()))) for x in batch]
-            yield pa.array(1 / (1 + np.exp(-np.clip(np.array(totals, float), -30, 30))))
+            yield scorer.score(batch)
+
+    return score.asNondeterministic()
 
-    return docs.withColumn("toxicity", score.asNondeterministic()("text"))
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """``docs`` with a column ``toxicity``, the score of ``toxicity_scorer``.
+
+    Other columns pass through and a column ``toxicity`` is replaced.
+    """
+    return docs.withColumn("toxicity", toxicity_scorer(docs, labels, **options)("text"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents that score ``threshold`` or more."""
-    row = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    return score_toxicity(row, labels).where(F.col("toxicity") < threshold).select("row.*")
+    return docs.where(toxicity_scorer(docs, labels)("text") < threshold)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

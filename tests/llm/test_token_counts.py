@@ -2,11 +2,13 @@
 
 import os
 import random
+import weakref
 
 import pytest
 from tokenizers import Tokenizer
 
-from cohortflow.llm.token_counts import token_counts
+from cohortflow.llm.token_counts import piece_counter, token_counts
+from cohortflow.llm.token_store import encoder
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not os.path.isdir(FOLDER), reason="no tokenizer files")
@@ -34,3 +36,13 @@ def test_counts_equal_whole_encoding(spark, name):
 
 def test_no_documents(spark):
     assert token_counts(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_a_worker_keeps_the_tables_of_one_operation():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    tables = weakref.ref(encoder(definition))
+    assert encoder(definition) is tables()
+    counter = piece_counter(definition)
+    assert tables() is None
+    assert piece_counter(definition) is counter
